@@ -21,8 +21,25 @@ def unknown_rules(rules: DataFrame) -> DataFrame:
     return rules.where(~F.col("metric_name").isin(*METRICS))
 
 
-def _breaches(value: str) -> str:
-    return f"if(fires_above, {value} > threshold, {value} < threshold)"
+def _breaching_points(samples: DataFrame, samplers: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each point beyond a covering rule's threshold, with its ``position`` among its metric's points."""
+    known = rules.where(F.col("metric_name").isin(*METRICS))
+    watched = sorted(row.metric_name for row in known.select("metric_name").distinct().collect()) or [CPU]
+
+    # All metrics are numbered side by side in one pass; only breaches are shuffled after that.
+    wide = timed(samples).groupBy("host", "us").agg(*[F.max(name).alias(name) for name in watched])
+    numbered = with_running(wide, ["host"], {f"{name}_position": tally(name) for name in watched})
+    with_roles = lookup(numbered, samplers.selectExpr("host", "host_role AS own_role"), ["host"], "left")
+    per_metric = ", ".join(f"'{name}', {name}, {name}_position" for name in watched)
+    values = with_roles.selectExpr(
+        "host", "own_role", "us", f"stack({len(watched)}, {per_metric}) AS (metric_name, value, position)"
+    )
+    return (
+        lookup(values, known, ["metric_name"])
+        .where("host_role IS NULL OR host_role = own_role")
+        .where("if(fires_above, value > threshold, value < threshold)")
+        .select("rule_id", "fires_above", "hold_s", "host", "us", "value", "position")
+    )
 
 
 def sustained_breaches(samples: DataFrame, samplers: DataFrame, rules: DataFrame) -> DataFrame:
@@ -30,23 +47,9 @@ def sustained_breaches(samples: DataFrame, samplers: DataFrame, rules: DataFrame
 
     A run ends at a point within the threshold or at an outage. A rule without a role covers all hosts.
     """
-    known = rules.where(F.col("metric_name").isin(*METRICS))
-    watched = sorted(row.metric_name for row in known.select("metric_name").distinct().collect()) or [CPU]
-    values = (
-        timed(samples)
-        .groupBy("host", "us")
-        .agg(*[F.max(name).alias(name) for name in watched])
-        .unpivot(["host", "us"], watched, "metric_name", "value")
-        .where("value IS NOT NULL")
-    )
-    breaching = lookup(with_previous(values, ["host", "metric_name"], ["value"]), known, ["metric_name"]).where(
-        _breaches("value")
-    )
-    covered = lookup(breaching, samplers.selectExpr("host", "host_role AS own_role"), ["host"], "left").where(
-        "host_role IS NULL OR host_role = own_role"
-    )
-    run_start = f"if({_breaches('prev_value')} AND us - prev_us <= {OUTAGE}, NULL, us) AS first_us"
-    marked = materialise(covered.selectExpr("rule_id", "fires_above", "hold_s", "host", "us", "value", run_start))
+    linked = with_previous(materialise(_breaching_points(samples, samplers, rules)), ["rule_id", "host"], ["position"])
+    run_start = F.expr(f"if(position = prev_position + 1 AND us - prev_us <= {OUTAGE}, NULL, us)")
+    marked = materialise(linked.withColumn("first_us", run_start).drop("position", "prev_position", "prev_us"))
     return (
         with_running(marked, ["rule_id", "host"], {"first_us": highest("first_us")})
         .groupBy("rule_id", "host", from_micros("first_us").alias("first_ts"))

@@ -17,7 +17,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_TIME_TEXT = r"^(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+# The cast checks the digits and the calendar, but alone it would also take shortened and zoned forms.
+_TIME_SHAPE = r"\A[0-9]{4}-..-..[T ]..:..:[0-9]{2}(?:\.[0-9]{1,6}+)?+\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 _WHOLE_SECOND_LENGTH = len("YYYY-MM-DD HH:MM:SS")
@@ -27,7 +28,7 @@ _FRACTION_LENGTH = len("YYYY-MM-DD HH:MM:SS.ffffff")
 def parse_time(text: ColumnOrName) -> Column:
     """Read ``YYYY-MM-DD[T ]HH:MM:SS[.ffffff]``; other text and unreal dates give null."""
     text = as_column(text)
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+    return F.when((text >= "0001") & text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def time_text(ts: ColumnOrName, separator: str = "T") -> Column:

@@ -41,6 +41,6 @@ def percent_of(used: ColumnOrName, total: ColumnOrName) -> Column:
 def number_text(value: ColumnOrName) -> Column:
     """A double as a plain decimal with the fewest digits: ``23456789.1``, not ``2.34567891E7``."""
     value = as_column(value)
-    short = value.cast("string")
     spelled_out = F.regexp_replace(F.format_string("%.20f", value), r"(?<=\d)0+$", "")
-    return F.when(short.contains("E"), spelled_out).otherwise(short)
+    prints_plainly = (F.abs(value) < 1e7) & ((F.abs(value) >= 1e-3) | (value == 0))
+    return F.when(prints_plainly, value.cast("string")).when(value.isNotNull(), spelled_out)

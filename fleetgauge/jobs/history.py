@@ -3,10 +3,11 @@
 Each job publishes a new version of its table, so a stop halfway leaves the previous one readable.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import broadcast_if_small, join_on
@@ -99,18 +100,22 @@ def consolidate(sources: Mapping[str, DataFrame], folder: str) -> DataFrame:
 
     Prints how many records of each source were accepted and ignored, and returns the table.
     """
-    counts = {name: Observation() for name in sources}
-    copies = [
-        with_time(samples)
-        .select(*_KEYS, *METRICS, F.lit(rank).alias("rank"))
-        .observe(counts[name], F.count("ts").alias("accepted"), F.count_if(F.isnull("ts")).alias("ignored"))
-        .where("ts IS NOT NULL")
-        for rank, (name, samples) in enumerate(sources.items())
+    records = [
+        with_time(samples).select(*_KEYS, *METRICS, F.lit(rank).alias("rank"))
+        for rank, samples in enumerate(sources.values())
     ]
-    history = (
-        reduce(DataFrame.unionByName, copies)
+    versions = materialise(
+        reduce(DataFrame.unionByName, records)
         .groupBy(*_KEYS, "rank")
-        .agg(*_largest_metrics())
+        .agg(*_largest_metrics(), F.count("*").alias("records"))
+    )
+    tallies = versions.groupBy("rank", F.isnotnull("ts")).sum("records").collect()
+    counts = Counter({(rank, has_time): count for rank, has_time, count in tallies})
+    for rank, name in enumerate(sources):
+        print(f"Source {name}: {counts[rank, True]} accepted, {counts[rank, False]} ignored")
+
+    history = (
+        versions.where("ts IS NOT NULL")
         .groupBy(*_KEYS)
         .agg(
             *[F.min_by(name, "rank").alias(name) for name in METRICS],
@@ -120,6 +125,4 @@ def consolidate(sources: Mapping[str, DataFrame], folder: str) -> DataFrame:
     )
     table = KeyedTable(history.sparkSession, folder, f"{_SAMPLE}, best_source STRING, source_count INT", _KEYS)
     table.replace(table.next_version, history)
-    for name, observed in counts.items():
-        print(f"Source {name}: {observed.get['accepted']} accepted, {observed.get['ignored']} ignored")
     return table.read()

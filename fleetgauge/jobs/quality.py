@@ -1,12 +1,13 @@
 """Setting aside what is broken: samples with impossible values, and messages that cannot land."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.samples import with_time
 from fleetgauge.operators.shaping import decode, rejected
 from fleetgauge.schemas import CPU, METRIC_GROUPS, METRICS
 from fleetgauge.sources.tables import append_table
+from fleetgauge.workspace import cached
 
 # What makes a sample invalid, in the order in which reasons are listed. A null condition is no breach.
 RULES = {
@@ -28,13 +29,12 @@ def with_reasons(samples: DataFrame) -> DataFrame:
 
 def validate_samples(samples: DataFrame, clean: str, quarantine: str) -> DataFrame:
     """Append each sample to one of two tables and print the count per rule. Returns the quarantine."""
-    judged, counts = with_reasons(samples), Observation()
-    per_rule = [F.count_if(F.col("reasons").contains(name)).alias(name) for name in RULES]
+    judged = with_reasons(samples)
     append_table(judged.where("reasons = ''").drop("reasons"), clean)
-    observed = judged.observe(counts, F.expr("count_if(reasons = '') AS clean"), *per_rule)
-    stored = append_table(observed.where("reasons != ''"), quarantine)
-    print("Samples:", ", ".join(f"{name}={count}" for name, count in counts.get.items()))
-    return stored
+    with cached(judged.where("reasons != ''")) as failing:
+        counts = failing.agg(*[F.count_if(F.col("reasons").contains(name)).alias(name) for name in RULES]).first()
+        print("Samples that break each rule:", ", ".join(f"{name}={counts[name]}" for name in RULES))
+        return append_table(failing, quarantine)
 
 
 def quarantine_messages(messages: DataFrame, quarantine: str) -> DataFrame:

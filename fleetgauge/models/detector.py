@@ -75,9 +75,8 @@ def backtest_detector(samples: DataFrame, incidents: DataFrame, model_path: str)
     classes = set(map(tuple, cases.select(held_out, "in_incident").distinct().collect()))
 
     if {(False, False), (False, True)} <= classes:
-        model = fit_detector(cases.where(~held_out))
-        model.save(model_path)
-        scored = score_slots(cases.where(held_out), model)
+        fit_detector(cases.where(~held_out)).save(model_path)
+        scored = score_slots(cases.where(held_out), RandomForestClassificationModel.load(model_path))
     else:
         scored = cases.where(held_out).withColumn("risk_score", F.lit(float((False, True) in classes)))
 

@@ -63,7 +63,7 @@ def over_intervals(
 
     # A segment reaches from one bound to the next, so there are at most two for each interval.
     segments = materialise(
-        with_running(materialise(instants), keys, {"_segment": total("_bound")}, order)
+        with_running(instants, keys, {"_segment": total("_bound")}, order)
         .where("_segment IS NOT NULL")
         .groupBy(*keys, "_segment")
         .agg(F.min(order).alias(order), *merged(measures))

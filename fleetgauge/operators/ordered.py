@@ -85,7 +85,10 @@ def _running(
 ) -> DataFrame:
     sliced = sliced.withColumns(values(measures))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_totals = sliced.groupBy(*keys, "_slice").agg(*merged(measures))
+
+    # Both readers of the input ask for the same columns, so that Spark computes its last shuffle once.
+    others = [name for name in sliced.columns if name not in {*keys, *measures, order, "_slice"}]
+    slice_totals = sliced.groupBy(*keys, "_slice").agg(*merged(measures), *[F.first(n).alias(n) for n in others])
     carried = slice_totals.withColumns(merged_over(measures, earlier_slices))
 
     # Each slice gets one extra row with all that came before it. Its null order sorts it first.

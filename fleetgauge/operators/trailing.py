@@ -22,6 +22,13 @@ def window_opening(anchor: Column, length: timedelta) -> Column:
     return anchor - F.expr(f"INTERVAL {micros(length)} MICROSECONDS")
 
 
+def newest_time(samples: DataFrame) -> Column:
+    """The anchor of all samples, as a subquery. Of a table with dates, only the newest date is read."""
+    if "sample_date" in samples.columns:
+        samples = samples.where(F.col("sample_date") == samples.agg(F.max("sample_date")).scalar())
+    return with_time(samples).agg(F.max("ts")).scalar()
+
+
 def newest_window(samples: DataFrame, keys: Sequence[str] = (), length: timedelta = TEN_MINUTES) -> DataFrame:
     """The samples in their series' newest window, with ``ts`` and ``anchor_ts``.
 
@@ -29,7 +36,7 @@ def newest_window(samples: DataFrame, keys: Sequence[str] = (), length: timedelt
     With keys, the anchors are looked up, which moves no samples as long as they fit a broadcast.
     """
     if not keys:
-        anchor = with_time(samples).agg(F.max("ts")).scalar()
+        anchor = newest_time(samples)
         return in_time_range(samples, window_opening(anchor, length), anchor).withColumn("anchor_ts", anchor)
     rows = with_time(samples).where("ts IS NOT NULL")
     anchors = materialise(rows.groupBy(*keys).agg(F.max("ts").alias("anchor_ts")))

@@ -25,14 +25,18 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(root)]
 
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is still free."""
+        source, target = (self._hadoop_path(f"{self.path}/{name}") for name in (old, new))
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"could not publish {self.path}/{new}; is another job writing there?")
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to ``name`` if the block succeeds.
 
         A failed attempt leaves a ``_pending-`` folder behind, which Spark and Hive readers skip.
         """
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        yield pending
-        target = self._hadoop_path(f"{self.path}/{name}")
-        if self._files.exists(target) or not self._files.rename(self._hadoop_path(pending), target):
-            raise OSError(f"could not publish {self.path}/{name}; is another job writing this table?")
+        pending = f"_pending-{uuid.uuid4().hex}"
+        yield f"{self.path}/{pending}"
+        self.rename(pending, name)

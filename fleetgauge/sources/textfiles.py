@@ -80,10 +80,16 @@ def write_labelled(records: DataFrame, path: str, partition_by: Sequence[str] =
         records.select(_digest(), *labels).write.parquet(f"{path}/{_LABELS}/index")
 
 
-def append_labelled(records: DataFrame, path: str) -> None:
+def append_labelled(records: DataFrame, path: str, extension: str = ".txt") -> None:
     """Add records to a labelled folder. Readers see all of them or none, and never a partial file."""
-    with Folder(records.sparkSession, path).publishing(f"load-{uuid.uuid4().hex}") as pending:
+    spark = records.sparkSession
+    with Folder(spark, path).publishing(f"load-{uuid.uuid4().hex}") as pending:
         write_labelled(records, pending)
+        if extension != ".txt":
+            written = Folder(spark, pending)
+            for name in written.names():
+                if name.endswith(".txt"):
+                    written.rename(name, name.removesuffix(".txt") + extension)
 
 
 def read_labelled(spark: SparkSession, path: str, labels: str, opener: str = "") -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import from_micros, micros
 from fleetgauge.operators.arrivals import arrival_anchors, landed
-from fleetgauge.operators.joins import join_on
+from fleetgauge.operators.joins import broadcast_if_small, join_on
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.trailing import TEN_MINUTES
 from fleetgauge.schemas import METRIC_FIELDS, METRICS, TABLES
 from fleetgauge.sources.commits import BatchTable, KeyedTable
 from fleetgauge.streaming.job import StreamJob
-from fleetgauge.workspace import cached
+from fleetgauge.workspace import materialise
 
 
 class FirstCopies(StreamJob):
@@ -62,13 +62,15 @@ class LateRows(StreamJob):
         past = self._last_arrivals.matching(batch, ["host"], before=batch_id).selectExpr(
             "host", "stack(2, landed_us - 1, anchor_us, landed_us, newest_us) AS (landed_us, us)"
         )
-        with cached(batch), cached(arrival_anchors(batch.select(*past.columns).unionByName(past))) as arrivals:
-            trailing = arrivals.where(F.col("anchor_us") - F.col("oldest_us") >= self._length)
-            judged = join_on(batch, trailing, ["host", "landed_us"], "left").withColumns(
-                {"anchor_ts": from_micros("anchor_us"), "behind_us": F.expr("coalesce(anchor_us - us, 0)")}
-            )
-            is_late = F.col("behind_us") >= self._length
-            self.late.append(batch_id, judged.where(is_late))
-            self.on_time.append(batch_id, judged.where(~is_late))
-            last = [F.max(name).alias(name) for name in ("landed_us", "anchor_us", "newest_us")]
-            self._last_arrivals.upsert(batch_id, arrivals.groupBy("host").agg(*last))
+        arrivals = materialise(arrival_anchors(batch.select(*past.columns).unionByName(past)))
+
+        # Few arrivals hold a late row, so the batch itself seldom has to move.
+        trailing = arrivals.where(F.col("anchor_us") - F.col("oldest_us") >= self._length)
+        judged = join_on(batch, broadcast_if_small(trailing), ["host", "landed_us"], "left").withColumns(
+            {"anchor_ts": from_micros("anchor_us"), "behind_us": F.expr("coalesce(anchor_us - us, 0)")}
+        )
+        is_late = F.col("behind_us") >= self._length
+        self.late.append(batch_id, judged.where(is_late))
+        self.on_time.append(batch_id, judged.where(~is_late))
+        last = [F.max(name).alias(name) for name in ("landed_us", "anchor_us", "newest_us")]
+        self._last_arrivals.upsert(batch_id, arrivals.groupBy("host").agg(*last))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.analytics.ratio import summarise
+from fleetgauge.functions.messages import is_blank
 from fleetgauge.operators.samples import with_time
 from fleetgauge.operators.shaping import accepted, decode, rejected
 from fleetgauge.operators.trailing import TEN_MINUTES, newest_window
@@ -61,6 +62,9 @@ class FileIngest(_Ingest):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, "line", "file_path STRING", "file_path STRING, host STRING, line STRING")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return super().prepare(stream.where(~is_blank("line")))
+
 
 class TopicSummary(TopicIngest):
     """Land the topic and, after each batch, append the summary of all hosts taken as one series.
