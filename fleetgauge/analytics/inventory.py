@@ -64,7 +64,7 @@ def capacity_versions(samples: DataFrame) -> DataFrame:
 
     # Walking backwards in time, the point that opens a version knows where the next version begins.
     backwards = with_previous(sizes.selectExpr(*keys, "-us AS back", "total_gb"), keys, ["total_gb"], "back")
-    marked = backwards.selectExpr(*keys, "back", "prev_back", "total_gb", "if(total_gb <=> prev_total_gb, 0, 1) AS opens")
+    marked = backwards.withColumn("opens", F.expr("if(total_gb <=> prev_total_gb, 0, 1)")).drop("prev_total_gb")
     return (
         with_running(materialise(marked), keys, {"version": total("opens")}, "back")
         .groupBy(*keys, "version")

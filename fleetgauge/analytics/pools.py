@@ -53,12 +53,13 @@ def _correlations(matrix: np.ndarray) -> np.ndarray:
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
     """For each node of a symmetric adjacency matrix, the lowest node that it is connected to."""
-    roots = np.arange(len(linked))
-    while True:
-        lower = np.minimum(roots, np.where(linked, roots, len(linked)).min(axis=1))
-        if (lower == roots).all():
-            return roots
-        roots = lower[lower]
+    roots = np.full(len(linked), -1)
+    for node in range(len(linked)):
+        frontier = [node] if roots[node] < 0 else []
+        while len(frontier):
+            roots[frontier] = node
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
+    return roots
 
 
 def load_sharing_groups(
@@ -88,5 +89,7 @@ def load_sharing_groups(
     )
     roots = connected_components(edges, "host", "linked_to").toDF("host", "root")
     sizes = roots.groupBy(F.col("root").alias("group_host")).agg((F.count("*") + 1).alias("group_size"))
-    members = series.join(roots, "host", "left").selectExpr("host", "service_name", "coalesce(root, host) AS group_host")
+    members = series.join(roots, "host", "left").select(
+        "host", "service_name", F.coalesce("root", "host").alias("group_host")
+    )
     return lookup(members, sizes, ["group_host"], "left").fillna(1, "group_size")

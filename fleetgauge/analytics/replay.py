@@ -63,8 +63,9 @@ def _turn_ranges(rows: DataFrame, timeline: DataFrame, turns: DataFrame, length:
         " AS (position, opened, closed)",
     )
     axis = instants.withColumn("position", 2 * F.col("us")).unionByName(bounds, allowMissingColumns=True)
+    last_turns = {"opened": highest("opened"), "closed": highest("closed")}
     return (
-        with_running(materialise(axis), ["host"], {"opened": highest("opened"), "closed": highest("closed")}, "position")
+        with_running(materialise(axis), ["host"], last_turns, "position")
         .where("seen IS NOT NULL AND opened IS NOT NULL")
         .groupBy("host", F.expr("coalesce(closed, 0) + 1 AS reached"), "seen", F.expr("opened + 1 AS passed"))
         .agg(*merged(measures))
@@ -80,7 +81,8 @@ def _window_parts(samples: DataFrame, runs: DataFrame, length: timedelta) -> Dat
     ranges = _turn_ranges(rows, timeline, turns, micros(length)).selectExpr(
         "*", "stack(2, false, seen, passed, true, reached, least(seen, passed)) AS (late, first_turn, end_turn)"
     )
-    blocks = blocks_tiling(ranges, "first_turn", "end_turn").groupBy("host", *BLOCK, "late").agg(*merged(ratio_measures()))
+    tiles = blocks_tiling(ranges, "first_turn", "end_turn")
+    blocks = tiles.groupBy("host", *BLOCK, "late").agg(*merged(ratio_measures()))
     return join_on(blocks_holding(join_on(runs, turns, ["host", "server_us"]), "turn"), blocks, ["host", *BLOCK])
 
 

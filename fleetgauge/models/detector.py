@@ -54,7 +54,7 @@ def label_slots(slots: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def fit_detector(cases: DataFrame) -> RandomForestClassificationModel:
     """Train on labelled slots, which must include some in an incident and some outside."""
-    rows = cases.select(array_to_vector("features").alias("features"), F.col("in_incident").cast("double").alias("label"))
+    rows = cases.select(array_to_vector("features"), F.col("in_incident").cast("double")).toDF("features", "label")
     return RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=5, seed=1).fit(rows)
 
 

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT rule_id, fires_above, hold_s, host, ts, value, if(fires_above, value > threshold, value < threshold) AS breach,
+    SELECT rule_id, fires_above, hold_s, host, ts, value,
+        if(fires_above, value > threshold, value < threshold) AS breach,
         ts > lag(ts) OVER (PARTITION BY rule_id, host ORDER BY ts) + INTERVAL 10 MINUTE AS after_gap
     FROM points UNPIVOT (value FOR metric IN (cpu_load_percent, ram_total_gb, ram_used_gb, ram_free_gb,
         disk_total_gb, disk_used_gb, disk_free_gb, net_in_total_mb, net_out_total_mb))

@@ -40,7 +40,8 @@ def net_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_metric_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading as a sample with only the groups that its host has switched on."""
     settings = load(spark, data_dir, "samplers").select("host", "metric_groups")
-    return mask_groups(lookup(shape(load(spark, data_dir, "readings")), settings, ["host"], "left")).drop("metric_groups")
+    samples = lookup(shape(load(spark, data_dir, "readings")), settings, ["host"], "left")
+    return mask_groups(samples).drop("metric_groups")
 
 
 def bytes_to_mb(spark: SparkSession, data_dir: str) -> DataFrame:

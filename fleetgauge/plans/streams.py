@@ -108,7 +108,7 @@ def stream_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message, the rows that landed for it in time."""
-    seen = delivery.sightings(load_stream(spark, data_dir, "metric_messages"), load_stream(spark, data_dir, "raw_metrics"))
+    seen = delivery.sightings(*[load_stream(spark, data_dir, name) for name in ("metric_messages", "raw_metrics")])
     return delivery.DeliveryMatch(spark, scratch_folder(spark, "delivery")).catch_up(seen).matches.read()
 
 

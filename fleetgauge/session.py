@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams clone their session; without isolation the clones share the code that is already compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

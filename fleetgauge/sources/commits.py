@@ -7,6 +7,7 @@ as it was when the object was made, plus its own writes.
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,9 @@ class KeyedTable:
     """A table whose rows are replaced by key, at a cost that follows the size of the change.
 
     A version is either ``full-N``, the whole table, or ``delta-N``, the new rows of the keys that
-    it touches. Reading lays the deltas over the last full version. After ``fold_after`` deltas the
-    next write is a full one, which keeps reads short.
+    it touches. Reading lays the deltas over the last full version. Once there are ``fold_after``
+    deltas and they amount to a quarter of that version, the next write is a full one. That keeps
+    reads short, and the rewriting in proportion to the changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 16):
@@ -80,6 +82,7 @@ class KeyedTable:
         self._folder = Folder(spark, path)
         found = (re.fullmatch(r"(full|delta)-(\d+)", name) for name in self._folder.names())
         self._kinds = {int(match[2]): match[1] for match in found if match}
+        self._size = cache(self._folder.size)
 
     @property
     def versions(self) -> list[int]:
@@ -111,7 +114,7 @@ class KeyedTable:
         live, changes = self._live(version), self._stamp(version, rows, remove)
         if not live:
             self._write(version, "full", changes.where("NOT _removed"))
-        elif len(live) <= self._fold_after:
+        elif not self._due_for_folding(live[0], live[1:]):
             self._write(version, "delta", changes)
         else:
             self.replace(version, self._overlay(self._scan(live[:1]), self._scan(live[1:]).unionByName(changes)))
@@ -125,8 +128,16 @@ class KeyedTable:
         base = max((n for n in versions if self._kinds[n] == "full"), default=0)
         return [n for n in versions if n >= base]
 
+    def _name(self, version: int) -> str:
+        return f"{self._kinds[version]}-{version}"
+
     def _path(self, version: int) -> str:
-        return f"{self._folder.path}/{self._kinds[version]}-{version}"
+        return f"{self._folder.path}/{self._name(version)}"
+
+    def _due_for_folding(self, base: int, deltas: Sequence[int]) -> bool:
+        if len(deltas) < self._fold_after:
+            return False
+        return 4 * sum(self._size(self._name(n)) for n in deltas) >= self._size(self._name(base))
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         if not versions:

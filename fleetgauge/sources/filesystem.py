@@ -25,6 +25,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(root)]
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry."""
+        return self._files.getContentSummary(self._hadoop_path(f"{self.path}/{name}")).getLength()
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is still free."""
         source, target = (self._hadoop_path(f"{self.path}/{name}") for name in (old, new))

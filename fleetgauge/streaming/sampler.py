@@ -52,7 +52,8 @@ class FanOut(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A destination is free text. It only lends its name to a subfolder, and is never used as a path.
-        subfolder = F.expr("concat(right(regexp_replace(destination, '[^A-Za-z0-9.]', '_'), 64), '-', crc32(destination))")
+        legible = "right(regexp_replace(destination, '[^A-Za-z0-9.]', '_'), 64)"
+        subfolder = F.expr(f"concat({legible}, '-', crc32(destination))")
         with cached(mask_groups(lookup(batch, self._settings, ["host"], "left"))) as samples:
             routed = samples.withColumn("destination", F.coalesce("log_output", F.lit(STDOUT)))
             blocks = to_blocks(routed.withColumn("log", subfolder), "log", "destination", "host")

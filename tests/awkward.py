@@ -23,7 +23,8 @@ BAD_MESSAGES = [
 ]
 BAD_LOG_LINES = [
     "", "stray", "[2024-02-30 10:00:00]", "[2024-03-31 02", " [2024-03-31 02:00:00]", "[2024-03-31 02:00:00] ",
-    "  ram_used_gb     = None", "  ram_used_gb = 1e3", "   ram_free_gb = 1.0", "  RAM_USED_GB = 2.0", "  ram_free_gb = -7",
+    "  ram_used_gb     = None", "  ram_used_gb = 1e3", "   ram_free_gb = 1.0", "  RAM_USED_GB = 2.0",
+    "  ram_free_gb = -7",
 ]
 
 
@@ -48,10 +49,10 @@ def _samples(rng):
             received = round(received + rng.choice([0, 0.25, 3.5, 40, 23456789.1 if rng.random() < 0.02 else 1]), 2)
             sent = round(sent + rng.choice([0, 0.25, 7]), 2)
             wave = 85 * ((ts.minute // 20 + number % 2) % 2) if number % 3 else rng.choice([20] * 30 + [90])
-            values = [
-                wave + rng.choice([0.0, 5.0, 5.0, 7.5]), ram, rng.choice([1.0, 1.1, 4.25, 7.99]), rng.choice([0.5, 3.0]),
-                100.0, rng.choice([50.0, 50.5, 91.0]), round(400 - ts.hour * number - rng.random(), 2), received, sent,
-            ]
+            cpu = wave + rng.choice([0.0, 5.0, 5.0, 7.5])
+            memory = [ram, rng.choice([1.0, 1.1, 4.25, 7.99]), rng.choice([0.5, 3.0])]
+            disk = [100.0, rng.choice([50.0, 50.5, 91.0]), round(400 - ts.hour * number - rng.random(), 2)]
+            values = [cpu, *memory, *disk, received, sent]
             rows += _versions(rng, host, ts, dict(zip(METRICS, values)))
     rows += [{"host": "untimed", "ts_text": text, "landed_at": at(0)} for text in BAD_TIMES]
     rng.shuffle(rows)
@@ -108,7 +109,8 @@ def _messages(rng, samples):
         topic = rng.choice(["system-metrics"] * 8 + ["System-Metrics"])
         for _ in range(rng.choice([1, 1, 2])):
             offset += rng.choice([1, 1, 1, 2, 1_500_000])
-            broker_ts = row["landed_at"] + timedelta(minutes=rng.choice([0, 10, -10]), microseconds=rng.choice([0, 0, 1]))
+            lead = timedelta(minutes=rng.choice([0, 10, -10]), microseconds=rng.choice([0, 0, 1]))
+            broker_ts = row["landed_at"] + lead
             rows += [(topic, rng.choice([0, 0, 0, 1]), offset, broker_ts, row["host"], value)] * rng.choice([1, 1, 2])
     return rows
 
@@ -173,8 +175,8 @@ def write_awkward_tables(folder, seed=0):
             for run_id in range(250)
         ],
         incidents=[
-            (incident_id, rng.choice(listed + ["busy"] * 8), minute(), rng.choice([minute(), minute(), None]), "disk_fill")
-            for incident_id in range(60)
+            (number, rng.choice(listed + ["busy"] * 8), minute(), rng.choice([minute(), minute(), None]), "disk_fill")
+            for number in range(60)
         ],
         alert_rules=[
             (1, None, "cpu_load_percent", True, 85.0, 120),

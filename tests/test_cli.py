@@ -59,7 +59,8 @@ def test_ratio_text(spark, tmp_path):
 
 
 def test_chain(run, tmp_path):
-    assert tuples(run("chain", filled(tmp_path, "readings", [READING]), table="summaries")) == [("a", at(0), at(0), 1, 2.0)]
+    summaries = run("chain", filled(tmp_path, "readings", [READING]), table="summaries")
+    assert tuples(summaries) == [("a", at(0), at(0), 1, 2.0)]
 
 
 def test_shape(run, tmp_path):
@@ -69,7 +70,8 @@ def test_shape(run, tmp_path):
 
 def test_fan_out(run, tmp_path):
     samplers = filled(tmp_path, "samplers", [{"host": "a", "kafka_enabled": True, "metric_groups": "cpu"}])
-    sent = run("fan-out", filled(tmp_path, "readings", [READING]), "--once", "--samplers", str(samplers), table="outbox")
+    readings = filled(tmp_path, "readings", [READING])
+    sent = run("fan-out", readings, "--once", "--samplers", str(samplers), table="outbox")
     assert tuples(sent, "value") == [(b'{"timestamp": "2024-03-31T02:00:00", "cpu_load_percent": 1.5}',)]
 
 

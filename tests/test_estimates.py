@@ -78,7 +78,8 @@ def split_exhaustively(series):
         return ((values - values.mean()) ** 2).sum()
 
     values = series.to_numpy()
-    gains = {cut: round(error(values) - error(values[:cut]) - error(values[cut:]), 4) for cut in range(6, len(values) - 5)}
+    cuts = range(6, len(values) - 5)
+    gains = {cut: round(error(values) - error(values[:cut]) - error(values[cut:]), 4) for cut in cuts}
     if max(gains.values(), default=0) <= 5000:
         return [(*series.index[0], series.index[-1][1], len(series), pytest.approx(series.mean()))]
     cut = max(gains, key=gains.get)

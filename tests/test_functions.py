@@ -134,7 +134,8 @@ def test_a_false_header_does_not_end_a_block(spark):
         "  ram_used_gb = 1.5\r\n  ram_used_gb = 2.5\n[2024-03-31 02:00:01]"
     )
     parsed = parse_logs(frame(spark, "log_files", [("f", "a", log)]))
-    assert tuples(parsed, "block_no", "ts", "ram_used_gb", "ram_free_gb") == [(1, at(0), 1.5, None), (2, at(1), None, None)]
+    blocks = tuples(parsed, "block_no", "ts", "ram_used_gb", "ram_free_gb")
+    assert blocks == [(1, at(0), 1.5, None), (2, at(1), None, None)]
 
 
 def test_groups_come_in_their_fixed_order():

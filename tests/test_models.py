@@ -118,14 +118,17 @@ def test_roles_are_learnt_from_training_hosts_only(spark, fleet_dir, tmp_path):
 @pytest.mark.parametrize("role", ["web", None])
 def test_roles_with_one_label_or_none(spark, tmp_path, role):
     samples = frame(spark, "raw_metrics", [sample(0), sample(0, host=None, cpu_load_percent=5.0)])
-    proposed = roles.propose_roles(samples, frame(spark, "samplers", [{"host": "a", "host_role": role}]), f"{tmp_path}/m")
+    samplers = frame(spark, "samplers", [{"host": "a", "host_role": role}])
+    proposed = roles.propose_roles(samples, samplers, f"{tmp_path}/model")
     assert tuples(proposed, "host", "predicted_role") == [(None, role), ("a", role)]
 
 
 def test_the_top_cause_usually_matches_the_recorded_kind(spark, fleet_dir):
     telltale = {"cpu_runaway": "cpu", "memory_leak": "ram", "disk_fill": "disk", "traffic_flood": "net"}
     causes = diagnosis.incident_cause_ranking(spark, fleet_dir).where("rank_no = 1 AND incident_kind IS NOT NULL")
-    hits = [row.cause_host == row.host and row.signal.startswith(telltale[row.incident_kind]) for row in causes.collect()]
+    hits = [
+        row.cause_host == row.host and row.signal.startswith(telltale[row.incident_kind]) for row in causes.collect()
+    ]
     assert len(hits) >= 40
     assert np.mean(hits) >= 0.7
 

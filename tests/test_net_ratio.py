@@ -1,5 +1,6 @@
 """The main job: its window, its result, and its sources and targets."""
 
+import csv
 import uuid
 from datetime import datetime, timedelta
 
@@ -16,21 +17,47 @@ from tests.support import at, frame, sample, tuples
 
 THREE_COLUMNS = "timestamp STRING, net_in_total_mb DOUBLE, net_out_total_mb DOUBLE"
 
-# Thirteen minutes recorded from one machine: time of day, MiB received, MiB sent.
+# Thirteen minutes recorded from one machine: time, MiB received, MiB sent.
 RECORDED = """
-00:01:27.708708 4653.2 4345.94    00:01:47.819433 4653.23 4345.98   00:02:07.926350 4655.95 4346.07
-00:02:28.032336 4655.99 4346.13   00:02:48.141810 4658.18 4346.21   00:03:08.249107 4658.38 4346.3
-00:03:28.357631 4658.43 4346.36   00:03:48.467379 4658.52 4346.44   00:04:08.576612 4658.57 4346.47
-00:04:28.686093 4658.64 4346.6    00:04:48.796630 4658.68 4346.67   00:05:08.904605 4663.36 4346.87
-00:05:29.015646 4663.87 4346.94   00:05:49.127043 4664.17 4347.17   00:06:09.234326 4664.23 4347.23
-00:06:29.341563 4664.27 4347.29   00:06:49.447128 4664.29 4347.31   00:07:09.553703 4664.35 4347.36
-00:07:29.662121 4664.41 4347.47   00:07:49.770433 4664.75 4347.55   00:08:09.877559 4665.25 4347.76
-00:08:29.985208 4665.65 4347.84   00:08:50.094513 4666.09 4348.07   00:09:10.202627 4667.23 4348.17
-00:09:30.310645 4667.29 4348.29   00:09:50.420308 4667.32 4348.33   00:10:10.528069 4667.43 4348.39
-00:10:30.633894 4667.59 4348.44   00:10:50.743375 4667.61 4348.46   00:11:10.847108 4667.67 4348.52
-00:11:30.954302 4667.75 4348.65   00:11:51.059233 4667.83 4348.73   00:12:11.190654 4668.59 4349.25
-00:12:31.319919 4668.7 4349.33    00:12:51.431837 4669.01 4349.43   00:13:11.543650 4669.48 4349.81
-00:13:31.653988 4669.65 4350.01   00:13:51.761906 4669.73 4350.12   00:14:11.871526 4669.78 4350.19
+2025-11-20T00:01:27.708708,4653.2,4345.94
+2025-11-20T00:01:47.819433,4653.23,4345.98
+2025-11-20T00:02:07.926350,4655.95,4346.07
+2025-11-20T00:02:28.032336,4655.99,4346.13
+2025-11-20T00:02:48.141810,4658.18,4346.21
+2025-11-20T00:03:08.249107,4658.38,4346.3
+2025-11-20T00:03:28.357631,4658.43,4346.36
+2025-11-20T00:03:48.467379,4658.52,4346.44
+2025-11-20T00:04:08.576612,4658.57,4346.47
+2025-11-20T00:04:28.686093,4658.64,4346.6
+2025-11-20T00:04:48.796630,4658.68,4346.67
+2025-11-20T00:05:08.904605,4663.36,4346.87
+2025-11-20T00:05:29.015646,4663.87,4346.94
+2025-11-20T00:05:49.127043,4664.17,4347.17
+2025-11-20T00:06:09.234326,4664.23,4347.23
+2025-11-20T00:06:29.341563,4664.27,4347.29
+2025-11-20T00:06:49.447128,4664.29,4347.31
+2025-11-20T00:07:09.553703,4664.35,4347.36
+2025-11-20T00:07:29.662121,4664.41,4347.47
+2025-11-20T00:07:49.770433,4664.75,4347.55
+2025-11-20T00:08:09.877559,4665.25,4347.76
+2025-11-20T00:08:29.985208,4665.65,4347.84
+2025-11-20T00:08:50.094513,4666.09,4348.07
+2025-11-20T00:09:10.202627,4667.23,4348.17
+2025-11-20T00:09:30.310645,4667.29,4348.29
+2025-11-20T00:09:50.420308,4667.32,4348.33
+2025-11-20T00:10:10.528069,4667.43,4348.39
+2025-11-20T00:10:30.633894,4667.59,4348.44
+2025-11-20T00:10:50.743375,4667.61,4348.46
+2025-11-20T00:11:10.847108,4667.67,4348.52
+2025-11-20T00:11:30.954302,4667.75,4348.65
+2025-11-20T00:11:51.059233,4667.83,4348.73
+2025-11-20T00:12:11.190654,4668.59,4349.25
+2025-11-20T00:12:31.319919,4668.7,4349.33
+2025-11-20T00:12:51.431837,4669.01,4349.43
+2025-11-20T00:13:11.543650,4669.48,4349.81
+2025-11-20T00:13:31.653988,4669.65,4350.01
+2025-11-20T00:13:51.761906,4669.73,4350.12
+2025-11-20T00:14:11.871526,4669.78,4350.19
 """
 
 
@@ -41,8 +68,7 @@ def database():
 
 
 def test_a_recorded_series_gives_its_known_summary(spark, tmp_path, capsys):
-    words = RECORDED.split()
-    rows = [(f"2025-11-20T{time}", float(a), float(b)) for time, a, b in zip(words[::3], words[1::3], words[2::3])]
+    rows = [(time, float(received), float(sent)) for time, received, sent in csv.reader(RECORDED.split())]
     samples = frame(spark, THREE_COLUMNS, rows)
     append_table(samples.toDF(*[f"raw_metrics.{name}" for name in samples.columns]), f"{tmp_path}/in")
     for _ in range(2):
@@ -149,6 +175,6 @@ def test_the_job_on_a_folder_of_delimited_files(spark, tmp_path):
 
 def test_a_second_run_of_the_chain_lands_only_its_own_readings(spark, tmp_path):
     for seconds, received in ((0, 2**20), (5, 3 * 2**20)):
-        readings = frame(spark, "readings", [{"host": "a", "ts": at(seconds), "bytes_recv": received, "bytes_sent": 2**20}])
-        summaries = net_ratio.summarise_readings(readings, str(tmp_path))
+        reading = {"host": "a", "ts": at(seconds), "bytes_recv": received, "bytes_sent": 2**20}
+        summaries = net_ratio.summarise_readings(frame(spark, "readings", [reading]), str(tmp_path))
     assert tuples(summaries) == [("a", at(0), at(0), 1, 1.0), ("a", at(0), at(5), 2, 2.0)]

@@ -31,12 +31,11 @@ def any_slices(request, configure):
 def rows():
     """Dense stretches and long gaps on both sides of zero, with many times exactly on a bound."""
     rng = random.Random(3)
-    starts = (-600, 0, 90_000)
-    return [
-        (host, us, rng.choice([None, *range(-5, 9)]))
-        for host in HOSTS
-        for us in {(rng.choice(starts) + 15 * rng.randrange(90)) * SECOND + rng.choice([0, 0, 1, -1]) for _ in range(200)}
-    ]
+
+    def moment():
+        return (rng.choice([-600, 0, 90_000]) + 15 * rng.randrange(90)) * SECOND + rng.choice([0, 0, 1, -1])
+
+    return [(host, us, rng.choice([None, *range(-5, 9)])) for host in HOSTS for us in {moment() for _ in range(200)}]
 
 
 def measures():
@@ -148,7 +147,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring = nodes[:200], nodes[200:290], nodes[290:]
     links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star], *zip(ring, ring[1:] + ring[:1])]
     found = connected_components(frame(spark, "a BIGINT, b BIGINT", links), "a", "b")
-    assert tuples(found) == sorted((node, min(part)) for part in (chain, star, ring) for node in part if node > min(part))
+    expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node > min(part)]
+    assert tuples(found) == sorted(expected)
 
 
 def test_slices_narrow_as_the_cluster_grows(spark, configure):
@@ -168,6 +168,6 @@ def test_slices_narrow_as_the_cluster_grows(spark, configure):
 )
 def test_one_series_is_spread_over_all_tasks(spark, configure, operator):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    result = operator(spark.range(86_400).select(F.expr("if(id < 0, 'idle', 'busy') AS host"), (F.col("id") * SECOND).alias("us")))
-    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    series = spark.range(86_400).selectExpr("if(id = 0, 'idle', 'busy') AS host", f"id * {SECOND} AS us")
+    tasks = operator(series).withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 4

@@ -29,7 +29,7 @@ def cpu_samples(spark, *hosts):
 
 
 def visible_text(folder):
-    return "".join(path.read_text() for path in folder.rglob("part-*") if "/_" not in str(path.relative_to(folder.parent)))
+    return "".join(path.read_text() for path in folder.glob("load-*/part-*"))
 
 
 def test_a_batch_is_stored_once_and_whole(spark, tmp_path):
@@ -54,7 +54,8 @@ def test_a_second_writer_cannot_overwrite_a_batch(spark, tmp_path):
 
 @pytest.mark.parametrize("fold_after", [0, 1, 16])
 def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, fold_after):
-    changes = [[("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", -1)], [("a", 5)], [(None, -1), ("c", 6)], [], [(None, 7)]]
+    first = [("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", -1)]
+    changes = [first, [("a", 5)], [(None, -1), ("c", 6)], [], [(None, 7)]]
     for version, rows in enumerate(changes * 2):
         table = KeyedTable(spark, str(tmp_path), PAIRS, ["host"], fold_after)
         table.upsert(version % len(changes), frame(spark, PAIRS, rows), remove=F.col("value") < 0)
@@ -63,6 +64,15 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, fold_after):
     assert len(table.superseded()) == (0 if fold_after == 16 else 4)
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["host"], fold_after=1)
+    table.replace(0, spark.range(100_000).selectExpr("string(id) AS host", "id AS value"))
+    for version in range(1, 4):
+        table.upsert(version, frame(spark, PAIRS, [("7", -version)]))
+    assert table.superseded() == []
+    assert tuples(table.read().where("host = '7'")) == [("7", -3)]
+
+
 def test_a_failed_or_backdated_version_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["host"])
     table.replace(5, frame(spark, PAIRS, [("a", 1)]))

@@ -85,7 +85,10 @@ def test_fan_out(spark, rough_ride, awkward_dir):
 
 
 def test_topic_ingest_and_summary(spark, rough_ride, awkward_dir):
-    job = rough_ride(TopicSummary, "metric_messages", source=lambda inbox: FolderBroker(str(inbox.path)).subscribe(spark))
+    def topic(inbox):
+        return FolderBroker(str(inbox.path)).subscribe(spark)
+
+    job = rough_ride(TopicSummary, "metric_messages", source=topic)
     assert_matches_sql(job.samples.read().drop("batch_id"), "stream_ingest", awkward_dir)
     assert_matches_sql(job.current(), "stream_topic_to_summary", awkward_dir)
     assert job.summaries.read().count() == 3
@@ -110,7 +113,8 @@ def test_site_ratios(spark, rough_ride, awkward_dir, configure, broadcast_bytes)
 def test_late_rows(spark, rough_ride, awkward_dir):
     job = rough_ride(LateRows, "raw_metrics", order="landed_at")
     late = job.late.read()
-    assert_matches_sql(late.select("host", "ts", "landed_at", "anchor_ts", "behind_us"), "stream_late_rows", awkward_dir)
+    verdicts = late.select("host", "ts", "landed_at", "anchor_ts", "behind_us")
+    assert_matches_sql(verdicts, "stream_late_rows", awkward_dir)
     both = job.on_time.read().unionByName(late, allowMissingColumns=True)
     assert tuples(both, *job.on_time.columns) == tuples(timed(load(spark, awkward_dir, "raw_metrics")).drop("us"))
 
@@ -145,7 +149,8 @@ def test_delivery_match(spark, rough_ride, awkward_dir):
 
     job = rough_ride(DeliveryMatch, "metric_messages", "raw_metrics", source=both)
     assert_matches_sql(job.matches.read(), "stream_delivery_match", awkward_dir)
-    assert tuples(job.undelivered.read()) == tuples(job.matches.read().where("match_count = 0"), *job.undelivered.columns)
+    unmatched = job.matches.read().where("match_count = 0")
+    assert tuples(job.undelivered.read()) == tuples(unmatched, *job.undelivered.columns)
 
 
 def run_batches(spark, tmp_path, job, table, batches):

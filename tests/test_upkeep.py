@@ -28,7 +28,8 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_
 def test_quarantined_messages_keep_their_bytes(spark, tmp_path):
     # The bytes are made up, and are not UTF-8.
     messages = frame(spark, "metric_messages", [record(1, b"\xc3(\xff"), record(1, b"\xc3(\xff"), record(2, "{}")])
-    assert tuples(quality.quarantine_messages(messages, str(tmp_path)), "msg_offset", "msg_value") == [(1, b"\xc3(\xff")]
+    quarantine = quality.quarantine_messages(messages, str(tmp_path))
+    assert tuples(quarantine, "msg_offset", "msg_value") == [(1, b"\xc3(\xff")]
 
 
 def test_doubling_the_input_of_deduplication_changes_only_the_count(spark, awkward_dir, tmp_path):
