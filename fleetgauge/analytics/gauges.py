@@ -5,8 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.analytics.signals import RESOURCES, plausible_percents
-from fleetgauge.functions.columns import named
+from fleetgauge.analytics.signals import plausible_percents
 from fleetgauge.functions.times import DAY, HOUR, MINUTE, SECOND, ceil_to, date_of, floor_to, from_micros, micros
 from fleetgauge.operators.intervals import split_at_periods
 from fleetgauge.operators.measures import total
@@ -114,8 +113,8 @@ def chart_points(samples: DataFrame, metric: str = CPU, period: timedelta = time
 
 def utilisation(samples: DataFrame) -> DataFrame:
     """The exact median, 95th percentile and peak use of each host's CPU, memory and disk."""
-    wide = timed(samples).select("host", *named(plausible_percents()))
-    percents = wide.unpivot("host", list(RESOURCES), "resource", "percent")
+    by_resource = F.create_map(*[part for name, use in plausible_percents().items() for part in (F.lit(name), use)])
+    percents = timed(samples).select("host", F.explode(by_resource).alias("resource", "percent"))
     return (
         ranked_values(percents, ["host", "resource"], "percent", width=1.0)
         .groupBy("host", "resource", "value_count")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import SECOND, from_micros, micros
-from fleetgauge.operators.measures import total
-from fleetgauge.operators.ordered import with_previous, with_running
+from fleetgauge.operators.measures import highest, tally
+from fleetgauge.operators.ordered import runs, with_previous
 from fleetgauge.operators.samples import timed
 from fleetgauge.schemas import DEFAULT_INTERVAL_S
 from fleetgauge.workspace import materialise
@@ -58,21 +58,10 @@ def capacity_versions(samples: DataFrame) -> DataFrame:
         timed(samples)
         .groupBy("host", "us")
         .agg(F.max("ram_total_gb").alias("ram"), F.max("disk_total_gb").alias("disk"))
-        .unpivot(["host", "us"], ["ram", "disk"], "resource", "total_gb")
-        .where("total_gb > 0")
+        .unpivot(["host", "us"], ["ram", "disk"], "resource", "size")
+        .where("size > 0")
     )
-
-    # Walking backwards in time, the point that opens a version knows where the next version begins.
-    backwards = with_previous(sizes.selectExpr(*keys, "-us AS back", "total_gb"), keys, ["total_gb"], "back")
-    marked = backwards.withColumn("opens", F.expr("if(total_gb <=> prev_total_gb, 0, 1)")).drop("prev_total_gb")
-    return (
-        with_running(materialise(marked), keys, {"version": total("opens")}, "back")
-        .groupBy(*keys, "version")
-        .agg(
-            from_micros(-F.max("back")).alias("valid_from"),
-            from_micros(-F.min_by("prev_back", "back")).alias("valid_to"),
-            F.max("total_gb").alias("total_gb"),
-            F.count("*").alias("point_count"),
-        )
-        .drop("version")
+    measures = {"total_gb": highest("size"), "point_count": tally()}
+    return runs(sizes, keys, ["size"], F.expr("size != prev_size"), measures).select(
+        *keys, from_micros("first_us").alias("valid_from"), from_micros("next_us").alias("valid_to"), *measures
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR, MINUTE, SECOND, date_of, floor_to, from_micros
-from fleetgauge.operators.counters import traffic_intervals, traffic_points
+from fleetgauge.operators.counters import any_fell, traffic_intervals
 from fleetgauge.operators.intervals import split_at_periods
-from fleetgauge.operators.measures import total
-from fleetgauge.operators.ordered import with_running
+from fleetgauge.operators.measures import highest, lowest, tally
+from fleetgauge.operators.ordered import runs, with_running
+from fleetgauge.operators.samples import points
 from fleetgauge.schemas import COUNTERS, NET_IN, NET_OUT
 from fleetgauge.workspace import materialise
 
@@ -33,18 +34,23 @@ def interval_rates(samples: DataFrame) -> DataFrame:
 
 def periods_between_reboots(samples: DataFrame) -> DataFrame:
     """Each stretch in which a host's counters never fell, with the traffic from its first to last point."""
-    starts = F.expr("CAST(coalesce(rebooted, true) AS INT) AS starts")
-    marked = materialise(traffic_points(samples).select("host", "us", *COUNTERS, starts))
-    return (
-        with_running(marked, ["host"], {"boot_no": total("starts")})
-        .groupBy("host", "boot_no")
-        .agg(
-            from_micros(F.min("us")).alias("first_ts"),
-            from_micros(F.max("us")).alias("last_ts"),
-            F.count("*").alias("point_count"),
-            (F.max(NET_IN) - F.min(NET_IN)).alias("in_mb"),
-            (F.max(NET_OUT) - F.min(NET_OUT)).alias("out_mb"),
-        )
+    measures = {
+        "last_us": highest("us"),
+        "point_count": tally(),
+        "first_in": lowest(NET_IN),
+        "last_in": highest(NET_IN),
+        "first_out": lowest(NET_OUT),
+        "last_out": highest(NET_OUT),
+    }
+    periods = runs(points(samples, *COUNTERS), ["host"], COUNTERS, any_fell(COUNTERS), measures)
+    return with_running(materialise(periods), ["host"], {"boot_no": tally()}, "first_us").select(
+        "host",
+        "boot_no",
+        from_micros("first_us").alias("first_ts"),
+        from_micros("last_us").alias("last_ts"),
+        "point_count",
+        F.expr("last_in - first_in AS in_mb"),
+        F.expr("last_out - first_out AS out_mb"),
     )
 
 

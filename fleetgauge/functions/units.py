@@ -41,6 +41,6 @@ def percent_of(used: ColumnOrName, total: ColumnOrName) -> Column:
 def number_text(value: ColumnOrName) -> Column:
     """A double as a plain decimal with the fewest digits: ``23456789.1``, not ``2.34567891E7``."""
     value = as_column(value)
-    spelled_out = F.regexp_replace(F.format_string("%.20f", value), r"(?<=\d)0+$", "")
-    prints_plainly = (F.abs(value) < 1e7) & ((F.abs(value) >= 1e-3) | (value == 0))
-    return F.when(prints_plainly, value.cast("string")).when(value.isNotNull(), spelled_out)
+    spelled_out = F.call_function("format_number", value, F.lit("0.0" + "#" * 19))
+    # The cast is faster, but only in this range does it write no exponent.
+    return F.when(F.abs(value).between(0.001, 9_999_999.0), value.cast("string")).otherwise(spelled_out)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from fleetgauge.analytics.ratio import mean_ratio
 from fleetgauge.functions.times import HOUR, floor_to, from_micros, time_literal
 from fleetgauge.functions.units import ratio_in_out
-from fleetgauge.operators.measures import aggregated, highest, merged, tally, total
+from fleetgauge.operators.measures import aggregated, merged, tally, total
 from fleetgauge.operators.samples import timed, with_time
 from fleetgauge.sources.commits import KeyedTable
 from fleetgauge.sources.tables import append_table
-from fleetgauge.workspace import cached
+from fleetgauge.workspace import materialise
 
 
 def daily_loads(samples: DataFrame) -> Iterator[tuple[date, DataFrame]]:
@@ -69,24 +69,24 @@ class HourlyRatios:
 
     def apply(self, load_date: date, samples: DataFrame) -> None:
         """Merge one load into the hours that it touches. Loads come oldest first; a repeat does nothing."""
-        ratio = ratio_in_out()
-        measures = {
-            "points_count": tally(),
-            "ratio_count": tally(ratio),
-            "ratio_sum": total(ratio),
-            "last_load": highest(F.lit(load_date.isoformat()).cast("date")),
-        }
-        hour_start = from_micros(floor_to("us", HOUR)).alias("hour_start")
-        fresh = timed(samples).groupBy("host", hour_start).agg(*aggregated(measures))
-        with cached(fresh):
-            touched = self._table.matching(fresh, self._KEYS)
-            revised = fresh.unionByName(touched).groupBy(*self._KEYS).agg(*merged(measures))
-            self._table.upsert(load_date.toordinal(), revised)
+        self._merge_loads(samples.withColumn("last_load", F.lit(load_date.isoformat()).cast("date")))
 
     def catch_up(self, samples: DataFrame) -> None:
-        """Apply each day's load that is not finished yet. Pass only days that are complete."""
-        for load_date, load in daily_loads(samples):
-            self.apply(load_date, load)
+        """Apply one load per date of ``landed_at``, from the first unfinished one. Pass complete days only."""
+        self._merge_loads(samples.withColumn("last_load", F.col("landed_at").cast("date")))
+
+    def _merge_loads(self, samples: DataFrame) -> None:
+        """Total the samples once, by load and hour, and then merge load after load."""
+        ratio, load = ratio_in_out(), F.col("last_load")
+        measures = {"points_count": tally(), "ratio_count": tally(ratio), "ratio_sum": total(ratio)}
+        hour_start = from_micros(floor_to("us", HOUR)).alias("hour_start")
+        pending = timed(samples.where(~load.isin(self.finished_loads())))
+        hours = materialise(pending.groupBy("host", hour_start, load).agg(*aggregated(measures)))
+        for (load_date,) in sorted(hours.select(load).distinct().collect()):
+            fresh = hours.where(load == load_date)
+            touched = fresh.unionByName(self._table.matching(fresh, self._KEYS))
+            revised = touched.groupBy(*self._KEYS).agg(*merged(measures), F.max(load).alias("last_load"))
+            self._table.upsert(load_date.toordinal(), revised)
 
     def read(self) -> DataFrame:
         """The current table."""

@@ -1,8 +1,6 @@
 """Cumulative counters that start again from zero when their host reboots."""
 
-import operator
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +10,31 @@ from fleetgauge.operators.samples import points
 from fleetgauge.schemas import COUNTERS, NET_IN, NET_OUT
 
 
+def any_fell(counters: Iterable[str]) -> Column:
+    """Whether a counter is below its ``prev_<counter>``, which means that the host has rebooted."""
+    return F.expr(" OR ".join(f"{name} < prev_{name}" for name in counters))
+
+
 def increases(counters: Mapping[str, str]) -> dict[str, Column]:
     """``rebooted`` and each counter's increase since ``prev_<counter>``, under the given names.
 
-    If any counter fell, the host has rebooted and all of them count from zero. All are null in a
-    row without a previous one.
+    After a reboot all counters count from zero. All are null in a row without a previous one.
     """
-    pairs = {name: (F.col(counter), F.col(f"prev_{counter}")) for name, counter in counters.items()}
-    rebooted = reduce(operator.or_, [now < before for now, before in pairs.values()])
-    steps = {name: F.when(rebooted, now).otherwise(now - before) for name, (now, before) in pairs.items()}
+    rebooted = any_fell(counters.values())
+    steps = {
+        name: F.when(rebooted, F.col(counter)).otherwise(F.expr(f"{counter} - prev_{counter}"))
+        for name, counter in counters.items()
+    }
     return {"rebooted": rebooted, **steps}
 
 
-def traffic_points(samples: DataFrame) -> DataFrame:
-    """Every point with both network counters, with ``prev_us``, ``rebooted``, ``in_mb`` and ``out_mb``."""
-    linked = with_previous(points(samples, *COUNTERS), ["host"], COUNTERS)
-    return linked.withColumns(increases({"in_mb": NET_IN, "out_mb": NET_OUT}))
-
-
 def traffic_intervals(samples: DataFrame, longest: int | None = None) -> DataFrame:
-    """The traffic between consecutive points that are at most ``longest`` microseconds apart."""
-    return traffic_points(samples).where("prev_us IS NOT NULL" if longest is None else f"us - prev_us <= {longest}")
+    """``rebooted``, ``in_mb`` and ``out_mb`` from ``prev_us`` to ``us``, for points with both counters.
+
+    Intervals of more than ``longest`` microseconds are left out.
+    """
+    return (
+        with_previous(points(samples, *COUNTERS), ["host"], COUNTERS)
+        .where("prev_us IS NOT NULL" if longest is None else f"us - prev_us <= {longest}")
+        .withColumns(increases({"in_mb": NET_IN, "out_mb": NET_OUT}))
+    )

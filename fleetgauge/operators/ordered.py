@@ -8,11 +8,11 @@ bounded by its width and the second step by the span of time, however many rows
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import SECOND, floor_to
-from fleetgauge.operators.measures import Measures, merged, merged_over, tally, values
+from fleetgauge.operators.measures import Measures, aggregated, merged, merged_over, tally, values
 from fleetgauge.workspace import materialise
 
 SLICE_SETTING = "spark.fleetgauge.sliceSeconds"
@@ -74,6 +74,44 @@ def with_running(
     return _running(sliced, keys, measures, order, include_current)
 
 
+def runs(
+    series: DataFrame, keys: Sequence[str], columns: Sequence[str], breaks: Column, measures: Measures
+) -> DataFrame:
+    """One row per unbroken run of a series: ``first_us``, the next run's start ``next_us``, and the measures.
+
+    A run starts at each row for which ``breaks``, a condition on ``columns`` and their ``prev_<name>``,
+    is true. Runs are found within slices, and only the two at a slice's ends are merged further.
+    """
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("us")
+    neighbours = {f"prev_{name}": F.lag(name).over(in_slice) for name in columns}
+    pieces = materialise(
+        series.withColumn("_slice", floor_to("us", slice_width(series.sparkSession)))
+        .withColumns({**neighbours, "next_us": F.lead("us").over(in_slice)})
+        .withColumn("_piece", F.count_if(breaks).over(in_slice))
+        .groupBy(*keys, "_slice", "_piece")
+        .agg(
+            F.min("us").alias("first_us"),
+            F.max_by("next_us", "us").alias("next_us"),
+            *[F.min_by(name, "us").alias(name) for name in columns],
+            *[F.max_by(name, "us").alias(f"_last_{name}") for name in columns],
+            *aggregated(measures),
+        )
+    )
+
+    at_slice_end = F.expr("_piece = 0 OR next_us IS NULL")
+    in_series = Window.partitionBy(*keys).orderBy("first_us")
+    neighbours = {f"prev_{name}": F.lag(f"_last_{name}").over(in_series) for name in columns}
+    stitched = (
+        pieces.where(at_slice_end)
+        .withColumns({**neighbours, "next_us": F.coalesce("next_us", F.lead("first_us").over(in_series))})
+        .withColumn("_run", F.count_if((F.col("_piece") > 0) | breaks).over(in_series))
+        .groupBy(*keys, "_run")
+        .agg(F.min("first_us").alias("first_us"), F.max_by("next_us", "first_us").alias("next_us"), *merged(measures))
+        .drop("_run")
+    )
+    return stitched.unionByName(pieces.where(~at_slice_end).select(*stitched.columns))
+
+
 def with_position(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Number all rows from 1 by a unique, non-null column of any type, without a single-task sort."""
     ranges = materialise(rows.repartitionByRange(order).withColumn("_slice", F.spark_partition_id()))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.schemas import COUNTERS
 from fleetgauge.sources.broker import FolderBroker
 from fleetgauge.sources.staging import finished_files
 from fleetgauge.sources.tables import load, load_stream, stream_path
@@ -59,7 +60,7 @@ def stream_trailing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trailing_ratio_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed of per-host summaries, with one batch for each date on which samples landed."""
     job = ratio.HostRatios(spark, scratch_folder(spark, "ratio-feed"))
-    backfill.feed_by_day(job, load(spark, data_dir, "raw_metrics"))
+    backfill.feed_by_day(job, load(spark, data_dir, "raw_metrics").select("host", "ts_text", *COUNTERS, "landed_at"))
     return job.summaries.read()
 
 

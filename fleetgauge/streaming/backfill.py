@@ -1,23 +1,31 @@
 """Running a streaming job over stored history, in the order in which that history landed."""
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetgauge.jobs.loading import daily_loads
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.streaming.job import StreamJob
 
 
 def feed_by_day(job: StreamJob, samples: DataFrame) -> None:
-    """Give ``job`` one batch per date of ``landed_at``. Dates that it was fed before are skipped."""
+    """Give ``job`` one batch per date of ``landed_at``. Dates that it was fed before are skipped.
+
+    The samples are divided in one pass, and each day's folder is then moved to where the stream looks.
+    """
     spark = samples.sparkSession
-    inbox = Folder(spark, f"{job.folder}/inbox")
-    fed = set(inbox.names())
+    inbox, waiting = Folder(spark, f"{job.folder}/inbox"), f"_waiting-{uuid.uuid4().hex}"
+    fed = [name.removeprefix("day-") for name in inbox.names()]
+    unfed = samples.withColumn("day", F.col("landed_at").cast("date").cast("string")).where(~F.col("day").isin(fed))
+    unfed.write.partitionBy("day").parquet(f"{inbox.path}/{waiting}")
+    folders = Folder(spark, f"{inbox.path}/{waiting}").names()
+
     query = job.start(spark.readStream.schema(samples.schema).parquet(f"{inbox.path}/day-*"), interval_s=0)
     try:
-        for day, load in daily_loads(samples):
-            if f"day-{day}" not in fed:
-                with inbox.publishing(f"day-{day}") as pending:
-                    load.write.parquet(pending)
+        query.processAllAvailable()
+        for day in sorted(name.removeprefix("day=") for name in folders if name.startswith("day=")):
+            inbox.rename(f"{waiting}/day={day}", f"day-{day}")
             query.processAllAvailable()
     finally:
         query.stop()

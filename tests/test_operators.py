@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from fleetgauge.operators import joins
 from fleetgauge.operators.components import connected_components
 from fleetgauge.operators.intervals import BLOCK, blocks_holding, blocks_tiling, over_intervals
 from fleetgauge.operators.measures import highest, lowest, tally, total
-from fleetgauge.operators.ordered import SLICE_SETTING, slice_width, with_position, with_previous, with_running
+from fleetgauge.operators.ordered import SLICE_SETTING, runs, slice_width, with_position, with_previous, with_running
 from fleetgauge.operators.quantiles import median, nearest_rank, ranked_values
 from fleetgauge.operators.sliding import with_trailing
 from tests.support import frame, tuples
@@ -71,6 +72,18 @@ def test_running_measures(spark, rows, any_slices, include_current):
     assert by_instant(running, *measures()) == expected
 
 
+def test_runs_reach_across_slices(spark, rows, any_slices):
+    expected = []
+    for host in HOSTS:
+        series = sorted((us, value) for key, us, value in rows if key == host)
+        drops = [us for (_, a), (us, b) in pairwise(series) if None not in (a, b) and b < a - 6]
+        for first, following in pairwise([series[0][0], *drops, None]):
+            end = math.inf if following is None else following
+            expected.append((host, first, following, *brute_force(rows, host, first, end)))
+    found = runs(frame(spark, SERIES, rows), ["host"], ["value"], F.expr("value < prev_value - 6"), measures())
+    assert tuples(found) == expected
+
+
 @pytest.mark.parametrize("include_current", [True, False])
 def test_trailing_measures(spark, rows, any_slices, include_current):
     length = 3 * MINUTE

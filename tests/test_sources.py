@@ -2,6 +2,7 @@
 
 import json
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -61,7 +62,10 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, fold_after):
         table.upsert(version % len(changes), frame(spark, PAIRS, rows), remove=F.col("value") < 0)
     assert tuples(table.read()) == [(None, 7), ("a", 5), ("b", 4), ("c", 6)]
     assert tuples(table.read(before=3)) == [("a", 5), ("b", 4), ("c", 6)]
-    assert len(table.superseded()) == (0 if fold_after == 16 else 4)
+
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert set(table.superseded()) == {str(folder) for folder in tmp_path.iterdir() if folder.name not in in_use}
+    assert ("full-0" in in_use) == (fold_after == 16)
 
 
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
