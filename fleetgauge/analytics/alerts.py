@@ -25,14 +25,16 @@ def _breaching_points(samples: DataFrame, samplers: DataFrame, rules: DataFrame)
     """Each point beyond a covering rule's threshold, with its ``position`` among its metric's points."""
     known = rules.where(F.col("metric_name").isin(*METRICS))
     watched = sorted(row.metric_name for row in known.select("metric_name").distinct().collect()) or [CPU]
+    series = ["host", "own_role"]
+    roles = samplers.selectExpr("host", "host_role AS own_role")
+    rows = lookup(timed(samples).select("host", "us", *watched), roles, ["host"], "left")
 
     # All metrics are numbered side by side in one pass; only breaches are shuffled after that.
-    wide = timed(samples).groupBy("host", "us").agg(*[F.max(name).alias(name) for name in watched])
-    numbered = with_running(wide, ["host"], {f"{name}_position": tally(name) for name in watched})
-    with_roles = lookup(numbered, samplers.selectExpr("host", "host_role AS own_role"), ["host"], "left")
+    wide = rows.groupBy(*series, "us").agg(*[F.max(name).alias(name) for name in watched])
+    numbered = with_running(wide, series, {f"{name}_position": tally(name) for name in watched})
     per_metric = ", ".join(f"'{name}', {name}, {name}_position" for name in watched)
-    values = with_roles.selectExpr(
-        "host", "own_role", "us", f"stack({len(watched)}, {per_metric}) AS (metric_name, value, position)"
+    values = numbered.selectExpr(
+        *series, "us", f"stack({len(watched)}, {per_metric}) AS (metric_name, value, position)"
     )
     return (
         lookup(values, known, ["metric_name"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR, floor_to, from_micros
-from fleetgauge.operators.samples import timed
+from fleetgauge.operators.samples import timed, with_date
 from fleetgauge.schemas import CPU
 
 QUANTILE_METRICS = (CPU, "ram_free_gb", "disk_free_gb")
@@ -18,8 +18,7 @@ def daily_quantiles(
     """The fleet's daily median, 95th and 99th percentile of each metric, off by at most ``rank_error`` in rank."""
     estimates = F.percentile_approx("value", [0.5, 0.95, 0.99], round(1 / rank_error))
     return (
-        timed(samples)
-        .withColumn("sample_date", F.col("ts").cast("date"))
+        with_date(timed(samples))
         .unpivot("sample_date", list(metrics), "metric_name", "value")
         .where("value IS NOT NULL")
         .groupBy("sample_date", "metric_name")

@@ -10,7 +10,7 @@ from fleetgauge.analytics.ratio import mean_ratio
 from fleetgauge.functions.times import HOUR, floor_to, from_micros, time_literal
 from fleetgauge.functions.units import ratio_in_out
 from fleetgauge.operators.measures import aggregated, merged, tally, total
-from fleetgauge.operators.samples import timed, with_time
+from fleetgauge.operators.samples import timed, with_date
 from fleetgauge.sources.commits import KeyedTable
 from fleetgauge.sources.tables import append_table
 from fleetgauge.workspace import materialise
@@ -30,8 +30,7 @@ def append_load(samples: DataFrame, table: str) -> DataFrame:
     The parsed ``ts`` is stored beside the text, so later jobs neither parse nor read old dates.
     Late rows are added to their own dates, and rows with a bad time to the null date.
     """
-    dated = with_time(samples).withColumn("sample_date", F.col("ts").cast("date"))
-    return append_table(dated, table, partition_by=["sample_date"])
+    return append_table(with_date(samples), table, partition_by=["sample_date"])
 
 
 def describe_dates(table: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import DAY, HOUR, from_micros, to_micros
 from fleetgauge.operators.joins import join_on
-from fleetgauge.operators.samples import slot_means
+from fleetgauge.operators.samples import slot_means, with_time
 from fleetgauge.operators.trailing import newest_window
 from fleetgauge.schemas import CPU
 from fleetgauge.sources.tables import create_table
@@ -21,8 +21,9 @@ def disk_trends(
 ) -> DataFrame:
     """The least-squares trend of each host's free disk space and, if it falls, the days until none is left."""
     slope = F.col("slope_gb_per_day")
+    free_space = with_time(samples.where("disk_free_gb >= 0")).select("host", "ts", "disk_free_gb")
     return (
-        newest_window(samples.where("disk_free_gb >= 0"), ["host"], history)
+        newest_window(free_space, ["host"], history)
         .groupBy("host", "anchor_ts", "ts")
         .agg(F.max("disk_free_gb").alias("free_gb"))
         .groupBy("host", F.col("anchor_ts").alias("last_ts"))

@@ -51,9 +51,8 @@ def propose_roles(samples: DataFrame, samplers: DataFrame, model_path: str) -> D
     if training.isEmpty():
         predicted = hosts.withColumn("predicted_role", F.lit(None).cast("string"))
     else:
-        model = fit_role_model(training)
-        model.save(model_path)
-        predicted = model.transform(hosts)
+        fit_role_model(training).save(model_path)
+        predicted = PipelineModel.load(model_path).transform(hosts)
 
     (accuracy,) = predicted.where("split_name = 'test'").selectExpr("avg(int(predicted_role = host_role))").first()
     print(f"Accuracy on the test hosts: {accuracy}")

@@ -25,13 +25,14 @@ def strip_qualifiers(table: DataFrame) -> DataFrame:
 def standardise(table: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Give an outside sample table this library's column names, and fail if it lacks any.
 
-    The time may be called ``ts_text``, ``timestamp`` or, if it is already parsed, ``ts``.
+    The time may be called ``ts_text``, ``timestamp`` or ``ts``. Only a zoneless ``ts`` is not parsed again.
     """
     table = strip_qualifiers(table)
     table = table.toDF(*map(str.lower, table.columns))
-    if "ts_text" not in table.columns and "timestamp" in table.columns:
-        table = table.withColumn("ts_text", F.col("timestamp").cast("string")).drop("timestamp")
-    time = "ts" if "ts" in table.columns else "ts_text"
+    time = "ts" if ("ts", "timestamp_ntz") in table.dtypes else "ts_text"
+    given = [name for name in ("ts_text", "timestamp", "ts") if name in table.columns]
+    if time == "ts_text" and given:
+        table = table.withColumn("ts_text", F.col(given[0]).cast("string")).drop("timestamp", "ts")
     missing = [name for name in (time, *required) if name.lower() not in table.columns]
     if missing:
         raise ValueError(f"the sample table lacks the columns: {', '.join(missing)}")
@@ -45,6 +46,11 @@ def with_time(samples: DataFrame) -> DataFrame:
     return samples.withColumn("ts", evaluated_once(parse_time("ts_text")))
 
 
+def with_date(samples: DataFrame) -> DataFrame:
+    """Add ``ts`` and ``sample_date``, the columns with which a sample table is best stored."""
+    return with_time(samples).withColumn("sample_date", F.col("ts").cast("date"))
+
+
 def timed(samples: DataFrame) -> DataFrame:
     """The samples that have a valid time, with ``ts`` and ``us``."""
     return with_time(samples).where("ts IS NOT NULL").withColumn("us", to_micros("ts"))

@@ -35,14 +35,14 @@ def kafka_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample table after the metrics topic has been landed."""
     job = ingest.TopicIngest(spark, scratch_folder(spark, "topic-ingest"))
-    return job.catch_up(_topic(spark, data_dir)).samples.read().drop("batch_id")
+    return job.catch_up(_topic(spark, data_dir)).samples.read().drop("sample_date", "batch_id")
 
 
 def json_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample table after the finished staged files have been landed."""
     lines = finished_files(stream_path(data_dir, "staged_files"), packed=True).stream_lines(spark)
     job = ingest.FileIngest(spark, scratch_folder(spark, "file-ingest"))
-    return job.catch_up(lines).samples.read().drop("ts", "batch_id")
+    return job.catch_up(lines).samples.read().drop("ts", "sample_date", "batch_id")
 
 
 def stream_topic_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,14 +42,15 @@ class BatchFolders:
 class BatchTable(BatchFolders):
     """An append-only table. Any Parquet reader sees it as partitioned by ``batch_id``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path)
+        self._partition_by = list(partition_by)
         self.columns = StructType.fromDDL(schema).names
         self._schema = f"{schema}, batch_id BIGINT"
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the table's columns of ``rows`` as one batch."""
-        self.write_once(batch_id, rows.select(*self.columns).write.parquet)
+        self.write_once(batch_id, rows.select(*self.columns).write.partitionBy(self._partition_by).parquet)
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, with ``batch_id``."""

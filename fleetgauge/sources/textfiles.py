@@ -9,8 +9,9 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge.sources.commits import empty_table
 from fleetgauge.sources.filesystem import Folder
@@ -19,6 +20,9 @@ from fleetgauge.workspace import cached
 _PACKED_FILES = "file_path STRING, host STRING, file_text STRING"
 _LABELS = "_labels"
 
+# About 100 MB of the longest records, so that a log can still be read whole.
+_RECORDS_PER_FILE = 400_000
+
 
 @dataclass(frozen=True)
 class TextFiles:
@@ -43,7 +47,7 @@ class TextFiles:
         reader = spark.readStream
         return self._lines(reader if max_files is None else reader.option("maxFilesPerTrigger", max_files))
 
-    def _lines(self, reader) -> DataFrame:
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.packed:
             line = F.explode(F.split("file_text", r"\r?\n")).alias("line")
             lines = self._packed(reader).select("file_path", "host", line)
@@ -51,10 +55,10 @@ class TextFiles:
             lines = self._loose(reader.option("lineSep", "\n"), F.regexp_replace("value", r"\r\z", "").alias("line"))
         return lines.where("line != ''")
 
-    def _packed(self, reader) -> DataFrame:
+    def _packed(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.schema(_PACKED_FILES).parquet(self.path).where(F.col("file_path").endswith(self.suffix))
 
-    def _loose(self, reader, text: Column) -> DataFrame:
+    def _loose(self, reader: DataFrameReader | DataStreamReader, text: Column) -> DataFrame:
         files = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{self.suffix}").format("text")
         path = _percent_decoded(F.col("_metadata.file_path"))
         host = F.nullif(F.regexp_extract(path, r".*/host=([^/]*)/", 1), F.lit(""))
@@ -76,7 +80,8 @@ def write_labelled(records: DataFrame, path: str, partition_by: Sequence[str] =
     """
     labels = [name for name in records.columns if name != "text"]
     with cached(records):
-        records.select("text", *partition_by).write.partitionBy(list(partition_by)).text(path)
+        writer = records.select("text", *partition_by).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+        writer.partitionBy(list(partition_by)).text(path)
         records.select(_digest(), *labels).write.parquet(f"{path}/{_LABELS}/index")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.analytics.ratio import summarise
 from fleetgauge.functions.messages import is_blank
-from fleetgauge.operators.samples import with_time
+from fleetgauge.operators.samples import with_date
 from fleetgauge.operators.shaping import accepted, decode, rejected
 from fleetgauge.operators.trailing import TEN_MINUTES, newest_window
 from fleetgauge.schemas import METRIC_FIELDS, SUMMARY_FIELDS, TABLES
@@ -33,14 +33,14 @@ class _Ingest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, message: str, origin: str, record: str):
         super().__init__(spark, folder)
         self._message = message
-        sample = f"{origin}, host STRING, ts_text STRING, ts TIMESTAMP_NTZ, {METRIC_FIELDS}"
-        self.samples = BatchTable(spark, f"{folder}/samples", sample)
+        sample = f"{origin}, host STRING, ts_text STRING, ts TIMESTAMP_NTZ, {METRIC_FIELDS}, sample_date DATE"
+        self.samples = BatchTable(spark, f"{folder}/samples", sample, partition_by=["sample_date"])
         self.rejects = BatchTable(spark, f"{folder}/rejects", f"{record}, reason STRING")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Only rejects need their bytes again, so the others' are not cached.
         kept_bytes = F.when(F.isnotnull("reason"), F.col(self._message))
-        return with_time(decode(stream, self._message)).withColumn(self._message, kept_bytes)
+        return with_date(decode(stream, self._message)).withColumn(self._message, kept_bytes)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

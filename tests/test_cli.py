@@ -81,6 +81,12 @@ def test_ingest(run, tmp_path):
     assert tuples(summaries, "points_count", "avg_ratio_in_out") == [(2, 2.0)]
 
 
+def test_the_main_job_reads_what_ingest_landed(run, tmp_path):
+    topic = filled(tmp_path, "metric_messages", [record(0, MESSAGE), record(1, "{}")])
+    main(["ingest", str(topic), f"{tmp_path}/landed", "--once"])
+    assert tuples(run("ratio", f"{tmp_path}/landed/samples")) == [(at(0), at(0), 1, 2.0)]
+
+
 def test_ingest_files(run, tmp_path):
     (tmp_path / "staging").mkdir()
     (tmp_path / "staging" / "a.json").write_text(MESSAGE)

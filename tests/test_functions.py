@@ -106,6 +106,36 @@ def test_only_strict_json_objects_are_well_formed(spark):
     assert reasons(spark, [None, b"", b" \t\r\n"]) == ["empty"] * 3
 
 
+def python_verdict(message):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    if not message.strip(b" \t\r\n"):
+        return "empty"
+    try:
+        fields = json.loads(message.decode(), parse_constant=refuse)
+    except ValueError:
+        return "malformed"
+    allowed = {"timestamp": (str,), **dict.fromkeys(METRICS, (int, float))}
+    sound = type(fields) is dict and all(type(fields.get(n)) in (*kinds, type(None)) for n, kinds in allowed.items())
+    return None if sound else "malformed"
+
+
+def test_damaged_messages_are_judged_as_pythons_parser_judges_them(spark):
+    rng = random.Random(8)
+    intact = '{"timestamp": "é\\n", "cpu_load_percent": -1.5e2, "x": [true, {"y": null}], "ram_used_gb": 10}'.encode()
+    splinters = [b"", b"null", b"\xe2", b"\xed\xa0\x80", *[bytes([b]) for b in b' \t\n\x00"\',:{}[]\\/#.-+0e']]
+    messages = []
+    for _ in range(10_000):
+        message = intact
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            start = rng.randrange(len(message) + 1)
+            message = message[:start] + rng.choice(splinters) + message[start + rng.choice([0, 0, 1, 6, 99]) :]
+        messages.append(message)
+    verdicts = zip(messages, reasons(spark, messages), strict=True)
+    assert [message for message, reason in verdicts if reason != python_verdict(message)] == []
+
+
 def test_missing_and_foreign_fields_are_no_fault(spark):
     messages = [b" {}\r\n", b'{"timestamp": null}', b'{"Timestamp": 1}', b'{"x": {"k": 1, "k": 2}, "ram_used_gb": 1e2}']
     assert reasons(spark, messages) == [None] * len(messages)

@@ -9,7 +9,8 @@ import pytest
 from fleetgauge.analytics.ratio import ratio_history, trailing_ratio
 from fleetgauge.jobs import net_ratio
 from fleetgauge.jobs.loading import append_load
-from fleetgauge.operators.samples import strip_qualifiers
+from fleetgauge.operators.samples import standardise, strip_qualifiers
+from fleetgauge.schemas import NET_IN, NET_OUT
 from fleetgauge.sources.jdbc import Database
 from fleetgauge.sources.tables import append_table, read_table
 from fleetgauge.sources.textfiles import TextFiles
@@ -114,6 +115,12 @@ def test_a_missing_column_fails_the_job(spark, tmp_path, column):
         net_ratio.summarise_table(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
 
+@pytest.mark.parametrize("name, kind", [("ts", "string"), ("ts", "timestamp_ntz"), ("Timestamp", "timestamp")])
+def test_the_time_column_may_have_another_name_and_type(spark, name, kind):
+    table = spark.sql(f"SELECT CAST('2024-03-31 03:00:00.5' AS {kind}) AS {name}, 4 AS {NET_IN}, 2 AS {NET_OUT}")
+    assert tuples(trailing_ratio(standardise(table))) == [(at(3600.5), at(3600.5), 1, 2.0)]
+
+
 def test_qualifiers_are_stripped_unless_names_collide(spark):
     table = spark.range(1).selectExpr("id", "id", "id")
     assert strip_qualifiers(table.toDF("db.t.a", "b", "c.")).columns == ["a", "b", "c."]

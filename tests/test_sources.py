@@ -4,6 +4,7 @@ import json
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,23 @@ def test_delimited_export_reads_back_as_its_samples(spark, request, tables):
         assert [ts_text, *[number and float(number) for number in numbers]] == [row[n] for n in ("ts_text", *METRICS)]
 
 
+@pytest.mark.parametrize(
+    "table, read",
+    [
+        ("staged_files", lambda spark, path, packed: staging.finished_files(path, packed).lines(spark)),
+        ("warehouse_files", lambda spark, path, packed: warehouse.parse_samples(TextFiles(path, packed).lines(spark))),
+        ("log_files", lambda spark, path, packed: textlog.parse_logs(TextFiles(path, packed).whole(spark))),
+    ],
+)
+def test_a_folder_of_files_reads_like_its_packed_table(spark, fleet_dir, tmp_path, table, read):
+    for file in stored_rows(fleet_dir, table):
+        path = tmp_path / ("" if file["host"] is None else f"host={quote(file['host'], safe='')}") / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_text"].encode())
+    loose, packed = read(spark, str(tmp_path), False), read(spark, f"{fleet_dir}/{table}.parquet", True)
+    assert tuples(loose.drop("file_path")) == tuples(packed.drop("file_path"))
+
+
 def test_many_hosts_make_few_plain_files(spark, tmp_path):
     samples = frame(spark, "raw_metrics", [sample(n, 1.0, 2.0, host=f"host-{n}") for n in range(200)]).coalesce(2)
     warehouse.export_samples(samples, f"{tmp_path}/text")

@@ -89,7 +89,7 @@ def test_topic_ingest_and_summary(spark, rough_ride, awkward_dir):
         return FolderBroker(str(inbox.path)).subscribe(spark)
 
     job = rough_ride(TopicSummary, "metric_messages", source=topic)
-    assert_matches_sql(job.samples.read().drop("batch_id"), "stream_ingest", awkward_dir)
+    assert_matches_sql(job.samples.read().drop("sample_date", "batch_id"), "stream_ingest", awkward_dir)
     assert_matches_sql(job.current(), "stream_topic_to_summary", awkward_dir)
     assert job.summaries.read().count() == 3
     records = load(spark, awkward_dir, "metric_messages").where("topic = 'system-metrics'").distinct()
