@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.logblocks import header_times
 from fleetgauge.functions.times import SECOND, floor_to, from_micros, to_micros
-from fleetgauge.operators.arrivals import arrival_anchors, landed
-from fleetgauge.operators.joins import join_on
+from fleetgauge.operators.arrivals import ARRIVAL, arrival_anchors, landed
+from fleetgauge.operators.joins import join_on, lookup
 from fleetgauge.operators.ordered import with_previous
 from fleetgauge.operators.quantiles import nearest_rank, ranked_values
 from fleetgauge.operators.samples import timed
@@ -77,8 +77,11 @@ def lag_profile(samples: DataFrame) -> DataFrame:
     A lag that is negative or constantly large gives away a wrong clock.
     """
     rows = materialise(landed(samples).select("host", "us", "landed_us"))
+
+    # Lags crowd below a second and thin out over days, so the bands widen with the lag.
+    band = F.expr("floor(signum(lag) * sqrt(abs(lag)) / 64)")
     lags = (
-        ranked_values(rows.selectExpr("host", "landed_us - us AS lag"), ["host"], "lag", width=SECOND)
+        ranked_values(rows.selectExpr("host", "landed_us - us AS lag"), ["host"], "lag", band)
         .groupBy("host", F.col("value_count").alias("row_count"))
         .agg(
             F.min("lag").alias("min_lag_us"),
@@ -87,9 +90,16 @@ def lag_profile(samples: DataFrame) -> DataFrame:
             F.max("lag").alias("max_lag_us"),
         )
     )
+
+    # An arrival that is wholly behind counts as it is. Only one that straddles its anchor needs its rows.
+    arrivals = materialise(arrival_anchors(rows))
+    straddling = arrivals.where("oldest_us < anchor_us AND anchor_us <= newest_us")
+    singles = lookup(rows, straddling, ARRIVAL, counts=arrivals).where("us < anchor_us")
     overtaken = (
-        join_on(rows, arrival_anchors(rows).where("oldest_us < anchor_us"), ["host", "landed_us"])
+        arrivals.where("newest_us < anchor_us")
+        .select("host", "row_count")
+        .unionByName(singles.select("host", F.lit(1).alias("row_count")))
         .groupBy("host")
-        .agg(F.expr("count_if(us < anchor_us) AS out_of_order_count"))
+        .agg(F.sum("row_count").alias("out_of_order_count"))
     )
     return join_on(lags, overtaken, ["host"], "left").fillna(0, "out_of_order_count")

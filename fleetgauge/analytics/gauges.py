@@ -116,7 +116,7 @@ def utilisation(samples: DataFrame) -> DataFrame:
     by_resource = F.create_map(*[part for name, use in plausible_percents().items() for part in (F.lit(name), use)])
     percents = timed(samples).select("host", F.explode(by_resource).alias("resource", "percent"))
     return (
-        ranked_values(percents, ["host", "resource"], "percent", width=1.0)
+        ranked_values(percents, ["host", "resource"], "percent", F.floor("percent"))
         .groupBy("host", "resource", "value_count")
         .agg(
             nearest_rank("percent", 50).alias("p50_percent"),

@@ -27,7 +27,7 @@ def outliers(samples: DataFrame, samplers: DataFrame, min_distance: float = 40.0
     keys = ["service_name", "slot"]
     loads = materialise(service_loads(samples, samplers, 10 * MINUTE))
     medians = (
-        ranked_values(loads, keys, "host_cpu", width=1.0)
+        ranked_values(loads, keys, "host_cpu", F.floor("host_cpu"))
         .where(F.col("value_count") >= min_peers)
         .groupBy(*keys, F.col("value_count").alias("peer_count"))
         .agg(median("host_cpu").alias("median_cpu"))

@@ -19,39 +19,48 @@ from pyspark.sql import functions as F
 from fleetgauge.analytics.ratio import ratio_measures, summary_columns
 from fleetgauge.functions.times import floor_to, from_micros, micros, to_micros
 from fleetgauge.operators.intervals import BLOCK, blocks_holding, blocks_tiling
-from fleetgauge.operators.joins import join_on
+from fleetgauge.operators.joins import join_on, lookup
 from fleetgauge.operators.measures import aggregated, highest, merged, total
 from fleetgauge.operators.ordered import with_running
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.trailing import TEN_MINUTES
 from fleetgauge.workspace import materialise
 
+_MOMENT = ("host", "server_us")
+
 
 def _server_timeline(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Each moment at which rows landed or a run began, with the host's anchor and turn by then."""
     moments = (
-        rows.select("host", "server_us", "us", F.lit(0).alias("is_run"))
-        .unionByName(runs.select("host", "server_us", F.lit(1).alias("is_run")), allowMissingColumns=True)
-        .groupBy("host", "server_us")
-        .agg(F.max("us").alias("us"), F.max("is_run").alias("is_run"))
+        rows.select(*_MOMENT, "us", F.lit(0).alias("is_run"))
+        .unionByName(runs.select(*_MOMENT, F.lit(1).alias("is_run")), allowMissingColumns=True)
+        .groupBy(*_MOMENT)
+        .agg(
+            F.count("us").alias("row_count"),
+            F.min("us").alias("oldest_us"),
+            F.max("us").alias("newest_us"),
+            F.max("is_run").alias("is_run"),
+        )
     )
-    so_far = {"anchor_us": highest("us"), "turn": total("is_run")}
-    return materialise(with_running(moments, ["host"], so_far, "server_us").drop("us"))
+    so_far = {"anchor_us": highest("newest_us"), "turn": total("is_run")}
+    return materialise(with_running(moments, ["host"], so_far, "server_us"))
 
 
-def _near_anchors(rows: DataFrame, turns: DataFrame, length: int) -> DataFrame:
-    """Leave out the rows that lie too far from every anchor to be in a window."""
+def _first_seen(timeline: DataFrame, turns: DataFrame, length: int) -> DataFrame:
+    """The turn ``seen`` of each arrival, leaving out those that are plainly too far from every anchor."""
     last = floor_to("anchor_us", length)
-    stretches = turns.select("host", F.explode(F.array(last - length, last)).alias("stretch")).distinct()
-    return join_on(rows.withColumn("stretch", floor_to("us", length)), stretches, ["host", "stretch"], "left_semi")
+    watched = turns.select("host", F.explode(F.array(last - length, last)).alias("stretch")).distinct()
+    arrivals = timeline.where("row_count > 0").withColumn("stretch", floor_to("newest_us", length))
+    near = join_on(arrivals.where("oldest_us >= stretch"), watched, ["host", "stretch"], "left_semi")
+    relevant = near.unionByName(arrivals.where("oldest_us < stretch"))
+    return materialise(relevant.selectExpr(*_MOMENT, "turn + 1 - is_run AS seen"))
 
 
 def _turn_ranges(rows: DataFrame, timeline: DataFrame, turns: DataFrame, length: int) -> DataFrame:
     """The ratio measures of the rows that share a host and the turns ``reached``, ``seen`` and ``passed``."""
     measures = ratio_measures()
-    first_seen = timeline.selectExpr("host", "server_us", "turn + 1 - is_run AS seen")
     instants = (
-        join_on(_near_anchors(rows, turns, length), first_seen, ["host", "server_us"])
+        lookup(rows, _first_seen(timeline, turns, length), _MOMENT, counts=timeline)
         .groupBy("host", "us", "seen")
         .agg(*aggregated(measures))
     )
@@ -83,7 +92,7 @@ def _window_parts(samples: DataFrame, runs: DataFrame, length: timedelta) -> Dat
     )
     tiles = blocks_tiling(ranges, "first_turn", "end_turn")
     blocks = tiles.groupBy("host", *BLOCK, "late").agg(*merged(ratio_measures()))
-    return join_on(blocks_holding(join_on(runs, turns, ["host", "server_us"]), "turn"), blocks, ["host", *BLOCK])
+    return join_on(blocks_holding(join_on(runs, turns, _MOMENT), "turn"), blocks, ["host", *BLOCK])
 
 
 def replay_runs(samples: DataFrame, runs: DataFrame, length: timedelta = TEN_MINUTES) -> DataFrame:

@@ -83,8 +83,12 @@ def _fan_out(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a topic, from Kafka's bootstrap servers or from a folder of its records."""
-    broker = FolderBroker(args.source) if "/" in args.source else KafkaBroker(args.source)
-    job = TopicSummary(spark, args.result, args.length) if args.summarise else TopicIngest(spark, args.result)
+    is_dump = "/" in args.source
+    broker = FolderBroker(args.source) if is_dump else KafkaBroker(args.source)
+    if args.summarise:
+        job = TopicSummary(spark, args.result, may_repeat=is_dump, length=args.length)
+    else:
+        job = TopicIngest(spark, args.result, may_repeat=is_dump)
     _follow(job, broker.subscribe(spark, Subscription(args.topic, args.start, args.batch_limit)), args)
 
 

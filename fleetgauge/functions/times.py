@@ -72,7 +72,7 @@ def date_of(us: ColumnOrName) -> Column:
     return from_micros(us).cast("date")
 
 
-def floor_to(value: ColumnOrName, width: int | float) -> Column:
+def floor_to(value: ColumnOrName, width: int) -> Column:
     """The largest multiple of ``width`` that is not above ``value``."""
     value = as_column(value)
     return value - F.pmod(value, F.lit(width))

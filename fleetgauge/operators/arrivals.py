@@ -8,6 +8,8 @@ from fleetgauge.operators.measures import highest
 from fleetgauge.operators.ordered import with_running
 from fleetgauge.operators.samples import timed
 
+ARRIVAL = ("host", "landed_us")
+
 
 def landed(samples: DataFrame) -> DataFrame:
     """The samples that have a valid time, with ``ts``, ``us`` and ``landed_us``."""
@@ -15,10 +17,12 @@ def landed(samples: DataFrame) -> DataFrame:
 
 
 def arrival_anchors(rows: DataFrame) -> DataFrame:
-    """One row per host and ``landed_us``, however many rows landed together.
+    """One row per host and ``landed_us``, with the ``row_count`` of all that landed together.
 
     ``oldest_us`` and ``newest_us`` span the arrival's sample times. ``anchor_us`` is the newest
     time among the host's strictly earlier arrivals, null for its first.
     """
-    arrivals = rows.groupBy("host", "landed_us").agg(F.min("us").alias("oldest_us"), F.max("us").alias("newest_us"))
+    arrivals = rows.groupBy(*ARRIVAL).agg(
+        F.count("*").alias("row_count"), F.min("us").alias("oldest_us"), F.max("us").alias("newest_us")
+    )
     return with_running(arrivals, ["host"], {"anchor_us": highest("newest_us")}, "landed_us", include_current=False)

@@ -10,7 +10,7 @@ from fleetgauge.workspace import materialise
 BROADCAST_SETTING = "spark.fleetgauge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 LANE_SETTING = "spark.fleetgauge.rowsPerLane"
-DEFAULT_ROWS_PER_LANE = 2_000_000
+DEFAULT_ROWS_PER_LANE = 500_000
 
 # A key outside the heaviest 10,000 holds under a ten-thousandth of the rows and needs no salt.
 _MOST_SALTED_KEYS = 10_000
@@ -37,7 +37,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join many ``rows`` to a stored or materialised ``table`` with few rows per key.
 
     A table that measures small is broadcast, and the rows stay where they are. A larger one is
@@ -45,25 +47,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, counts)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _own_lane(lanes: Column) -> Column:
+    # A hash of the row would keep exact copies together, and they compress too well for adaptive
+    # execution to notice. The partition number parts them, and stays the same when a task is rerun.
+    return F.pmod(F.spark_partition_id(), lanes)
+
+
+def _every_lane(lanes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), lanes - 1))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """An inner or left shuffle join that spreads each heavy key over as many lanes as it needs.
 
-    Only the heavy keys' rows of ``table`` are copied. A row's lane is a hash of its content, so a
-    task that is run again sends it to the same place; adaptive execution splits exact copies.
+    Only the heavy keys' rows of ``table`` are copied. ``counts``, the keys of ``rows`` with their
+    ``row_count``, saves a pass where it is at hand. It must also cover keys that find no partner.
     """
     lane_rows = int(rows.sparkSession.conf.get(LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
+    if counts is None:
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    lanes = counts.select(*keys, F.ceil(F.col("row_count") / lane_rows).alias("_lanes"))
     heavy = materialise(lanes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(_MOST_SALTED_KEYS))
     lane_count = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
         return join_on(side, F.broadcast(heavy), keys, "left").withColumn("_lane", lane).drop("_lanes")
 
-    spread = with_lane(rows, F.pmod(F.xxhash64(*rows.columns), lane_count))
-    copied = with_lane(table, F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    spread, copied = with_lane(rows, _own_lane(lane_count)), with_lane(table, _every_lane(lane_count))
     return join_on(spread, copied, [*keys, "_lane"], how).drop("_lane")
 
 
@@ -71,6 +86,6 @@ def stream_lookup(stream: DataFrame, table: DataFrame, keys: Sequence[str], lane
     """A left :func:`lookup` for a stream. Its heavy keys are not known, so all get the same ``lanes``."""
     if fits_broadcast(table):
         return join_on(stream, F.broadcast(table), keys, "left")
-    spread = stream.withColumn("_lane", F.pmod(F.hash(*stream.columns), F.lit(lanes)))
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    spread = stream.withColumn("_lane", _own_lane(F.lit(lanes)))
+    copied = table.withColumn("_lane", _every_lane(F.lit(lanes)))
     return join_on(spread, copied, [*keys, "_lane"], "left").drop("_lane")

@@ -63,14 +63,13 @@ def with_running(
     keys: Sequence[str],
     measures: Measures,
     order: str = "us",
-    width: int | float | None = None,
     include_current: bool = True,
 ) -> DataFrame:
     """Add each measure over the series so far, in ascending ``order``; null over no rows.
 
     ``series`` is read twice, so materialise it if it is costly.
     """
-    sliced = series.withColumn("_slice", floor_to(order, width or slice_width(series.sparkSession)))
+    sliced = series.withColumn("_slice", floor_to(order, slice_width(series.sparkSession)))
     return _running(sliced, keys, measures, order, include_current)
 
 

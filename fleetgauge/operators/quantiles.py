@@ -1,7 +1,7 @@
 """Exact quantiles of groups that are too large for one task.
 
 Spark's exact percentiles gather each group's distinct values in one task's memory. Here values are
-counted first and then ranked in slices of the value range.
+counted first and then ranked in bands of the value range.
 """
 
 from collections.abc import Sequence
@@ -9,38 +9,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import floor_to
 
-
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, width: int | float) -> DataFrame:
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
     """One row per group and distinct ``value``, with ``last_rank`` and the group's ``value_count``.
 
-    ``last_rank`` is the ascending position, from 1, of the value's last repeat. ``width`` is the
-    stretch of the value range that one task sorts. Group the result by ``keys`` and aggregate it
-    with :func:`nearest_rank` or :func:`median`.
+    ``last_rank`` is the ascending position, from 1, of the value's last repeat. ``band`` cuts the
+    value range into the parts that are sorted in parallel, and must never fall as the value rises.
+    Group the result by ``keys`` and aggregate it with :func:`nearest_rank` or :func:`median`.
     """
     counts = (
         rows.where(F.isnotnull(value))
         .groupBy(*keys, value)
         .agg(F.count("*").alias("_repeats"))
-        .withColumn("_slice", floor_to(value, width))
+        .withColumn("_band", band)
     )
-    group = Window.partitionBy(*keys).orderBy("_slice")
+    group = Window.partitionBy(*keys).orderBy("_band")
     repeats = F.sum("_repeats")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    # Each slice gets one extra row, sorted first, with the group's size and the count below the slice.
+    # Each band gets one extra row, sorted first, with the group's size and the count below the band.
     openers = (
-        counts.groupBy(*keys, "_slice")
+        counts.groupBy(*keys, "_band")
         .agg(repeats.alias("_repeats"))
         .select(
             *keys,
-            "_slice",
+            "_band",
             repeats.over(group.rowsBetween(Window.unboundedPreceding, -1)).alias("_repeats"),
             repeats.over(whole_group).alias("value_count"),
         )
     )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
         counts.unionByName(openers, allowMissingColumns=True)
         .select(

@@ -39,5 +39,6 @@ def newest_window(samples: DataFrame, keys: Sequence[str] = (), length: timedelt
         anchor = newest_time(samples)
         return in_time_range(samples, window_opening(anchor, length), anchor).withColumn("anchor_ts", anchor)
     rows = with_time(samples).where("ts IS NOT NULL")
-    anchors = materialise(rows.groupBy(*keys).agg(F.max("ts").alias("anchor_ts")))
-    return lookup(rows, anchors, keys).where(F.col("ts") > window_opening(F.col("anchor_ts"), length))
+    anchors = materialise(rows.groupBy(*keys).agg(F.max("ts").alias("anchor_ts"), F.count("*").alias("row_count")))
+    anchored = lookup(rows, anchors.drop("row_count"), keys, counts=anchors)
+    return anchored.where(F.col("ts") > window_opening(F.col("anchor_ts"), length))

@@ -99,7 +99,7 @@ class FolderBroker:
     path: str
 
     def subscribe(self, spark: SparkSession, subscription: Subscription = Subscription()) -> DataFrame:
-        """A stream with each record of the topic once, although the dump may repeat records."""
+        """A stream of the topic's records, with any repeats that the dump holds."""
         reader = spark.readStream.schema(TABLES["metric_messages"])
         if subscription.batch_limit is not None:
             reader = reader.option("maxFilesPerTrigger", subscription.batch_limit)
@@ -110,7 +110,7 @@ class FolderBroker:
             records = records.where(first.isNull() | (F.col("msg_offset") >= first))
         elif subscription.start != "earliest":
             raise ValueError("a folder is read from 'earliest' or from given offsets")
-        return records.dropDuplicates(["msg_partition", "msg_offset"])
+        return records
 
     def publish(self, records: DataFrame, batch_id: int | None = None) -> int:
         """Store records as one batch, all or none, and return its id. A repeated id stores nothing."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from fleetgauge.operators.joins import salted_join
 from fleetgauge.sources.commits import empty_table
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.workspace import cached
@@ -111,4 +112,4 @@ def read_labelled(spark: SparkSession, path: str, labels: str, opener: str = "")
     texts = spark.read.text(loads, lineSep=f"\n{opener}", recursiveFileLookup=True).select(text.alias("text"))
     index = spark.read.schema(f"_digest BINARY, {labels}").parquet(*[f"{load}/{_LABELS}/index" for load in loads])
     # Equal records share a digest; the index says how many of them each host wrote.
-    return index.join(texts.distinct().select(_digest(), "text").hint("merge"), "_digest").drop("_digest")
+    return salted_join(index, texts.distinct().select(_digest(), "text"), ["_digest"]).drop("_digest")

@@ -1,39 +1,43 @@
-"""Past rows of a stream, for jobs in which a late row has to meet its neighbours in time."""
+"""Past rows of a stream, for jobs in which a new row has to meet related rows of any age."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import HOUR, floor_to
 from fleetgauge.operators.joins import join_on
 from fleetgauge.sources.commits import BatchTable
 
 
-class HourArchive:
-    """An append-only table of rows with ``us``, which knows the batches that hold each clock hour.
+class Archive:
+    """An append-only table that knows which batches hold each value of a coarse ``zone`` column.
 
-    A batch then reads only the earlier batches that share an hour with it, not the whole past.
+    Related rows share a zone, such as a clock hour. A batch then reads only the earlier batches
+    that share a zone with it, not the whole past.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = BatchTable(spark, path, f"{schema}, hour BIGINT")
-        self._hours: dict[int, set[int]] = {}
+    def __init__(self, spark: SparkSession, path: str, schema: str, zone: str):
+        self._table = BatchTable(spark, path, schema)
+        self._zone = zone
+        self._zones: dict[int, set] = {}
 
-    def add(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store a batch. Returns its rows, with ``hour``, and the earlier ones of the same hours and ``keys``."""
-        self._table.append(batch_id, rows.withColumn("hour", floor_to("us", HOUR)).sortWithinPartitions("hour"))
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch, and return the earlier rows of its zones."""
+        self._table.append(batch_id, rows.sortWithinPartitions(self._zone))
         self._index()
-        hours = self._hours[batch_id]
-        sharing = [n for n, held in self._hours.items() if n < batch_id and not held.isdisjoint(hours)]
+        zones = self._zones[batch_id]
+        sharing = [n for n, held in self._zones.items() if n < batch_id and not held.isdisjoint(zones)]
+        return self._table.read_batches(sharing).where(F.col(self._zone).isin(zones))
+
+    def add_and_gather(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store a batch, and return its rows with all earlier ones that have the same ``keys``."""
+        earlier = self.add(batch_id, rows)
         fresh = self._table.read_batches([batch_id])
-        earlier = self._table.read_batches(sharing).where(F.col("hour").isin(sorted(hours)))
-        related = join_on(earlier, fresh.select(*keys).distinct(), keys, "left_semi")
-        return fresh.unionByName(related).drop("batch_id")
+        return fresh.unionByName(join_on(earlier, fresh.select(*keys).distinct(), keys, "left_semi")).drop("batch_id")
 
     def _index(self) -> None:
-        """Note the hours of the batches not yet seen: the newest one or, after a restart, all."""
-        found = {batch_id: set() for batch_id in self._table.batch_ids - self._hours.keys()}
-        for batch_id, hour in self._table.read_batches(found).select("batch_id", "hour").distinct().collect():
-            found[batch_id].add(hour)
-        self._hours.update(found)
+        """Note the zones of the batches not yet seen: the newest one or, after a restart, all."""
+        found = {batch_id: set() for batch_id in self._table.batch_ids - self._zones.keys()}
+        for batch_id, zone in self._table.read_batches(found).select("batch_id", self._zone).distinct().collect():
+            found[batch_id].add(zone)
+        self._zones.update(found)

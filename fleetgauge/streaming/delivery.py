@@ -5,15 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import from_micros, micros, to_micros
+from fleetgauge.functions.times import HOUR, floor_to, from_micros, micros, to_micros
 from fleetgauge.operators.intervals import over_intervals
 from fleetgauge.operators.joins import join_on
-from fleetgauge.operators.measures import lowest, tally
+from fleetgauge.operators.measures import lowest, total
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.shaping import accepted, decode
 from fleetgauge.schemas import DEFAULT_TOPIC
 from fleetgauge.sources.commits import KeyedTable
-from fleetgauge.streaming.archive import HourArchive
+from fleetgauge.streaming.archive import Archive
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.workspace import cached
 
@@ -41,17 +41,19 @@ class DeliveryMatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = timedelta(minutes=10)):
         super().__init__(spark, folder)
         self._tolerance = micros(tolerance)
-        self._sightings = HourArchive(spark, f"{folder}/sightings", f"{_RECORD}, us BIGINT, seen_us BIGINT")
+        sighting = f"{_RECORD}, us BIGINT, seen_us BIGINT, copies BIGINT, hour BIGINT"
+        self._sightings = Archive(spark, f"{folder}/sightings", sighting, "hour")
         match = f"{_RECORD}, ts TIMESTAMP_NTZ, match_count BIGINT, first_landed_at TIMESTAMP_NTZ"
         self.matches = KeyedTable(spark, f"{folder}/matches", match, _POSITION)
         self.undelivered = KeyedTable(spark, f"{folder}/undelivered", f"{_RECORD}, ts TIMESTAMP_NTZ", _POSITION)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._sightings.add(batch_id, batch, _SAMPLE)
+        folded = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+        known = self._sightings.add_and_gather(batch_id, folded.withColumn("hour", floor_to("us", HOUR)), _SAMPLE)
         in_time = (f"seen_us - {self._tolerance} AS from_us", f"seen_us + {self._tolerance} + 1 AS to_us")
         records = known.where("msg_offset IS NOT NULL").selectExpr(*_POSITION, *_SAMPLE, *in_time).distinct()
         landings = join_on(known.where("msg_offset IS NULL"), records.select(*_SAMPLE).distinct(), _SAMPLE, "left_semi")
-        measures = {"match_count": tally(), "first_us": lowest("seen_us")}
+        measures = {"match_count": total("copies"), "first_us": lowest("seen_us")}
         verdicts = (
             over_intervals(landings, records, _SAMPLE, measures, "seen_us")
             .withColumns({"ts": from_micros("us"), "first_landed_at": from_micros("first_us")})

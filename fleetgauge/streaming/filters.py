@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import from_micros, micros
-from fleetgauge.operators.arrivals import arrival_anchors, landed
-from fleetgauge.operators.joins import broadcast_if_small, join_on
+from fleetgauge.operators.arrivals import ARRIVAL, arrival_anchors, landed
+from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.trailing import TEN_MINUTES
 from fleetgauge.schemas import METRIC_FIELDS, METRICS, TABLES
@@ -66,7 +66,7 @@ class LateRows(StreamJob):
 
         # Few arrivals hold a late row, so the batch itself seldom has to move.
         trailing = arrivals.where(F.col("anchor_us") - F.col("oldest_us") >= self._length)
-        judged = join_on(batch, broadcast_if_small(trailing), ["host", "landed_us"], "left").withColumns(
+        judged = lookup(batch, trailing, ARRIVAL, "left", counts=arrivals).withColumns(
             {"anchor_ts": from_micros("anchor_us"), "behind_us": F.expr("coalesce(anchor_us - us, 0)")}
         )
         is_late = F.col("behind_us") >= self._length

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from fleetgauge.analytics.ratio import summarise
 from fleetgauge.functions.messages import is_blank
+from fleetgauge.functions.times import floor_to
 from fleetgauge.operators.samples import with_date
 from fleetgauge.operators.shaping import accepted, decode, rejected
 from fleetgauge.operators.trailing import TEN_MINUTES, newest_window
 from fleetgauge.schemas import METRIC_FIELDS, SUMMARY_FIELDS, TABLES
 from fleetgauge.sources.commits import BatchTable
+from fleetgauge.streaming.archive import Archive
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.workspace import cached
 
+_OFFSETS_PER_ZONE = 10_000_000
+
 
 class TopicCopy(StreamJob):
     """Append a topic's ``records`` unchanged, so that they can be audited or replayed after they expire."""
@@ -37,23 +41,32 @@ class _Ingest(StreamJob):
         self.samples = BatchTable(spark, f"{folder}/samples", sample, partition_by=["sample_date"])
         self.rejects = BatchTable(spark, f"{folder}/rejects", f"{record}, reason STRING")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         # Only rejects need their bytes again, so the others' are not cached.
         kept_bytes = F.when(F.isnotnull("reason"), F.col(self._message))
-        return with_date(decode(stream, self._message)).withColumn(self._message, kept_bytes)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.samples.append(batch_id, accepted(batch))
-            self.rejects.append(batch_id, rejected(batch))
+        with cached(with_date(decode(batch, self._message)).withColumn(self._message, kept_bytes)) as decoded:
+            self.samples.append(batch_id, accepted(decoded))
+            self.rejects.append(batch_id, rejected(decoded))
 
 
 class TopicIngest(_Ingest):
-    """Land the records of a broker's ``subscribe``. Samples with a bad time land too, with a null ``ts``."""
+    """Land each record of one topic once. Samples with a bad time land too, with a null ``ts``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A record that is read again is known by its partition and offset, however much later it comes.
+    Kafka's own source never repeats one, so for it ``may_repeat=False`` saves that work.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, may_repeat: bool = True):
         origin = "msg_partition BIGINT, msg_offset BIGINT"
         super().__init__(spark, folder, "msg_value", origin, TABLES["metric_messages"])
+        self._taken = Archive(spark, f"{folder}/positions", f"{origin}, zone BIGINT", "zone") if may_repeat else None
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._taken is not None:
+            zone = F.xxhash64("msg_partition", floor_to("msg_offset", _OFFSETS_PER_ZONE))
+            earlier = self._taken.add(batch_id, batch.withColumn("zone", zone))
+            batch = batch.distinct().join(earlier, ["msg_partition", "msg_offset"], "left_anti")
+        super().store(batch, batch_id)
 
 
 class FileIngest(_Ingest):
@@ -63,7 +76,7 @@ class FileIngest(_Ingest):
         super().__init__(spark, folder, "line", "file_path STRING", "file_path STRING, host STRING, line STRING")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream.where(~is_blank("line")))
+        return stream.where(~is_blank("line"))
 
 
 class TopicSummary(TopicIngest):
@@ -73,8 +86,8 @@ class TopicSummary(TopicIngest):
     next summary reads no batch before that one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, length: timedelta = TEN_MINUTES):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, may_repeat: bool = True, length: timedelta = TEN_MINUTES):
+        super().__init__(spark, folder, may_repeat)
         self._length = length
         self.summaries = BatchTable(spark, f"{folder}/summaries", f"{SUMMARY_FIELDS}, oldest_batch BIGINT")
 

@@ -3,19 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import date_of, to_micros
+from fleetgauge.functions.times import HOUR, date_of, floor_to, to_micros
 from fleetgauge.operators.counters import increases
 from fleetgauge.operators.ordered import with_previous
 from fleetgauge.sources.commits import KeyedTable
-from fleetgauge.streaming.archive import HourArchive
+from fleetgauge.streaming.archive import Archive
 from fleetgauge.streaming.job import StreamJob
 
 _COUNTERS = ("bytes_recv", "bytes_sent")
 _TOTALS = "recv_bytes BIGINT, sent_bytes BIGINT, reboot_count BIGINT"
 
 
-def _points(readings: DataFrame, *keys: str) -> DataFrame:
-    return readings.groupBy(*keys, "us").agg(*[F.max(name).alias(name) for name in _COUNTERS])
+def _points(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("host", "hour", "us").agg(*[F.max(name).alias(name) for name in _COUNTERS])
 
 
 def _step() -> dict[str, Column]:
@@ -36,17 +36,18 @@ class DailyTraffic(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         counters = "bytes_recv BIGINT, bytes_sent BIGINT"
-        self._points = HourArchive(spark, f"{folder}/points", f"host STRING, us BIGINT, {counters}")
+        self._points = Archive(spark, f"{folder}/points", f"host STRING, hour BIGINT, us BIGINT, {counters}", "hour")
         hour = f"host STRING, hour BIGINT, {_TOTALS}, {counters}, last_bytes_recv BIGINT, last_bytes_sent BIGINT"
         self._hours = KeyedTable(spark, f"{folder}/hours", f"{hour}, revised_in BIGINT", ["host", "hour"])
         day = f"host STRING, sample_date DATE, {_TOTALS}"
         self.days = KeyedTable(spark, f"{folder}/days", day, ["host", "sample_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=_COUNTERS).select("host", to_micros("ts").alias("us"), *_COUNTERS)
+        readings = stream.dropna(subset=_COUNTERS).select("host", to_micros("ts").alias("us"), *_COUNTERS)
+        return readings.withColumn("hour", floor_to("us", HOUR))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._points.add(batch_id, _points(batch, "host"), ["host", "hour"])
+        known = self._points.add_and_gather(batch_id, _points(batch), ["host", "hour"])
         self._hours.upsert(batch_id, self._total_hours(known).withColumn("revised_in", F.expr(f"{batch_id}L")))
         self.days.upsert(batch_id, self._revised_days(self._hours.matching(batch, ["host"]), batch_id))
 
@@ -54,7 +55,7 @@ class DailyTraffic(StreamJob):
     def _total_hours(points: DataFrame) -> DataFrame:
         """The totals within each hour, and the counters of its first and last point."""
         return (
-            with_previous(_points(points, "host", "hour"), ["host", "hour"], _COUNTERS)
+            with_previous(_points(points), ["host", "hour"], _COUNTERS)
             .groupBy("host", "hour")
             .agg(
                 *[F.sum(amount).alias(name) for name, amount in _step().items()],

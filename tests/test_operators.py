@@ -56,6 +56,11 @@ def by_instant(result, *columns):
     return keyed
 
 
+def largest_task_share(result):
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
 def test_previous_row(spark, rows, any_slices):
     expected = {
         (host, us): max(((t, v) for key, t, v in rows if key == host and t < us), default=(None, None))
@@ -123,7 +128,7 @@ def test_exact_quantiles(spark, rows, width):
     for host, _, value in rows:
         if value is not None:
             groups[host].append(value)
-    ranked = ranked_values(frame(spark, SERIES, rows), ["host"], "value", width)
+    ranked = ranked_values(frame(spark, SERIES, rows), ["host"], "value", F.floor(F.col("value") / width))
     found = ranked.groupBy("host").agg(median("value"), *[nearest_rank("value", p) for p in (1, 50, 95, 100)])
     assert {host: figures for host, *figures in found.collect()} == {
         host: [statistics.median(values), *[sorted(values)[-(-p * len(values) // 100) - 1] for p in (1, 50, 95, 100)]]
@@ -155,6 +160,16 @@ def test_lookup_gives_the_same_rows_when_the_table_is_too_large_to_broadcast(spa
         assert tuples(joins.stream_lookup(series, table, ["host"])) == expected
 
 
+def test_a_salted_join_parts_exact_copies(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(joins.LANE_SETTING, 100)
+    copies = spark.range(0, 6400, numPartitions=64).selectExpr("if(id = 0, 'idle', 'busy') AS host")
+    joined = joins.salted_join(copies, frame(spark, "host STRING", [("busy",), ("idle",)]), ["host"])
+    assert joined.count() == 6400
+    assert largest_task_share(joined) < 0.25
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = random.Random(5).sample(range(300), 300)
     chain, star, ring = nodes[:200], nodes[200:290], nodes[290:]
@@ -182,5 +197,4 @@ def test_slices_narrow_as_the_cluster_grows(spark, configure):
 def test_one_series_is_spread_over_all_tasks(spark, configure, operator):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     series = spark.range(86_400).selectExpr("if(id = 0, 'idle', 'busy') AS host", f"id * {SECOND} AS us")
-    tasks = operator(series).withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    assert max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 4
+    assert largest_task_share(operator(series)) < 0.25
