@@ -15,7 +15,7 @@ from fleetgauge.session import build_session
 from fleetgauge.sources.broker import FolderBroker, KafkaBroker, Subscription
 from fleetgauge.sources.jdbc import Database
 from fleetgauge.sources.staging import finished_files
-from fleetgauge.sources.tables import append_table, read_table
+from fleetgauge.sources.tables import append_table, bounded_reader, read_table
 from fleetgauge.sources.textfiles import TextFiles
 from fleetgauge.streaming.ingest import FileIngest, TopicIngest, TopicSummary
 from fleetgauge.streaming.job import StreamJob
@@ -67,7 +67,7 @@ def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None
 
 
 def _readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.readStream.schema(TABLES["readings"]).parquet(args.source)
+    return bounded_reader(spark).schema(TABLES["readings"]).parquet(args.source)
 
 
 def _shape(spark: SparkSession, args: argparse.Namespace) -> None:

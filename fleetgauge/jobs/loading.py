@@ -62,25 +62,25 @@ class HourlyRatios:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, folder, self._SCHEMA, self._KEYS)
 
-    def finished_loads(self) -> list[date]:
-        """The dates of the loads that the table holds."""
-        return [date.fromordinal(version) for version in self._table.versions]
+    def last_finished_load(self) -> date | None:
+        """The date of the newest load in the table. Loads come oldest first, so all before it are done."""
+        return date.fromordinal(self._table.versions[-1]) if self._table.versions else None
 
     def apply(self, load_date: date, samples: DataFrame) -> None:
-        """Merge one load into the hours that it touches. Loads come oldest first; a repeat does nothing."""
-        self._merge_loads(samples.withColumn("last_load", F.lit(load_date.isoformat()).cast("date")))
+        """Merge one load into the hours that it touches. A repeat does nothing; a backdated load is refused."""
+        self._merge_loads(samples.withColumn("last_load", F.lit(load_date)))
 
     def catch_up(self, samples: DataFrame) -> None:
         """Apply one load per date of ``landed_at``, from the first unfinished one. Pass complete days only."""
-        self._merge_loads(samples.withColumn("last_load", F.col("landed_at").cast("date")))
+        loads, done = samples.withColumn("last_load", F.col("landed_at").cast("date")), self.last_finished_load()
+        self._merge_loads(loads if done is None else loads.where(F.col("last_load") > done))
 
     def _merge_loads(self, samples: DataFrame) -> None:
         """Total the samples once, by load and hour, and then merge load after load."""
         ratio, load = ratio_in_out(), F.col("last_load")
         measures = {"points_count": tally(), "ratio_count": tally(ratio), "ratio_sum": total(ratio)}
         hour_start = from_micros(floor_to("us", HOUR)).alias("hour_start")
-        pending = timed(samples.where(~load.isin(self.finished_loads())))
-        hours = materialise(pending.groupBy("host", hour_start, load).agg(*aggregated(measures)))
+        hours = materialise(timed(samples).groupBy("host", hour_start, load).agg(*aggregated(measures)))
         for (load_date,) in sorted(hours.select(load).distinct().collect()):
             fresh = hours.where(load == load_date)
             touched = fresh.unionByName(self._table.matching(fresh, self._KEYS))

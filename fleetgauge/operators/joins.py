@@ -79,7 +79,7 @@ def salted_join(
         return join_on(side, F.broadcast(heavy), keys, "left").withColumn("_lane", lane).drop("_lanes")
 
     spread, copied = with_lane(rows, _own_lane(lane_count)), with_lane(table, _every_lane(lane_count))
-    return join_on(spread, copied, [*keys, "_lane"], how).drop("_lane")
+    return join_on(spread, copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
 def stream_lookup(stream: DataFrame, table: DataFrame, keys: Sequence[str], lanes: int = 32) -> DataFrame:

@@ -55,10 +55,10 @@ def as_sent(samples: DataFrame) -> DataFrame:
 
 def mask_groups(samples: DataFrame, groups: str = "metric_groups") -> DataFrame:
     """Null the metrics that each row's own list, in the column ``groups``, switches off."""
-    listed = F.lower(F.coalesce(groups, F.lit("")))
+    listed = F.coalesce(groups, F.lit(""))
     masked = {}
     for group, names in METRIC_GROUPS.items():
-        switched_on = (listed == "") | listed.rlike(rf"(?U)(?:^|,)\s*{group}\s*(?:,|\z)")
+        switched_on = (listed == "") | listed.rlike(rf"(?iU)(?:^|,)\s*{group}\s*(?:,|\z)")
         masked.update({name: F.when(switched_on, F.col(name)) for name in names})
     return samples.withColumns(masked)
 

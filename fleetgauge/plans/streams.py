@@ -73,7 +73,8 @@ def stream_site_ratio_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that landed too late to enter their host's window."""
     job = filters.LateRows(spark, scratch_folder(spark, "late-rows"))
-    late = job.catch_up(load_stream(spark, data_dir, "raw_metrics")).late.read()
+    # The job needs batches in order of landing, and a stored table's files are in no such order.
+    late = job.catch_up(load_stream(spark, data_dir, "raw_metrics", one_batch=True)).late.read()
     return late.select("host", "ts", "landed_at", "anchor_ts", "behind_us")
 
 

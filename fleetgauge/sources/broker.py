@@ -14,6 +14,7 @@ from fleetgauge.functions.messages import encode_message
 from fleetgauge.functions.times import from_micros
 from fleetgauge.schemas import DEFAULT_TOPIC, METRICS, TABLES
 from fleetgauge.sources.commits import BatchTable
+from fleetgauge.sources.tables import bounded_reader
 
 OUTGOING = "topic STRING, key BINARY, value BINARY, headers ARRAY<STRUCT<key STRING, value BINARY>>"
 POSITION = ("topic", "msg_partition", "msg_offset")
@@ -100,9 +101,7 @@ class FolderBroker:
 
     def subscribe(self, spark: SparkSession, subscription: Subscription = Subscription()) -> DataFrame:
         """A stream of the topic's records, with any repeats that the dump holds."""
-        reader = spark.readStream.schema(TABLES["metric_messages"])
-        if subscription.batch_limit is not None:
-            reader = reader.option("maxFilesPerTrigger", subscription.batch_limit)
+        reader = bounded_reader(spark, subscription.batch_limit).schema(TABLES["metric_messages"])
         records = reader.parquet(self.path).where(F.col("topic") == subscription.topic)
         if isinstance(subscription.start, Mapping):
             starts = F.create_map(*[F.lit(n).cast("long") for pair in subscription.start.items() for n in pair])

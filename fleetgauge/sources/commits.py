@@ -52,6 +52,16 @@ class BatchTable(BatchFolders):
         """Add the table's columns of ``rows`` as one batch."""
         self.write_once(batch_id, rows.select(*self.columns).write.partitionBy(self._partition_by).parquet)
 
+    def absorb(self, source: "BatchTable") -> None:
+        """Copy the batches that ``source`` has gained into one batch of few large files, numbered as the last.
+
+        A stream writes small files every few seconds; run this now and then, and report on the copy.
+        """
+        taken = max(self.batch_ids, default=-1)
+        new = [n for n in sorted(source.batch_ids) if n > taken]
+        if new:
+            self.append(max(new), source.read_batches(new).hint("rebalance", *self._partition_by))
+
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, with ``batch_id``."""
         return self.read_batches(n for n in self.batch_ids if first <= n and (last is None or n <= last))

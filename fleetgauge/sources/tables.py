@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fleetgauge.schemas import TABLES
 
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 def _is_path(location: str) -> bool:
     return "/" in location
@@ -55,6 +58,14 @@ def stream_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{{{name}.parquet}}"
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream of its files."""
-    return spark.readStream.schema(TABLES[name]).parquet(stream_path(data_dir, name))
+def bounded_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of file streams that works off a backlog in batches: of ``max_files``, or of some splits per core."""
+    if max_files is not None:
+        return spark.readStream.option("maxFilesPerTrigger", max_files)
+    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def load_stream(spark: SparkSession, data_dir: str, name: str, one_batch: bool = False) -> DataFrame:
+    """Read an input table as a stream of its files; with ``one_batch``, all that are there come together."""
+    reader = spark.readStream if one_batch else bounded_reader(spark)
+    return reader.schema(TABLES[name]).parquet(stream_path(data_dir, name))

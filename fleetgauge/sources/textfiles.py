@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from fleetgauge.operators.joins import salted_join
 from fleetgauge.sources.commits import empty_table
 from fleetgauge.sources.filesystem import Folder
+from fleetgauge.sources.tables import bounded_reader
 from fleetgauge.workspace import cached
 
 _PACKED_FILES = "file_path STRING, host STRING, file_text STRING"
@@ -45,8 +46,7 @@ class TextFiles:
 
     def stream_lines(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """Like :meth:`lines`, as the files appear, taking at most ``max_files`` per batch."""
-        reader = spark.readStream
-        return self._lines(reader if max_files is None else reader.option("maxFilesPerTrigger", max_files))
+        return self._lines(bounded_reader(spark, max_files))
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.packed:

@@ -40,6 +40,11 @@ class _Ingest(StreamJob):
         sample = f"{origin}, host STRING, ts_text STRING, ts TIMESTAMP_NTZ, {METRIC_FIELDS}, sample_date DATE"
         self.samples = BatchTable(spark, f"{folder}/samples", sample, partition_by=["sample_date"])
         self.rejects = BatchTable(spark, f"{folder}/rejects", f"{record}, reason STRING")
+        self.compacted = BatchTable(spark, f"{folder}/compacted", sample, partition_by=["sample_date"])
+
+    def compact(self) -> None:
+        """Bring ``compacted``, the samples in few large files, up to date. It may run beside the stream."""
+        self.compacted.absorb(self.samples)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Only rejects need their bytes again, so the others' are not cached.

@@ -17,10 +17,12 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The data is tiny, so the JVM's quick compiler alone is the faster choice.
         "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+            f"-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
         ),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.checkpoint.dir": str(scratch / "shared"),

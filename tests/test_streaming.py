@@ -23,7 +23,7 @@ from fleetgauge.streaming.ratio import HostRatios, SiteRatios
 from fleetgauge.streaming.sampler import FanOut, ShapeSamples
 from fleetgauge.streaming.senders import HeavySenders
 from fleetgauge.streaming.traffic import DailyTraffic
-from tests.support import Inbox, assert_matches_sql, at, record, sample, stored_rows, tuples
+from tests.support import Inbox, assert_matches_sql, at, frame, record, sample, stored_rows, tuples
 
 
 def crash(job, stream, writes):
@@ -234,6 +234,18 @@ def test_a_subscription_sets_the_start_and_the_batch_size(spark, tmp_path):
     assert job.samples.batch_ids == {0, 1}
 
 
+def test_compaction_copies_each_landed_sample_once(spark, tmp_path):
+    job = TopicIngest(spark, str(tmp_path), may_repeat=False)
+    for batch_id in range(5):
+        job.store(frame(spark, "metric_messages", [record(batch_id, '{"timestamp": "2024-03-31T02:00:00"}')]), batch_id)
+        if batch_id in (2, 4):
+            for _ in range(2):
+                TopicIngest(spark, str(tmp_path)).compact()
+    compacted = TopicIngest(spark, str(tmp_path)).compacted.read()
+    assert tuples(compacted.drop("batch_id")) == tuples(job.samples.read().drop("batch_id"))
+    assert len(compacted.inputFiles()) == 2
+
+
 def test_the_staging_folder_is_watched_for_finished_files(spark, tmp_path):
     folder = tmp_path / "staging" / "host=web 1"
     folder.mkdir(parents=True)

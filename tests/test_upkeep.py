@@ -70,10 +70,13 @@ def test_hourly_ratios_resume_at_the_first_unfinished_load(spark, awkward_dir, t
         ratios.apply(second_day, second.withColumn("host", F.raise_error("stopped halfway").cast("string")))
 
     resumed = HourlyRatios(spark, str(tmp_path))
-    assert resumed.finished_loads() == [first_day]
+    assert resumed.last_finished_load() == first_day
     resumed.catch_up(samples)
     resumed.catch_up(samples)
-    assert resumed.finished_loads()[-1] == date(2024, 4, 1)
+    resumed.apply(second_day, second)
+    with pytest.raises(ValueError, match="older"):
+        resumed.apply(date(2024, 1, 1), second)
+    assert resumed.last_finished_load() == date(2024, 4, 1)
     assert_matches_sql(resumed.read(), "hourly_ratio_upsert", awkward_dir)
 
 
