@@ -135,8 +135,8 @@ def _running(
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        carried.unionByName(sliced, allowMissingColumns=True)
         .withColumns(merged_over(measures, so_far))
         .where(F.isnotnull(order))
-        .drop("_slice")
+        .select(*sliced.drop("_slice").columns)
     )

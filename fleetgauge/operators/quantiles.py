@@ -40,7 +40,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, band: Column
     )
     so_far = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        counts.unionByName(openers, allowMissingColumns=True)
+        openers.unionByName(counts, allowMissingColumns=True)
         .select(
             *keys,
             value,

@@ -44,7 +44,7 @@ def with_trailing(
         whole_slices = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(width - length, -1)
         slice_totals = rows.groupBy(*keys, floor_to("us", width).alias("_slice")).agg(*merged(measures))
         middles = slice_totals.withColumns({**merged_over(measures, whole_slices), "_echo": F.lit(False)})
-        timeline = timeline.unionByName(middles, allowMissingColumns=True)
+        timeline = middles.unionByName(timeline, allowMissingColumns=True).select(*timeline.columns)
 
     # A middle row has no time and sorts first. The tie order decides which bound is the closed one.
     echo = F.col("_echo")

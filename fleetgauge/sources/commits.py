@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.operators.joins import join_on
 from fleetgauge.sources.filesystem import Folder
+from fleetgauge.sources.tables import in_few_files
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -60,7 +61,7 @@ class BatchTable(BatchFolders):
         taken = max(self.batch_ids, default=-1)
         new = [n for n in sorted(source.batch_ids) if n > taken]
         if new:
-            self.append(max(new), source.read_batches(new).hint("rebalance", *self._partition_by))
+            self.append(max(new), in_few_files(source.read_batches(new), self._partition_by))
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, with ``batch_id``."""

@@ -22,12 +22,20 @@ def read_table(spark: SparkSession, location: str, schema: StructType | str | No
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(location)
 
 
+def in_few_files(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Gather each table partition's rows for writing, while a large one still gets many tasks.
+
+    Only adaptive execution can split a large one, so without it the rows stay as they are.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *partition_by) if adaptive else rows
+
+
 def append_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append ``rows``, creating the table if need be, and return all that it then holds."""
     spark, schema = rows.sparkSession, rows.schema
     if partition_by:
-        # Gathers each partition into few files, and still splits a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
+        rows = in_few_files(rows, partition_by)
     if _is_path(location):
         rows.write.parquet(location, mode="append", partitionBy=list(partition_by))
     elif spark.catalog.tableExists(location):

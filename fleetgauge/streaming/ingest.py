@@ -13,6 +13,7 @@ from fleetgauge.operators.shaping import accepted, decode, rejected
 from fleetgauge.operators.trailing import TEN_MINUTES, newest_window
 from fleetgauge.schemas import METRIC_FIELDS, SUMMARY_FIELDS, TABLES
 from fleetgauge.sources.commits import BatchTable
+from fleetgauge.sources.tables import in_few_files
 from fleetgauge.streaming.archive import Archive
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.workspace import cached
@@ -50,7 +51,7 @@ class _Ingest(StreamJob):
         # Only rejects need their bytes again, so the others' are not cached.
         kept_bytes = F.when(F.isnotnull("reason"), F.col(self._message))
         with cached(with_date(decode(batch, self._message)).withColumn(self._message, kept_bytes)) as decoded:
-            self.samples.append(batch_id, accepted(decoded))
+            self.samples.append(batch_id, in_few_files(accepted(decoded), ["sample_date"]))
             self.rejects.append(batch_id, rejected(decoded))
 
 
