@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fleetgauge.workspace import materialise
 
@@ -12,9 +13,6 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 LANE_SETTING = "spark.fleetgauge.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 500_000
 
-# A key outside the heaviest 10,000 holds under a ten-thousandth of the rows and needs no salt.
-_MOST_SALTED_KEYS = 10_000
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on like-named ``keys``, with null matching null."""
@@ -23,13 +21,28 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """At least the size of a value in one of Spark's rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        inner = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        inner = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        inner = _bytes_of(F.map_entries(value), ArrayType(entry))
+    elif isinstance(kind, StructType):
+        inner = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0).cast("long"))
+    else:
+        return F.lit(16)
+    return 16 + F.coalesce(inner, F.lit(0))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat rows against ``spark.fleetgauge.broadcastBytes``. Runs one job."""
+    """Measure a table against ``spark.fleetgauge.broadcastBytes``. Runs one job."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    parts = [str(16 * len(table.columns)), *[f"coalesce(octet_length(`{name}`), 0)" for name in texts]]
-    ((size,),) = table.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").collect()
-    return size <= limit
+    row_bytes = sum(_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
+    ((size,),) = table.select(F.sum(row_bytes)).collect()
+    return (size or 0) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -65,20 +78,28 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left shuffle join that spreads each heavy key over as many lanes as it needs.
 
-    Only the heavy keys' rows of ``table`` are copied. ``counts``, the keys of ``rows`` with their
-    ``row_count``, saves a pass where it is at hand. It must also cover keys that find no partner.
+    Only the heavy keys' rows of ``table`` are copied. If even the list of heavy keys is too large to
+    broadcast, every key is spread, and ``table`` is copied to the lanes that are in use.
+
+    ``counts``, the keys of ``rows`` with their ``row_count``, saves a pass where it is at hand. It may
+    leave out light keys, but must cover the heavy ones that find no partner.
     """
     lane_rows = int(rows.sparkSession.conf.get(LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
     if counts is None:
         counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
     lanes = counts.select(*keys, F.ceil(F.col("row_count") / lane_rows).alias("_lanes"))
-    heavy = materialise(lanes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(_MOST_SALTED_KEYS))
-    lane_count = F.coalesce("_lanes", F.lit(1))
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        return join_on(side, F.broadcast(heavy), keys, "left").withColumn("_lane", lane).drop("_lanes")
-
-    spread, copied = with_lane(rows, _own_lane(lane_count)), with_lane(table, _every_lane(lane_count))
+    heavy = materialise(lanes.where("_lanes > 1"))
+    if fits_broadcast(heavy):
+        lane_count = F.coalesce("_lanes", F.lit(1))
+
+        def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+            return join_on(side, F.broadcast(heavy), keys, "left").withColumn("_lane", lane).drop("_lanes")
+
+        spread, copied = with_lane(rows, _own_lane(lane_count)), with_lane(table, _every_lane(lane_count))
+    else:
+        ((most_lanes,),) = heavy.select(F.coalesce(F.max("_lanes"), F.lit(1))).collect()
+        spread = materialise(rows.withColumn("_lane", _own_lane(F.lit(most_lanes))))
+        copied = join_on(spread.select(*keys, "_lane").distinct(), table, keys)
     return join_on(spread, copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
