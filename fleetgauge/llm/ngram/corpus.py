@@ -103,7 +103,8 @@ def _questions(batches: Iterator[pa.RecordBatch], shards: int, first_block: int)
     """A row of distinct words for each block and shard. One of a block's rows also carries the block itself."""
     first_block += TaskContext.get().partitionId() << 24
     for block, (rows, distinct, slots, lengths) in enumerate(_tokenised(batches), first_block):
-        homes = np.fromiter(map(zlib.crc32, distinct.cast(pa.binary()).to_pylist()), np.int64) % shards
+        spelled = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        homes = np.fromiter(map(zlib.crc32, spelled), np.int64) % shards
         order = np.lexsort([-np.bincount(slots), homes])
         asked, sizes = np.unique(homes, return_counts=True)
         carrier = pa.array(np.zeros_like(asked), mask=np.arange(len(asked)) != len(slots) % len(asked))

@@ -59,12 +59,10 @@ class EliasFano:
         wanted = targets & (2**self._width - 1)
         end = self._zero(bucket) - bucket
         start = np.where(bucket > 0, self._zero(np.maximum(bucket - 1, 0)) - bucket + 1, 0)
-        stop = end.copy()
-        searching = np.flatnonzero(start < stop)
-        while len(searching):
-            middle = (start[searching] + stop[searching]) // 2
-            smaller = self._low_bits(middle) < wanted[searching]
-            start[searching[smaller]] = middle[smaller] + 1
-            stop[searching[~smaller]] = middle[~smaller]
-            searching = searching[start[searching] < stop[searching]]
+        sizes = end - start
+        for power in reversed(range(int(sizes.max(initial=0)).bit_length())):
+            large = np.flatnonzero(sizes >= 2**power)
+            ahead = np.minimum(start[large] + 2**power, end[large])
+            smaller = np.flatnonzero(self._low_bits(ahead - 1) < wanted[large])
+            start[large[smaller]] = ahead[smaller]
         return start, (start < end) & (self._low_bits(start) == wanted)

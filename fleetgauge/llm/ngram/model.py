@@ -30,7 +30,8 @@ ORDER = 3
 DISCOUNT = 0.75
 
 _SAMPLED_PATHS_PER_SLICE = 32
-_QUESTION_BYTES = 2**17
+_QUESTION_BYTES = 4 * 2**20
+_PATHS_PER_SEARCH = 2**15
 _MESSAGE = "block long, slice long, paths binary"
 _EDGE = "slice long, is_last boolean, context array<long>, uses long, followers long"
 
@@ -116,11 +117,16 @@ def _fences(corpus: DataFrame, vocabulary: Vocabulary, order: int) -> np.ndarray
     return np.unique(paths[np.argsort(_sortable(paths.T))][::_SAMPLED_PATHS_PER_SLICE], axis=0)[1:].T
 
 
-def _slice_levels(messages: pa.Table, fences: np.ndarray) -> list[CountedLevel]:
-    """Add up one slice. It also gets its upper fence, unused, as paths just below that share its contexts."""
+def _slice_levels(messages: pa.Table, fences: np.ndarray, only_edges: bool = False) -> list[CountedLevel]:
+    """Add up one slice, or what lies under its first and last word.
+
+    The slice also gets its upper fence, unused, as paths just below that share its contexts.
+    """
     number = messages["slice"][0].as_py()
     upper = np.pad(fences[:, number : number + 1], [(0, 1), (0, 0)])
     received = np.hstack([*map(unpack, messages["paths"].to_pylist()), upper])
+    if only_edges:
+        received = received[:, (received[0] == received[0].min()) | (received[0] == received[0].max())]
     paths, places = distinct_paths(received[:-1])
     counts = np.zeros(paths.shape[1], np.int64)
     np.add.at(counts, places, received[-1])
@@ -133,7 +139,7 @@ def _slice_levels(messages: pa.Table, fences: np.ndarray) -> list[CountedLevel]:
 
 def _edges(messages: pa.Table, fences: np.ndarray) -> pa.Table:
     """A slice's part of the first and last context of each length, which its neighbours may share."""
-    levels = _slice_levels(messages, fences)
+    levels = _slice_levels(messages, fences, only_edges=True)
     return pa.Table.from_pylist(
         [
             {
@@ -185,7 +191,11 @@ def _follow(questions: pa.Table, model: LanguageModel) -> pa.Table:
     for batch in blocks(questions["paths"].combine_chunks(), _QUESTION_BYTES):
         asked = [unpack(paths) for paths in questions["paths"][batch].to_pylist()]
         cuts = np.cumsum([paths.shape[1] for paths in asked])[:-1]
-        answers += map(pack, np.split(trie.follow(np.hstack(asked)), cuts, axis=1))
+        paths, places = distinct_paths(np.hstack(asked))
+        pieces = np.array_split(paths, 1 + paths.shape[1] // _PATHS_PER_SEARCH, axis=1)
+        found = np.hstack([trie.follow(piece) for piece in pieces])
+        counts, codes = found[0], found[1:].astype(np.uint8)
+        answers += [pack([counts.take(own), *codes.take(own, axis=1)]) for own in np.split(places, cuts)]
     return questions.select(["block", "slice"]).append_column("found", pa.array(answers))
 
 

@@ -103,10 +103,12 @@ class TrieSlice:
         if depth == 0:
             return sequence.successors(words)
         pointers = self._levels[depth - 1]["pointers"]
-        start, stop = pointers[parents], pointers[parents + 1]
+        fresh = np.diff(parents, prepend=-1) != 0
+        start, stop = pointers[parents[fresh]], pointers[parents[fresh] + 1]
         base = np.where(start > 0, sequence[np.maximum(start - 1, 0)] + 1, 0)
-        nodes, equal = sequence.successors(base + words)
-        return nodes, equal & (nodes < stop)
+        context = np.cumsum(fresh) - 1
+        nodes, equal = sequence.successors(base[context] + words)
+        return nodes, equal & (nodes < stop[context])
 
     def follow(self, paths: np.ndarray) -> np.ndarray:
         """What lies along each path, as rows: the count of its first word, then two codes for each further word.
