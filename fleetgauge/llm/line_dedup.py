@@ -8,10 +8,15 @@ which spreads a large site. A host has at most ``1 / max_share`` times as many b
 its mean page has lines, however many pages it has, so they fit one row.
 """
 
+import re
+from collections.abc import Iterator
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.text import whole_text
+from fleetgauge.llm.text import blocks, whole_text
 from fleetgauge.operators.joins import lookup
 from fleetgauge.workspace import materialise
 
@@ -19,22 +24,15 @@ from fleetgauge.workspace import materialise
 MAX_SHARE = 0.1
 MIN_PAGES = 3
 
-# Elements that start a new line, and the character references that prose commonly holds; "&amp;" must come last.
+# The elements that start a new line.
 _BLOCK_ELEMENTS = (
     "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|ol|"
     "option|p|pre|section|table|td|th|title|tr|ul"
 )
-_REFERENCES = {
-    "&nbsp;": " ",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
-}
+_UNSEEN = re.compile(r"<(?is:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z))")
+_BLOCK_TAG = re.compile(rf"</?(?i:{_BLOCK_ELEMENTS})(?:[\s/][^<>]*)?>")
+_OTHER_TAG = re.compile(r"<[A-Za-z/!?][^<>]*>")
+_BLANK_LINES = re.compile(r"\n\s+")
 
 
 def url_host(url: Column) -> Column:
@@ -43,14 +41,20 @@ def url_host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, pattern, 1)), F.lit(""))
 
 
+def _shown(page: str) -> str:
+    text = _OTHER_TAG.sub("", _BLOCK_TAG.sub("\n", _UNSEEN.sub("", page)))
+    return _BLANK_LINES.sub("\n", unescape(text)).strip()
+
+
 def page_lines(html: Column) -> Column:
-    """The text that a page shows, with a line for each block element and no blank lines."""
-    text = F.regexp_replace(html, r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))", "")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCK_ELEMENTS})(?:[\s/][^<>]*)?>", "\n")
-    text = F.regexp_replace(text, r"<[A-Za-z/!?][^<>]*>", "")
-    for reference, character in _REFERENCES.items():
-        text = F.replace(text, F.lit(reference), F.lit(character))
-    return F.btrim(F.regexp_replace(text, r"\n\s+", "\n"), F.lit(" \t\r\n"))
+    """The text that a page shows, with a line for each block element and no blank lines. Null stays null."""
+
+    def shown(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            for block in blocks(pages):
+                yield pa.array([page and _shown(page) for page in pages[block].to_pylist()], pa.string())
+
+    return F.arrow_udf(shown, "string")(F.make_valid_utf8(html))
 
 
 def _line_key(line: Column) -> Column:
