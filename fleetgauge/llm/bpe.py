@@ -9,7 +9,7 @@ than the overlap, and the text is put together again and encoded in one piece. E
 are those of encoding the whole text at once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.groups import row_key
 from fleetgauge.llm.merges import Tokenizer
-from fleetgauge.llm.text import as_struct, block_udf, blocks, offsets_of, whole_text
+from fleetgauge.llm.text import as_lists, as_struct, block_udf, blocks, offsets_of, whole_text
 
 CHUNK_BYTES = 32 * 1024
 OVERLAP_BYTES = 256
@@ -48,17 +48,26 @@ def _encode_chunks(chunks: pa.StructArray, tokenizer: Tokenizer) -> pa.Array:
     return as_struct(first=firsts, last=lasts, ids=tokenizer.encode(owned), rest=pa.array(rests, pa.binary()))
 
 
-def _encode_again(torn: pa.ListArray, tokenizer: Tokenizer) -> pa.Array:
-    """Rebuild each text from its parts, which lose no byte, and encode it in one piece."""
-    texts = []
-    for parts in torn.to_pylist():
-        spelled = tokenizer.decode(pa.array([part["ids"] for part in parts], pa.list_(pa.int32()))).to_pylist()
-        own = [(body + part["rest"])[part["start"] - part["first"] :] for part, body in zip(parts, spelled)]
-        texts.append(b"".join(own).decode())
-    return _encode_texts(pa.array(texts, pa.string()), tokenizer)
+def _encode_again(parts: pa.StructArray, tokenizer: Tokenizer) -> pa.Array:
+    """Rebuild a text from its parts, which lose no byte, and encode it in one piece."""
+    start, first, _, ids, rest = parts.flatten()
+    spelled = zip(tokenizer.decode(ids).to_pylist(), rest.to_pylist(), start.to_numpy() - first.to_numpy())
+    text = b"".join((body + tail)[borrowed:] for body, tail, borrowed in spelled)
+    return _encode_texts(pa.array([text.decode()]), tokenizer).flatten()
 
 
-def _encode_in_chunks(texts: DataFrame, tokenizer: Tokenizer, chunk_bytes: int, overlap_bytes: int) -> DataFrame:
+def _stitch(texts: pa.ListArray, tokenizer: Tokenizer) -> pa.Array:
+    """The ids of each text, from the ordered list of its parts."""
+    stitched = []
+    for parts in (text.values for text in texts):
+        in_step = parts.field("first")[1:].equals(parts.field("last")[:-1])
+        stitched.append(parts.field("ids").flatten() if in_step else _encode_again(parts, tokenizer))
+    return as_lists(pa.concat_arrays(stitched), [len(ids) for ids in stitched])
+
+
+def _encoded_parts(texts: DataFrame, tokenizer: Tokenizer, chunk_bytes: int, overlap_bytes: int) -> DataFrame:
+    """The ``id`` of each row, and the ``parts`` that its chunks yield, in order."""
+
     def encode_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunks in batches:
             for block in blocks(chunks.field("window"), _BLOCK_BYTES):
@@ -78,12 +87,7 @@ def _encode_in_chunks(texts: DataFrame, tokenizer: Tokenizer, chunk_bytes: int,
     encoded = spread.withColumn("part", F.arrow_udf(encode_chunks, _PART).asNondeterministic()("chunk"))
     in_order = F.sort_array(F.collect_list(F.struct("chunk.start", "part.*")))
     gathered = encoded.groupBy(*row, "repeats").agg(in_order.alias("parts"))
-
-    in_step = F.expr("slice(parts.first, 2, size(parts)) = slice(parts.last, 1, size(parts) - 1)")
-    torn = F.slice("parts", 1, F.when(in_step, 0).otherwise(F.size("parts")))
-    mended = block_udf(texts.sparkSession, _encode_again, "array<int>", tokenizer, size=64)(torn)
-    stitched = gathered.withColumn("token_ids", F.when(in_step, F.flatten("parts.ids")).otherwise(mended))
-    return stitched.withColumn("copy", F.explode(F.sequence(F.lit(1), "repeats"))).select("id", "token_ids")
+    return gathered.withColumn("copy", F.explode(F.sequence(F.lit(1), "repeats"))).select("id", "parts")
 
 
 def encode(
@@ -93,20 +97,31 @@ def encode(
     text_col: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
     overlap_bytes: int = OVERLAP_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """For every row, repeated ones too: its id and ``token_ids``. A null or empty text has no tokens.
 
     There are no special tokens; their spellings are ordinary text. Only texts longer than
     ``chunk_bytes`` are shuffled. The overlap must exceed how far the pattern looks beyond a match.
+    ``round_trip`` adds ``decoded`` as :func:`decode` would, without a second Python worker per task.
     """
     if overlap_bytes < _LEAST_OVERLAP:
         raise ValueError(f"the overlap must be at least {_LEAST_OVERLAP} bytes")
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     is_long = F.octet_length("text") > chunk_bytes
-    in_place = block_udf(docs.sparkSession, _encode_texts, "array<int>", tokenizer, size=_BLOCK_BYTES)
-    short = texts.where(~is_long).select("id", in_place(F.col("text")))
-    long = _encode_in_chunks(texts.where(is_long), tokenizer, chunk_bytes, overlap_bytes)
-    return short.union(long).toDF(id_col, "token_ids")
+
+    def finish(rows: DataFrame, column: str, make_ids: Callable[..., pa.Array], size: int) -> DataFrame:
+        def with_decoding(values: pa.Array, tokens: Tokenizer) -> pa.Array:
+            ids = make_ids(values, tokens)
+            return as_struct(token_ids=ids, **({"decoded": tokens.decode(ids)} if round_trip else {}))
+
+        fields = "token_ids array<int>" + (", decoded binary" if round_trip else "")
+        result = block_udf(docs.sparkSession, with_decoding, f"struct<{fields}>", tokenizer, size=size)(F.col(column))
+        return rows.select("id", result.alias("result")).select(F.col("id").alias(id_col), "result.*")
+
+    parts = _encoded_parts(texts.where(is_long), tokenizer, chunk_bytes, overlap_bytes)
+    short = finish(texts.where(~is_long), "text", _encode_texts, _BLOCK_BYTES)
+    return short.union(finish(parts, "parts", _stitch, _BLOCK_BYTES // chunk_bytes))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids") -> DataFrame:

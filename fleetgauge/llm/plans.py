@@ -72,7 +72,7 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     The ranks are read from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.encode(docs, tokenizer, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

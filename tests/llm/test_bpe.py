@@ -70,7 +70,7 @@ def test_seams_may_fall_anywhere(spark, tokenizer, expected_ids, chunk_bytes):
 
 
 def test_ordinary_seams_are_stitched_without_encoding_again(spark, monkeypatch, tokenizer, expected_ids):
-    monkeypatch.setattr(bpe, "_encode_again", lambda torn, tokens: tokens.encode([[]] * len(torn)))
+    monkeypatch.setattr(bpe, "_encode_again", None)
     text = "It's a naïve  sentence, isn't it?\n\n" * 40
     encoded = bpe.encode(documents(spark, [(1, text)] * 4, 2), tokenizer, chunk_bytes=41, overlap_bytes=16)
     assert tuples(encoded) == [(1, expected_ids(text))] * 4
