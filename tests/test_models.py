@@ -148,3 +148,11 @@ def test_a_troubled_neighbour_is_found_in_a_crowded_service(spark):
         count=3,
     )
     assert tuples(causes, "rank_no", "cause_host") == [(1, "host-07"), (2, "host-39"), (3, "host-38")]
+
+
+def test_late_causes_count_and_every_incident_has_a_row(spark):
+    rows = [sample(600 * slot, cpu_load_percent=90.0 if slot == 20 else 10.0) for slot in range(30)]
+    ends = [START.replace(hour=6), None, START.replace(hour=3)]
+    incidents = frame(spark, "incidents", [(n, "a", START, end, None) for n, end in enumerate(ends)])
+    causes = rank_causes(frame(spark, "raw_metrics", rows), incidents, frame(spark, "samplers", []))
+    assert tuples(causes, "incident_id", "signal", "rank_no") == [(0, "cpu", 1), (1, "cpu", 1), (2, None, None)]
