@@ -73,7 +73,7 @@ def decode(records: DataFrame, message: str) -> DataFrame:
     fault = F.when(is_blank(message), "empty").otherwise("malformed")
     return (
         records.withColumn("_parsed", evaluated_once(parse_message(message)))
-        .withColumns({**message_fields(parsed), "reason": F.when(~is_well_formed(message, parsed), fault)})
+        .withColumns({**message_fields(parsed), "reason": F.when(~is_well_formed(parsed), fault)})
         .drop("_parsed")
     )
 

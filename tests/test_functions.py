@@ -101,6 +101,10 @@ def test_only_strict_json_objects_are_well_formed(spark):
         b"{}]}",
         b'{},{"cpu_load_percent":0}]}',
         b"\x0c",
+        b'],"items":[{"timestamp":"2030-01-01T00:00:00","net_in_total_mb":9.0}',
+        b'{}],"items":[{}',
+        b'{"x": 0%s}' % (b"1" * 1200),
+        b'{"%s\t": 1}' % (b"k" * 60_000),
     ]
     assert reasons(spark, malformed) == ["malformed"] * len(malformed)
     assert reasons(spark, [None, b"", b" \t\r\n"]) == ["empty"] * 3
@@ -138,6 +142,7 @@ def test_damaged_messages_are_judged_as_pythons_parser_judges_them(spark):
 
 def test_missing_and_foreign_fields_are_no_fault(spark):
     messages = [b" {}\r\n", b'{"timestamp": null}', b'{"Timestamp": 1}', b'{"x": {"k": 1, "k": 2}, "ram_used_gb": 1e2}']
+    messages += [b'{"%s": 1}' % (b"k" * 60_000), b'{"x": %s, "ram_used_gb": 0.%s}' % (b"1" * 1200, b"5" * 1200)]
     assert reasons(spark, messages) == [None] * len(messages)
 
 
