@@ -1,27 +1,28 @@
 """Tables that grow load by load: the samples by date, and the hourly traffic ratios."""
 
 from collections.abc import Iterator
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.analytics.ratio import mean_ratio
-from fleetgauge.functions.times import HOUR, floor_to, from_micros, time_literal
+from fleetgauge.functions.times import HOUR, floor_to, from_micros
 from fleetgauge.functions.units import ratio_in_out
 from fleetgauge.operators.measures import aggregated, merged, tally, total
 from fleetgauge.operators.samples import timed, with_date
 from fleetgauge.sources.commits import KeyedTable
-from fleetgauge.sources.tables import append_table
-from fleetgauge.workspace import materialise
+from fleetgauge.sources.filesystem import Folder
+from fleetgauge.sources.tables import append_table, read_table
+from fleetgauge.workspace import materialise, scratch_folder
 
 
 def daily_loads(samples: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each date on which samples landed, oldest first, with the samples of that date."""
-    landed_at = F.col("landed_at")
-    for (day,) in sorted(samples.select(landed_at.cast("date")).distinct().collect()):
-        start = datetime.combine(day, time())
-        yield day, samples.where((landed_at >= time_literal(start)) & (landed_at < time_literal(start + timedelta(1))))
+    """Each date on which samples landed, oldest first, with the samples of that date. The source is read once."""
+    spark, folder = samples.sparkSession, scratch_folder(samples.sparkSession, "loads")
+    samples.withColumn("_load", F.col("landed_at").cast("date")).write.partitionBy("_load").parquet(folder)
+    for name in sorted(name for name in Folder(spark, folder).names() if name.startswith("_load=")):
+        yield date.fromisoformat(name.removeprefix("_load=")), read_table(spark, f"{folder}/{name}", samples.schema)
 
 
 def append_load(samples: DataFrame, table: str) -> DataFrame:
@@ -53,14 +54,14 @@ class HourlyRatios:
     A load's date is the number of its write, so applying a load and recording it are one atomic step.
     """
 
-    _KEYS = ("host", "hour_start")
+    _KEYS = ("host", "sample_date", "hour_start")
     _SCHEMA = (
-        "host STRING, hour_start TIMESTAMP_NTZ, points_count BIGINT, ratio_count BIGINT, "
+        "host STRING, sample_date DATE, hour_start TIMESTAMP_NTZ, points_count BIGINT, ratio_count BIGINT, "
         "ratio_sum DOUBLE, last_load DATE"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, self._SCHEMA, self._KEYS)
+        self._table = KeyedTable(spark, folder, self._SCHEMA, self._KEYS, sort_by="sample_date")
 
     def last_finished_load(self) -> date | None:
         """The date of the newest load in the table. Loads come oldest first, so all before it are done."""
@@ -70,9 +71,13 @@ class HourlyRatios:
         """Merge one load into the hours that it touches. A repeat does nothing; a backdated load is refused."""
         self._merge_loads(samples.withColumn("last_load", F.lit(load_date)))
 
-    def catch_up(self, samples: DataFrame) -> None:
-        """Apply one load per date of ``landed_at``, from the first unfinished one. Pass complete days only."""
-        loads, done = samples.withColumn("last_load", F.col("landed_at").cast("date")), self.last_finished_load()
+    def catch_up(self, samples: DataFrame, complete_through: date) -> None:
+        """Apply one load per date of ``landed_at``, from the first unfinished one to ``complete_through``.
+
+        A load is applied only once, so the rows of later dates, which may still grow, wait for a later call.
+        """
+        dated, done = samples.withColumn("last_load", F.col("landed_at").cast("date")), self.last_finished_load()
+        loads = dated.where(F.col("last_load") <= complete_through)
         self._merge_loads(loads if done is None else loads.where(F.col("last_load") > done))
 
     def _merge_loads(self, samples: DataFrame) -> None:
@@ -80,13 +85,14 @@ class HourlyRatios:
         ratio, load = ratio_in_out(), F.col("last_load")
         measures = {"points_count": tally(), "ratio_count": tally(ratio), "ratio_sum": total(ratio)}
         hour_start = from_micros(floor_to("us", HOUR)).alias("hour_start")
-        hours = materialise(timed(samples).groupBy("host", hour_start, load).agg(*aggregated(measures)))
-        for (load_date,) in sorted(hours.select(load).distinct().collect()):
+        dated = with_date(timed(samples))
+        hours = materialise(dated.groupBy("host", "sample_date", hour_start, load).agg(*aggregated(measures)))
+        for load_date, dates in sorted(hours.groupBy(load).agg(F.collect_set("sample_date")).collect()):
             fresh = hours.where(load == load_date)
-            touched = fresh.unionByName(self._table.matching(fresh, self._KEYS))
+            touched = fresh.unionByName(self._table.matching(fresh, self._KEYS).where(F.col("sample_date").isin(dates)))
             revised = touched.groupBy(*self._KEYS).agg(*merged(measures), F.max(load).alias("last_load"))
             self._table.upsert(load_date.toordinal(), revised)
 
     def read(self) -> DataFrame:
         """The current table."""
-        return self._table.read().select(*self._KEYS, "points_count", "ratio_count", mean_ratio(), "last_load")
+        return self._table.read().select("host", "hour_start", "points_count", "ratio_count", mean_ratio(), "last_load")

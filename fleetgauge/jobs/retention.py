@@ -1,31 +1,37 @@
 """Bounding the sample table's growth by replacing old samples with hourly summaries."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import HOUR, floor_to, from_micros, time_literal, to_micros
-from fleetgauge.operators.samples import with_time
-from fleetgauge.schemas import COUNTERS, GAUGES, METRICS, TABLES
-from fleetgauge.sources.commits import KeyedTable, empty_table
+from fleetgauge.functions.times import HOUR, floor_to, from_micros, to_micros
+from fleetgauge.operators.samples import with_date
+from fleetgauge.schemas import COUNTERS, GAUGES, METRIC_FIELDS, METRICS, TABLES
+from fleetgauge.sources.commits import BatchTable, empty_table
+from fleetgauge.sources.filesystem import Folder
+from fleetgauge.sources.tables import in_few_files
 
-_LOADED = f"{TABLES['raw_metrics']}, load_no BIGINT"
+_DAYS = date.max.toordinal() + 1
 
 # A summary also keeps how many values each mean has and when each counter was read, so that rows
 # which land after their hour was summarised can still be merged into it exactly.
 _SCHEMA = ", ".join(
     [
-        f"{_LOADED}, grain STRING, ts TIMESTAMP_NTZ, row_count BIGINT",
+        f"host STRING, {METRIC_FIELDS}, ts TIMESTAMP_NTZ, row_count BIGINT",
         *[f"{name}_count BIGINT" for name in GAUGES],
         *[f"{name}_ts TIMESTAMP_NTZ" for name in COUNTERS],
     ]
 )
 
 
+def _date_literal(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
+
+
 def _hourly(rows: DataFrame) -> DataFrame:
     """Merge samples and earlier summaries into one summary per host and hour."""
-    parts = ["sum(row_count) AS row_count", "max(landed_at) AS landed_at"]
+    parts = ["sum(row_count) AS row_count"]
     for name in GAUGES:
         weight = f"coalesce({name}_count, if({name} IS NULL, 0, 1))"
         parts += [f"try_divide(sum({name} * {weight}), sum({weight})) AS {name}", f"sum({weight}) AS {name}_count"]
@@ -39,31 +45,55 @@ def _hourly(rows: DataFrame) -> DataFrame:
 class RetainedSamples:
     """A sample table whose old rows are thinned to hours.
 
-    The summaries and the removal of the rows behind them are one new version of the table, so no
-    stop or rerun can lose a row or count it twice.
+    Loads are stored by date and never rewritten. A run reads only the dates that expire and appends
+    their summaries, under a number made of its last load and its cutoff. That one write also takes
+    the rows out of the table, so no stop or rerun can lose a row or count it twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/samples", _SCHEMA, ["load_no"])
-        self.untimed = KeyedTable(spark, f"{folder}/untimed", _LOADED, ["load_no"])
+        self._loads_path = f"{folder}/samples"
+        dated = f"{TABLES['raw_metrics']}, ts TIMESTAMP_NTZ, sample_date DATE"
+        self.loads = BatchTable(spark, self._loads_path, dated, partition_by=["sample_date"])
+        self.hours = BatchTable(spark, f"{folder}/hours", _SCHEMA)
 
     def add(self, samples: DataFrame) -> None:
         """Store a load of landed samples."""
-        load_no = self.table.next_version
-        rows = with_time(samples).selectExpr("*", f"{load_no}L AS load_no", "'raw' AS grain", "1L AS row_count")
-        self.table.upsert(load_no, rows.unionByName(empty_table(self.table.spark, _SCHEMA), allowMissingColumns=True))
+        load_no = max(self.loads.batch_ids, default=-1) + 1
+        self.loads.append(load_no, in_few_files(with_date(samples), ["sample_date"]))
 
     def downsample(self, keep_days: int = 2) -> None:
-        """Summarise all before the date ``keep_days`` before the last landing; set untimed rows aside."""
-        stored = self.table.read()
-        (last_landing,) = stored.agg(F.max("landed_at")).first()
+        """Summarise all before the date ``keep_days`` before the last landing."""
+        (last_landing,) = self.loads.read().agg(F.max("landed_at")).first()
         if last_landing is None:
             return
-        recent = F.col("ts") >= time_literal(datetime.combine(last_landing.date() - timedelta(keep_days), time()))
-        self.untimed.upsert(self.untimed.next_version, stored.where("ts IS NULL"))
-        thinned = stored.where(recent).unionByName(_hourly(stored.where(~recent)), allowMissingColumns=True)
-        self.table.replace(self.table.next_version, thinned)
+        cutoff = max(last_landing.date() - timedelta(keep_days), self._progress()[1])
+        old = self._raw().where(F.col("sample_date") < _date_literal(cutoff))
+        summaries = _hourly(old.unionByName(empty_table(self.loads.spark, _SCHEMA), allowMissingColumns=True))
+        self.hours.append(max(self.loads.batch_ids) * _DAYS + cutoff.toordinal(), summaries)
 
     def read(self) -> DataFrame:
         """The recent samples, with grain 'raw', and the summaries, with grain 'hour'."""
-        return self.table.read().select("grain", "host", "ts", "row_count", *METRICS)
+        rows = self._raw().unionByName(_hourly(self.hours.read()), allowMissingColumns=True)
+        return rows.select("grain", "host", "ts", "row_count", *METRICS)
+
+    def untimed(self) -> DataFrame:
+        """The rows without a valid time, which are set aside under the null date."""
+        return self.loads.read().where("sample_date IS NULL")
+
+    def superseded(self) -> list[str]:
+        """The folders of summarised dates. Housekeeping may delete them once their readers are done."""
+        last_load, cutoff = self._progress()
+        loads = [Folder(self.loads.spark, f"{self._loads_path}/batch_id={n}") for n in range(last_load + 1)]
+        first, end = "sample_date=0", f"sample_date={cutoff}"
+        return [f"{load.path}/{name}" for load in loads for name in load.names() if first <= name < end]
+
+    def _progress(self) -> tuple[int, date]:
+        """The last load and the cutoff of the latest run."""
+        last_load, day = divmod(max(self.hours.batch_ids, default=1 - _DAYS), _DAYS)
+        return last_load, date.fromordinal(day)
+
+    def _raw(self) -> DataFrame:
+        last_load, cutoff = self._progress()
+        live = (F.col("batch_id") > last_load) | (F.col("sample_date") >= _date_literal(cutoff))
+        rows = self.loads.read().where(live & F.isnotnull("sample_date"))
+        return rows.selectExpr("*", "'raw' AS grain", "1L AS row_count")

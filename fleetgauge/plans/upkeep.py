@@ -1,5 +1,7 @@
 """Loading, cleaning, repairing and auditing the sample table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.analytics import audits
@@ -21,9 +23,9 @@ def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_ratio_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly ratio table after the daily loads."""
+    """The hourly ratio table after the daily loads of a table that no longer grows."""
     ratios = loading.HourlyRatios(spark, scratch_folder(spark, "hourly-ratios"))
-    ratios.catch_up(load(spark, data_dir, "raw_metrics"))
+    ratios.catch_up(load(spark, data_dir, "raw_metrics"), complete_through=date.max)
     return ratios.read()
 
 

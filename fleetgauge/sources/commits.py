@@ -82,11 +82,15 @@ class KeyedTable:
     A version is either ``full-N``, the whole table, or ``delta-N``, the new rows of the keys that
     it touches. Reading lays the deltas over the last full version. Once there are ``fold_after``
     deltas and they amount to a quarter of that version, the next write is a full one. That keeps
-    reads short, and the rewriting in proportion to the changes.
+    reads short, and the rewriting in proportion to the changes. Files are sorted by the key
+    ``sort_by``, if given, so that a filter on it skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 16, sort_by: str = ""
+    ):
         self.spark = spark
+        self._sort_by = sort_by
         self.columns = StructType.fromDDL(schema).names
         self._schema = f"{schema}, _version BIGINT, _removed BOOLEAN"
         self._keys = list(keys)
@@ -174,5 +178,5 @@ class KeyedTable:
         if version < self.next_version:
             raise ValueError(f"version {version} is older than the newest in {self._folder.path}")
         with self._folder.publishing(f"{kind}-{version}") as pending:
-            rows.write.parquet(pending)
+            (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(pending)
         self._kinds[version] = kind

@@ -1,5 +1,6 @@
 """The table jobs when they are run again, stopped halfway or given late rows."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -71,8 +72,9 @@ def test_hourly_ratios_resume_at_the_first_unfinished_load(spark, awkward_dir, t
 
     resumed = HourlyRatios(spark, str(tmp_path))
     assert resumed.last_finished_load() == first_day
-    resumed.catch_up(samples)
-    resumed.catch_up(samples)
+    resumed.catch_up(first.union(second.limit(1)), complete_through=first_day)
+    resumed.catch_up(samples, date.max)
+    resumed.catch_up(samples, date.max)
     resumed.apply(second_day, second)
     with pytest.raises(ValueError, match="older"):
         resumed.apply(date(2024, 1, 1), second)
@@ -91,7 +93,7 @@ def test_retention_merges_late_rows_and_survives_a_stop(spark, awkward_dir, tmp_
     def stop(version, rows):
         raise InterruptedError
 
-    monkeypatch.setattr(retained.table, "replace", stop)
+    monkeypatch.setattr(retained.hours, "append", stop)
     with pytest.raises(InterruptedError):
         retained.downsample()
 
@@ -99,7 +101,24 @@ def test_retention_merges_late_rows_and_survives_a_stop(spark, awkward_dir, tmp_
     resumed.downsample()
     resumed.downsample()
     assert_matches_sql(resumed.read(), "retention_downsample", awkward_dir)
-    assert resumed.read().agg(F.sum("row_count")).first()[0] + resumed.untimed.read().count() == samples.count()
+    assert resumed.read().agg(F.sum("row_count")).first()[0] + resumed.untimed().count() == samples.count()
+
+
+def test_retention_rewrites_nothing_and_frees_the_old_dates(spark, fleet_dir, tmp_path):
+    def files():
+        return {path: path.stat().st_size for path in tmp_path.rglob("*.parquet")}
+
+    retained = RetainedSamples(spark, str(tmp_path))
+    retained.add(load(spark, fleet_dir, "raw_metrics"))
+    loaded = files()
+    retained.downsample()
+    thinned = files()
+    retained.downsample()
+    assert files() == thinned and all(tmp_path / "hours" in path.parents for path in thinned.keys() - loaded.keys())
+    for folder in retained.superseded():
+        shutil.rmtree(folder)
+    assert sum(files().values()) < sum(loaded.values())
+    assert_matches_sql(RetainedSamples(spark, str(tmp_path)).read(), "retention_downsample", fleet_dir)
 
 
 def test_rules_with_unknown_metrics_are_reported(spark, awkward_dir, capsys):
