@@ -27,9 +27,9 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kafka_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position and host of every record that a consumer of the metrics topic receives."""
+    """Every record that a consumer of the metrics topic receives, unchanged."""
     job = ingest.TopicCopy(spark, scratch_folder(spark, "topic-copy"))
-    return job.catch_up(_topic(spark, data_dir)).records.read().drop("msg_value", "batch_id")
+    return job.catch_up(_topic(spark, data_dir)).records.read().drop("batch_id")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that landed too late to enter their host's window."""
     job = filters.LateRows(spark, scratch_folder(spark, "late-rows"))
     # The job needs batches in order of landing, and a stored table's files are in no such order.
-    late = job.catch_up(load_stream(spark, data_dir, "raw_metrics", one_batch=True)).late.read()
-    return late.select("host", "ts", "landed_at", "anchor_ts", "behind_us")
+    backfill.feed_by_day(job, load(spark, data_dir, "raw_metrics"))
+    return job.late.read().select("host", "ts", "landed_at", "anchor_ts", "behind_us")
 
 
 def stream_dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:

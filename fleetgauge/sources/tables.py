@@ -73,7 +73,6 @@ def bounded_reader(spark: SparkSession, max_files: int | None = None) -> DataStr
     return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, one_batch: bool = False) -> DataFrame:
-    """Read an input table as a stream of its files; with ``one_batch``, all that are there come together."""
-    reader = spark.readStream if one_batch else bounded_reader(spark)
-    return reader.schema(TABLES[name]).parquet(stream_path(data_dir, name))
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream of its files."""
+    return bounded_reader(spark).schema(TABLES[name]).parquet(stream_path(data_dir, name))

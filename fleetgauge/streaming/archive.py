@@ -6,38 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import join_on
-from fleetgauge.sources.commits import BatchTable
+from fleetgauge.sources.commits import BatchTable, KeyedTable
 
 
 class Archive:
     """An append-only table that knows which batches hold each value of a coarse ``zone`` column.
 
-    Related rows share a zone, such as a clock hour. A batch then reads only the earlier batches
-    that share a zone with it, not the whole past.
+    Related rows share a zone, such as a clock hour, and also the value of ``span`` if that column is
+    named. An index table holds each batch's range of it per zone, so a batch reads only the earlier
+    ones whose ranges overlap its own: none, as long as the stream moves forward.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, zone: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, zone: str, span: str | None = None):
         self._table = BatchTable(spark, path, schema)
-        self._zone = zone
-        self._zones: dict[int, set] = {}
+        self._zone, self._span = zone, span or zone
+        entry = "zone BIGINT, batch_id BIGINT, low BIGINT, high BIGINT"
+        self._index = KeyedTable(spark, f"{path}-index", entry, ["zone", "batch_id"], sort_by="zone")
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch, and return the earlier rows of its zones."""
+        """Store a batch, and return earlier rows among which are all that are related to it."""
         self._table.append(batch_id, rows.sortWithinPartitions(self._zone))
-        self._index()
-        zones = self._zones[batch_id]
-        sharing = [n for n, held in self._zones.items() if n < batch_id and not held.isdisjoint(zones)]
-        return self._table.read_batches(sharing).where(F.col(self._zone).isin(zones))
+        zones = self._table.read_batches([batch_id]).groupBy(F.col(self._zone).alias("zone"), "batch_id")
+        self._index.upsert(batch_id, zones.agg(F.min(self._span).alias("low"), F.max(self._span).alias("high")))
+        own = self._index.read().where(F.col("batch_id") == batch_id).selectExpr("zone", "low AS a", "high AS b")
+        overlaps = self._index.read(before=batch_id).join(own, "zone").where("low <= b AND a <= high")
+        ((sharing, shared),) = overlaps.agg(F.collect_set("batch_id"), F.collect_set("zone")).collect()
+        return self._table.read_batches(sharing).where(F.col(self._zone).isin(shared))
 
     def add_and_gather(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store a batch, and return its rows with all earlier ones that have the same ``keys``."""
         earlier = self.add(batch_id, rows)
         fresh = self._table.read_batches([batch_id])
         return fresh.unionByName(join_on(earlier, fresh.select(*keys).distinct(), keys, "left_semi")).drop("batch_id")
-
-    def _index(self) -> None:
-        """Note the zones of the batches not yet seen: the newest one or, after a restart, all."""
-        found = {batch_id: set() for batch_id in self._table.batch_ids - self._zones.keys()}
-        for batch_id, zone in self._table.read_batches(found).select("batch_id", self._zone).distinct().collect():
-            found[batch_id].add(zone)
-        self._zones.update(found)

@@ -42,7 +42,7 @@ class DeliveryMatch(StreamJob):
         super().__init__(spark, folder)
         self._tolerance = micros(tolerance)
         sighting = f"{_RECORD}, us BIGINT, seen_us BIGINT, copies BIGINT, hour BIGINT"
-        self._sightings = Archive(spark, f"{folder}/sightings", sighting, "hour")
+        self._sightings = Archive(spark, f"{folder}/sightings", sighting, "hour", span="us")
         match = f"{_RECORD}, ts TIMESTAMP_NTZ, match_count BIGINT, first_landed_at TIMESTAMP_NTZ"
         self.matches = KeyedTable(spark, f"{folder}/matches", match, _POSITION)
         self.undelivered = KeyedTable(spark, f"{folder}/undelivered", f"{_RECORD}, ts TIMESTAMP_NTZ", _POSITION)

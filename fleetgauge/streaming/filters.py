@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import from_micros, micros
 from fleetgauge.operators.arrivals import ARRIVAL, arrival_anchors, landed
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import join_on, lookup
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.trailing import TEN_MINUTES
 from fleetgauge.schemas import METRIC_FIELDS, METRICS, TABLES
@@ -42,7 +42,7 @@ class LateRows(StreamJob):
     """Divide samples into ``on_time`` and ``late``: behind their host's window by the time they landed.
 
     Batches must follow ``landed_at``, though rows that landed together may be split between them.
-    A row that breaks this order is judged against its own batch alone.
+    A batch that goes back behind a host's last arrival fails the job, as it would be misjudged.
     """
 
     def __init__(self, spark: SparkSession, folder: str, length: timedelta = TEN_MINUTES):
@@ -58,8 +58,13 @@ class LateRows(StreamJob):
         return landed(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = self._last_arrivals.matching(batch, ["host"], before=batch_id)
+        firsts = batch.groupBy("host").agg(F.min("landed_us").alias("first_us"))
+        if not join_on(earlier, firsts, ["host"]).where("first_us < landed_us").isEmpty():
+            raise ValueError(f"batch {batch_id} is out of order: it holds rows that landed before those of another")
+
         # Two rows stand for a host's past: its last arrival, which may yet grow, and all before that.
-        past = self._last_arrivals.matching(batch, ["host"], before=batch_id).selectExpr(
+        past = earlier.selectExpr(
             "host", "stack(2, landed_us - 1, anchor_us, landed_us, newest_us) AS (landed_us, us)"
         )
         arrivals = materialise(arrival_anchors(batch.select(*past.columns).unionByName(past)))

@@ -19,6 +19,7 @@ from fleetgauge.streaming.job import StreamJob
 from fleetgauge.workspace import cached
 
 _OFFSETS_PER_ZONE = 10_000_000
+_POSITION = ["msg_partition", "msg_offset"]
 
 
 class TopicCopy(StreamJob):
@@ -65,13 +66,14 @@ class TopicIngest(_Ingest):
     def __init__(self, spark: SparkSession, folder: str, may_repeat: bool = True):
         origin = "msg_partition BIGINT, msg_offset BIGINT"
         super().__init__(spark, folder, "msg_value", origin, TABLES["metric_messages"])
-        self._taken = Archive(spark, f"{folder}/positions", f"{origin}, zone BIGINT", "zone") if may_repeat else None
+        position = f"{origin}, zone BIGINT"
+        self._taken = Archive(spark, f"{folder}/positions", position, "zone", "msg_offset") if may_repeat else None
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._taken is not None:
             zone = F.xxhash64("msg_partition", floor_to("msg_offset", _OFFSETS_PER_ZONE))
             earlier = self._taken.add(batch_id, batch.withColumn("zone", zone))
-            batch = batch.distinct().join(earlier, ["msg_partition", "msg_offset"], "left_anti")
+            batch = batch.dropDuplicates(_POSITION).join(earlier, _POSITION, "left_anti")
         super().store(batch, batch_id)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fleetgauge.analytics.ratio import summarise
 from fleetgauge.functions.times import ceil_to, from_micros, micros
 from fleetgauge.functions.units import ratio_in_out
-from fleetgauge.operators.joins import stream_lookup
+from fleetgauge.operators.joins import join_on, lookup, stream_lookup
 from fleetgauge.operators.samples import timed
-from fleetgauge.operators.trailing import TEN_MINUTES, newest_window
+from fleetgauge.operators.trailing import TEN_MINUTES, window_opening
 from fleetgauge.schemas import COUNTERS, NET_IN, NET_OUT, SUMMARY_FIELDS
 from fleetgauge.sources.commits import BatchTable, KeyedTable
 from fleetgauge.streaming.job import StreamJob
@@ -21,31 +21,50 @@ class HostRatios(StreamJob):
     """Append to ``summaries`` a new row for each host that a batch of landed samples touches.
 
     A window moves with its host's newest sample, which no watermark can express, and a busy host's
-    window is too large for one value in the state store. The samples still inside each window are
-    therefore rows of a table. Idle hosts keep theirs.
+    window is too large for one value in the state store. So each batch appends just its own samples
+    that lie in a window, and each host notes the batches that its window spans. Others are never
+    read again. Samples are added up where they lie, not shuffled by host. Idle hosts keep their window.
     """
 
     def __init__(self, spark: SparkSession, folder: str, length: timedelta = TEN_MINUTES):
         super().__init__(spark, folder)
         self._length = length
-        held = f"host STRING, ts TIMESTAMP_NTZ, {NET_IN} DOUBLE, {NET_OUT} DOUBLE"
-        self.windows = KeyedTable(spark, f"{folder}/windows", held, ["host"])
-        self.summaries = BatchTable(spark, f"{folder}/summaries", f"host STRING, {SUMMARY_FIELDS}")
+        sample = f"host STRING, ts TIMESTAMP_NTZ, {NET_IN} DOUBLE, {NET_OUT} DOUBLE"
+        summary = f"host STRING, {SUMMARY_FIELDS}"
+        self.samples = BatchTable(spark, f"{folder}/samples", sample)
+        self.summaries = BatchTable(spark, f"{folder}/summaries", summary)
+        self._latest = KeyedTable(spark, f"{folder}/latest", f"{summary}, batches ARRAY<BIGINT>", ["host"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed(stream).select("host", "ts", *COUNTERS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            known = batch.unionByName(self.windows.matching(batch, ["host"], before=batch_id))
-            with cached(newest_window(known, ["host"], self._length)) as windows:
-                self.windows.upsert(batch_id, windows)
-                self.summaries.append(batch_id, summarise(windows, ["host"]))
+        touched = batch.groupBy("host").agg(F.max("ts").alias("anchor_ts"))
+        known = join_on(touched, self._latest.read(before=batch_id), ["host"], "left")
+        with cached(batch), cached(known.withColumn("anchor_ts", F.greatest("anchor_ts", "window_end_ts"))) as hosts:
+            self.samples.append(batch_id, self._inside(batch, hosts))
+            continued = hosts.where(F.col("window_end_ts") > window_opening(F.col("anchor_ts"), self._length))
+            windows = self._inside(self.samples.read_batches({batch_id, *self._spanned(continued)}), hosts)
+            with cached(summarise(windows, ["host"], F.collect_set("batch_id").alias("batches"))) as summaries:
+                self.summaries.append(batch_id, summaries)
+                self._latest.upsert(batch_id, summaries)
 
     def current(self) -> DataFrame:
         """Each host's last summary."""
-        last = F.max_by(F.struct(*self.summaries.columns), "batch_id").alias("last")
-        return self.summaries.read().groupBy("host").agg(last).select("last.*")
+        return self._latest.read().drop("batches")
+
+    def held(self) -> DataFrame:
+        """The samples that are inside their host's window."""
+        hosts = self._latest.read().withColumn("anchor_ts", F.col("window_end_ts"))
+        return self._inside(self.samples.read_batches(self._spanned(hosts)), hosts)
+
+    def _inside(self, samples: DataFrame, hosts: DataFrame) -> DataFrame:
+        anchored = lookup(samples, hosts.select("host", "anchor_ts"), ["host"])
+        return anchored.where(F.col("ts") > window_opening(F.col("anchor_ts"), self._length))
+
+    @staticmethod
+    def _spanned(hosts: DataFrame) -> list[int]:
+        return [batch_id for (batch_id,) in hosts.select(F.explode("batches")).distinct().collect()]
 
 
 class SiteRatios(StreamJob):

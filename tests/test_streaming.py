@@ -14,11 +14,12 @@ from fleetgauge.sources.broker import FolderBroker, Subscription
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.staging import finished_files
 from fleetgauge.sources.tables import load
+from fleetgauge.streaming.archive import Archive
 from fleetgauge.streaming.backfill import feed_by_day
 from fleetgauge.streaming.delivery import DeliveryMatch, sightings
 from fleetgauge.streaming.filters import FirstCopies, LateRows
 from fleetgauge.streaming.hosts import LatestValues, PressureAlerts, SamplerSessions
-from fleetgauge.streaming.ingest import FileIngest, TopicIngest, TopicSummary
+from fleetgauge.streaming.ingest import FileIngest, TopicCopy, TopicIngest, TopicSummary
 from fleetgauge.streaming.ratio import HostRatios, SiteRatios
 from fleetgauge.streaming.sampler import FanOut, ShapeSamples
 from fleetgauge.streaming.senders import HeavySenders
@@ -100,7 +101,7 @@ def test_topic_ingest_and_summary(spark, rough_ride, awkward_dir):
 def test_host_ratios(rough_ride, awkward_dir):
     job = rough_ride(HostRatios, "raw_metrics")
     assert_matches_sql(job.current(), "stream_trailing_ratio", awkward_dir)
-    assert job.windows.read().count() == sum(row.points_count for row in job.current().collect())
+    assert job.held().count() == sum(row.points_count for row in job.current().collect())
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
@@ -277,3 +278,31 @@ def test_the_feed_has_a_summary_for_each_host_and_day_of_landing(spark, awkward_
         so_far = tuples(trailing_ratio(samples.where(f"date(landed_at) <= '{day}'"), ["host"]))
         expected = [(*row[:-1], pytest.approx(row[-1])) for row in so_far if row[0] in touched]
         assert tuples(job.summaries.read(batch_id, batch_id).drop("batch_id")) == expected
+
+
+def test_a_copied_topic_keeps_its_bytes_across_restarts(spark, rough_ride, awkward_dir):
+    job = rough_ride(TopicCopy, "metric_messages", source=lambda inbox: FolderBroker(str(inbox.path)).subscribe(spark))
+    assert_matches_sql(job.records.read().drop("batch_id"), "kafka_subscribe", awkward_dir)
+
+
+def test_the_rows_written_follow_the_batch_and_not_the_window(spark, tmp_path):
+    batches = [[sample(n) for n in range(500)], [sample(700)], [sample(1250)]]
+    job = run_batches(spark, tmp_path, HostRatios(spark, f"{tmp_path}/job"), "raw_metrics", batches)
+    assert tuples(job.summaries.read(), "batch_id", "points_count") == [(0, 500), (1, 400), (2, 2)]
+    assert job.samples.read(1).count() == 2
+    assert not any("batch_id=0" in file for file in job.held().inputFiles())
+
+
+def test_an_archive_reads_only_the_batches_that_overlap(spark, tmp_path):
+    def add(batch_id, *offsets):
+        archive = Archive(spark, f"{tmp_path}/past", "zone BIGINT, offset BIGINT", "zone", "offset")
+        return archive.add(batch_id, frame(spark, "zone BIGINT, offset BIGINT", [(0, n) for n in offsets]))
+
+    assert [add(n, 10 * n, 10 * n + 9).inputFiles() for n in range(4)] == [[]] * 4
+    assert tuples(add(4, 19), "offset") == [(10,), (19,)]
+
+
+def test_a_batch_out_of_landing_order_fails(spark, tmp_path):
+    batches = [[sample(700, landed=5)], [sample(0, landed=4)]]
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        run_batches(spark, tmp_path, LateRows(spark, f"{tmp_path}/job"), "raw_metrics", batches)
