@@ -54,6 +54,10 @@ def trailing_ratio(
     """Summarise the window that ends at each series' newest sample, ignoring any after ``as_of``."""
     samples = net_columns(samples, keys)
     if as_of is not None:
+        if "sample_date" in samples.columns:
+            samples = samples.where(F.col("sample_date") <= time_literal(as_of).cast("date"))
+        if "ts" not in samples.columns:
+            samples = samples.where(F.col("ts_text") <= as_of.isoformat(timespec="microseconds"))
         samples = with_time(samples).where(F.col("ts") <= time_literal(as_of))
     return summarise(newest_window(samples, keys, length), keys)
 

@@ -9,10 +9,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs import net_ratio
+from fleetgauge.operators.samples import standardise
+from fleetgauge.operators.trailing import newest_window
 from fleetgauge.plans import diagnosis, formats, ratio, reports, steps, streams, upkeep
-from fleetgauge.schemas import DEFAULT_INTERVAL_S, DEFAULT_TOPIC, TABLES
+from fleetgauge.schemas import COUNTERS, DEFAULT_INTERVAL_S, DEFAULT_TOPIC, TABLES
 from fleetgauge.session import build_session
 from fleetgauge.sources.broker import FolderBroker, KafkaBroker, Subscription
+from fleetgauge.sources.commits import empty_table
 from fleetgauge.sources.jdbc import Database
 from fleetgauge.sources.staging import finished_files
 from fleetgauge.sources.tables import append_table, bounded_reader, read_table
@@ -37,6 +40,10 @@ def available_plans() -> dict[str, Plan]:
 
 def _ratio(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the traffic summary of a sample table, taken as one series."""
+    if args.preview:
+        samples = standardise(read_table(spark, args.source), COUNTERS)
+        net_ratio.preview(samples, 5)
+        net_ratio.preview(newest_window(samples, length=args.length), 20)
     net_ratio.summarise_table(spark, args.source, args.result, args.length)
 
 
@@ -78,7 +85,14 @@ def _shape(spark: SparkSession, args: argparse.Namespace) -> None:
 def _fan_out(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a folder of readings, logging and publishing each by its host's settings."""
     broker = KafkaBroker(args.kafka) if args.kafka else None
-    _follow(FanOut(spark, args.result, read_table(spark, args.samplers), broker), _readings(spark, args), args)
+    samplers = read_table(spark, args.samplers) if args.samplers else empty_table(spark, TABLES["samplers"])
+    defaults = {
+        "metric_groups": args.metrics,
+        "log_output": args.output,
+        "kafka_enabled": args.topic is not None,
+        "kafka_topic": args.topic,
+    }
+    _follow(FanOut(spark, args.result, samplers, broker, defaults), _readings(spark, args), args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +149,8 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     packed = {"action": "store_true", "help": "the source is a Parquet table with one row per file"}
-    add("ratio", _ratio, window=True)
+    command = add("ratio", _ratio, window=True)
+    command.add_argument("--preview", action="store_true", help="first print the oldest samples of table and window")
 
     command = add("ratio-by", _ratio_by, window=True)
     command.add_argument("--keys", nargs="+", default=["host"], help="the columns that identify a series")
@@ -153,7 +168,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("shape", _shape, stream=True).add_argument("--metrics", help="a comma list of cpu, ram, disk and net (all)")
 
     command = add("fan-out", _fan_out, stream=True)
-    command.add_argument("--samplers", required=True, help="the table of each host's settings")
+    command.add_argument("--samplers", help="a table of each host's settings, which override the next three")
+    command.add_argument("--metrics", help="a comma list of cpu, ram, disk and net (all)")
+    command.add_argument("--output", help="the name of the log")
+    command.add_argument("--topic", help="publish to this topic; without it samples are only logged")
     command.add_argument("--kafka", help="bootstrap servers; without them messages go to a folder")
 
     command = add("ingest", _ingest, window=True, stream=True)

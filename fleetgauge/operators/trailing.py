@@ -29,6 +29,18 @@ def newest_time(samples: DataFrame) -> Column:
     return with_time(samples).agg(F.max("ts")).scalar()
 
 
+def _on_window_dates(samples: DataFrame, anchors: DataFrame, length: timedelta) -> DataFrame:
+    """The samples of the dates that some window touches, so that others are neither read nor parsed."""
+    if "ts" in samples.columns and "sample_date" not in samples.columns:
+        return samples
+    touched = F.sequence(window_opening(F.col("anchor_ts"), length).cast("date"), F.col("anchor_ts").cast("date"))
+    dates = [day for (day,) in anchors.select(F.explode(touched.cast("array<string>"))).distinct().collect()]
+    if "sample_date" in samples.columns:
+        return samples.where(F.col("sample_date").cast("string").isin(dates))
+    text = F.col("ts_text")
+    return samples.where((text >= min(dates, default="")) & F.left(text, F.lit(len("YYYY-MM-DD"))).isin(dates))
+
+
 def newest_window(samples: DataFrame, keys: Sequence[str] = (), length: timedelta = TEN_MINUTES) -> DataFrame:
     """The samples in their series' newest window, with ``ts`` and ``anchor_ts``.
 
@@ -40,5 +52,6 @@ def newest_window(samples: DataFrame, keys: Sequence[str] = (), length: timedelt
         return in_time_range(samples, window_opening(anchor, length), anchor).withColumn("anchor_ts", anchor)
     rows = with_time(samples).where("ts IS NOT NULL")
     anchors = materialise(rows.groupBy(*keys).agg(F.max("ts").alias("anchor_ts"), F.count("*").alias("row_count")))
-    anchored = lookup(rows, anchors.drop("row_count"), keys, counts=anchors)
+    candidates = with_time(_on_window_dates(samples, anchors, length)).where("ts IS NOT NULL")
+    anchored = lookup(candidates, anchors.drop("row_count"), keys, counts=anchors)
     return anchored.where(F.col("ts") > window_opening(F.col("anchor_ts"), length))

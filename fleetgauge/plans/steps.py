@@ -8,6 +8,7 @@ from fleetgauge.functions import times, units
 from fleetgauge.functions.logblocks import format_block
 from fleetgauge.functions.messages import encode_message
 from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import join_on
 from fleetgauge.operators.samples import with_time
 from fleetgauge.operators.shaping import accepted, decode, mask_groups, shape
 from fleetgauge.operators.trailing import newest_window
@@ -138,8 +139,10 @@ def avg_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a run would write a summary for each host: it writes none without a valid time."""
-    hosts = with_time(load(spark, data_dir, "raw_metrics")).groupBy("host")
-    return hosts.agg(F.count("*").alias("rows_loaded"), (F.count("ts") > 0).alias("has_summary"))
+    samples = load(spark, data_dir, "raw_metrics")
+    hosts = samples.groupBy("host").agg(F.count("*").alias("rows_loaded"))
+    summarised = join_on(hosts, ratio.trailing_ratio(samples, ["host"]), ["host"], "left")
+    return summarised.select("host", "rows_loaded", F.isnotnull("points_count").alias("has_summary"))
 
 
 def summary_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:

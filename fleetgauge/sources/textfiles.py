@@ -71,7 +71,16 @@ def _percent_decoded(text: Column) -> Column:
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256)).alias("_digest")
+    return F.unhex(F.sha2(_unmarked(), 256)).alias("_digest")
+
+
+def _unmarked() -> Column:
+    """The text without leading byte order marks, one of which a reader drops at the start of a file."""
+    return F.ltrim("text", F.lit("\ufeff"))
+
+
+def _tally(digests: DataFrame) -> tuple:
+    return digests.agg(F.count("*"), F.sum(F.xxhash64("_digest").cast("decimal(28)"))).first()
 
 
 def write_labelled(records: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -83,7 +92,8 @@ def write_labelled(records: DataFrame, path: str, partition_by: Sequence[str] =
     with cached(records):
         writer = records.select("text", *partition_by).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
         writer.partitionBy(list(partition_by)).text(path)
-        records.select(_digest(), *labels).write.parquet(f"{path}/{_LABELS}/index")
+        marks = F.left("text", F.length("text") - F.length(_unmarked())).alias("_marks")
+        records.select(_digest(), marks, *labels).write.parquet(f"{path}/{_LABELS}/index")
 
 
 def append_labelled(records: DataFrame, path: str, extension: str = ".txt") -> None:
@@ -102,6 +112,7 @@ def read_labelled(spark: SparkSession, path: str, labels: str, opener: str = "")
     """Read a labelled folder back: the label columns in the schema ``labels``, and ``text``.
 
     A record is a line or, if it spans lines, all from one line that starts with ``opener`` to the next.
+    The text must hold exactly the records that were written, or the read fails.
     """
     loads = [f"{path}/{name}" for name in Folder(spark, path).names() if not name.startswith(("_", "."))]
     if not loads:
@@ -110,6 +121,11 @@ def read_labelled(spark: SparkSession, path: str, labels: str, opener: str = "")
     if opener:
         text = F.concat(F.lit(opener), F.btrim(text, F.lit(f"{opener}\n")))
     texts = spark.read.text(loads, lineSep=f"\n{opener}", recursiveFileLookup=True).select(text.alias("text"))
-    index = spark.read.schema(f"_digest BINARY, {labels}").parquet(*[f"{load}/{_LABELS}/index" for load in loads])
+    reader = spark.read.schema(f"_digest BINARY, _marks STRING, {labels}")
+    index = reader.parquet(*[f"{load}/{_LABELS}/index" for load in loads])
+    if _tally(texts.select(_digest())) != _tally(index):
+        raise OSError(f"the text in {path} is not what was written: records are lost, repeated or changed")
     # Equal records share a digest; the index says how many of them each host wrote.
-    return salted_join(index, texts.distinct().select(_digest(), "text"), ["_digest"]).drop("_digest")
+    stored = texts.select(_unmarked().alias("text")).distinct().select(_digest(), "text")
+    labelled = salted_join(index, stored, ["_digest"])
+    return labelled.withColumn("text", F.concat_ws("", "_marks", "text")).drop("_digest", "_marks")

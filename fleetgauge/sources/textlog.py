@@ -15,7 +15,7 @@ def to_blocks(samples: DataFrame, *labels: str) -> DataFrame:
     return samples.select(*labels, format_block("ts", metrics).alias("text"))
 
 
-def append_log(samples: DataFrame, output: str = STDOUT) -> None:
+def append_log(samples: DataFrame, output: str) -> None:
     """Append one block per sample to the log folder ``output``, or print them if it is 'stdout'.
 
     Printing is for watching a few hosts. It fetches one partition at a time.

@@ -38,10 +38,19 @@ class FanOut(StreamJob):
 
     Every log, 'stdout' included, is a subfolder of ``logs``. Without a ``broker``, messages go to
     the folder ``outbox``. Folders get each reading exactly once, and Kafka at least once.
+    ``defaults`` gives values, by column of ``samplers``, for the settings that a host leaves open.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, samplers: DataFrame, broker: Broker | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        samplers: DataFrame,
+        broker: Broker | None = None,
+        defaults: dict | None = None,
+    ):
         super().__init__(spark, folder)
+        self._defaults = {name: F.coalesce(name, F.lit(value)) for name, value in (defaults or {}).items()}
         self._logs = BatchFolders(spark, f"{folder}/logs")
         self._outbox = FolderBroker(f"{folder}/outbox")
         self._broker = broker or self._outbox
@@ -54,7 +63,8 @@ class FanOut(StreamJob):
         # A destination is free text. It only lends its name to a subfolder, and is never used as a path.
         legible = "right(regexp_replace(destination, '[^A-Za-z0-9.]', '_'), 64)"
         subfolder = F.expr(f"concat({legible}, '-', crc32(destination))")
-        with cached(mask_groups(lookup(batch, self._settings, ["host"], "left"))) as samples:
+        configured = lookup(batch, self._settings, ["host"], "left").withColumns(self._defaults)
+        with cached(mask_groups(configured)) as samples:
             routed = samples.withColumn("destination", F.coalesce("log_output", F.lit(STDOUT)))
             blocks = to_blocks(routed.withColumn("log", subfolder), "log", "destination", "host")
             self._logs.write_once(batch_id, lambda path: write_labelled(blocks, path, partition_by=["log"]))

@@ -98,3 +98,17 @@ def test_plan(spark, awkward_dir, tmp_path, capsys):
     assert "never_seen" in capsys.readouterr().out
     main(["plan", "run_report", awkward_dir, f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+
+
+def test_ratio_with_previews(run, samples, tmp_path, capsys):
+    append_table(samples, f"{tmp_path}/in")
+    assert run("ratio", f"{tmp_path}/in", "--preview").count() == 1
+    assert capsys.readouterr().out.count("|row_no|") == 2
+
+
+def test_fan_out_with_one_set_of_settings(run, tmp_path):
+    readings = filled(tmp_path, "readings", [READING])
+    sent = run("fan-out", readings, "--once", "--metrics", "cpu", "--topic", "trial", "--output", "all", table="outbox")
+    value = b'{"timestamp": "2024-03-31T02:00:00", "cpu_load_percent": 1.5}'
+    assert tuples(sent, "topic", "value") == [("trial", value)]
+    assert len(list(tmp_path.glob("out/logs/*/log=all-*"))) == 1
