@@ -1,11 +1,10 @@
 """Folders of text files, and the hosts that their lines belong to.
 
 None of the text formats has a place for the host. Incoming files name it in a ``host=<name>``
-folder, or arrive packed as a Parquet table with one row per file. Exports keep it in an index
-beside the text, so that a fleet of any size makes a few large files and not a folder per host.
+folder, or arrive packed as a Parquet table with one row per file. This library's own exports hold
+many hosts in a file, and keep them as labels beside it.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,17 +12,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fleetgauge.operators.joins import salted_join
-from fleetgauge.sources.commits import empty_table
-from fleetgauge.sources.filesystem import Folder
+from fleetgauge.sources.labelled import LOAD_NAME, check_sizes, is_load, loads_in, read_records
 from fleetgauge.sources.tables import bounded_reader
-from fleetgauge.workspace import cached
 
 _PACKED_FILES = "file_path STRING, host STRING, file_text STRING"
-_LABELS = "_labels"
-
-# About 100 MB of the longest records, so that a log can still be read whole.
-_RECORDS_PER_FILE = 400_000
 
 
 @dataclass(frozen=True)
@@ -35,26 +27,29 @@ class TextFiles:
     suffix: str = ""
 
     def whole(self, spark: SparkSession) -> DataFrame:
-        """``file_path``, ``host`` and ``file_text`` of each file."""
+        """``file_path``, ``host`` and ``file_text`` of each file. An exported file has no one host."""
         if self.packed:
             return self._packed(spark.read)
         return self._loose(spark.read.option("wholetext", True), F.col("value").alias("file_text"))
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """``file_path``, ``host`` and ``line`` of each line that is not empty."""
-        return self._lines(spark.read)
+        """``file_path``, ``host`` and ``line`` of each line that is not empty. Exports to ``path`` keep their hosts."""
+        lines = self._lines(spark.read)
+        loads = [] if self.packed else loads_in(spark, self.path)
+        if not loads:
+            return lines
+        check_sizes(spark, loads)
+        return _relabelled(lines, loads).where(F.col("file_path").endswith(self.suffix))
 
     def stream_lines(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        """Like :meth:`lines`, as the files appear, taking at most ``max_files`` per batch."""
+        """The lines as the files appear, at most ``max_files`` per batch. Exports need :func:`with_exported_hosts`."""
         return self._lines(bounded_reader(spark, max_files))
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.packed:
-            line = F.explode(F.split("file_text", r"\r?\n")).alias("line")
-            lines = self._packed(reader).select("file_path", "host", line)
-        else:
-            lines = self._loose(reader.option("lineSep", "\n"), F.regexp_replace("value", r"\r\z", "").alias("line"))
-        return lines.where("line != ''")
+            return _split_lines(self._packed(reader), "file_text")
+        line = F.regexp_replace("value", r"\r\z", "").alias("line")
+        return self._loose(reader.option("lineSep", "\n"), line).where("line != ''")
 
     def _packed(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.schema(_PACKED_FILES).parquet(self.path).where(F.col("file_path").endswith(self.suffix))
@@ -66,66 +61,27 @@ class TextFiles:
         return files.load(self.path).select(path.alias("file_path"), _percent_decoded(host).alias("host"), text)
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def with_exported_hosts(batch: DataFrame) -> DataFrame:
+    """A batch of ``stream_lines`` in which exported lines have their hosts. Runs one job to name its files."""
+    spark = batch.sparkSession
+    load = F.regexp_extract("file_path", rf"(.*/{LOAD_NAME})/", 1).alias("load")
+    load_of = dict(batch.select("file_path").distinct().select("file_path", load).where("load != ''").collect())
+    loads = {path for path in set(load_of.values()) if is_load(spark, path)}
+    files = [file for file, path in load_of.items() if path in loads]
+    return _relabelled(batch, sorted(loads), files) if files else batch
+
+
+def _relabelled(lines: DataFrame, loads: Sequence[str], files: Sequence[str] = ()) -> DataFrame:
+    """Replace those ``lines`` that stem from ``loads`` by the loads' own, which have hosts."""
+    records = read_records(lines.sparkSession, loads, "host STRING", files)
+    exported = _split_lines(records.withColumn("file_path", _percent_decoded(F.col("file_uri"))), "text")
+    load_name = F.regexp_extract("file_path", rf".*/({LOAD_NAME})/", 1)
+    return lines.where(~load_name.isin([load.rpartition("/")[2] for load in loads])).unionByName(exported)
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(_unmarked(), 256)).alias("_digest")
-
-
-def _unmarked() -> Column:
-    """The text without leading byte order marks, one of which a reader drops at the start of a file."""
-    return F.ltrim("text", F.lit("\ufeff"))
-
-
-def _tally(digests: DataFrame) -> tuple:
-    return digests.agg(F.count("*"), F.sum(F.xxhash64("_digest").cast("decimal(28)"))).first()
-
-
-def write_labelled(records: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the column ``text`` to new UTF-8 files, each record followed by a line feed.
-
-    The other columns go to a hidden Parquet index, one row per record, under the text's digest.
-    """
-    labels = [name for name in records.columns if name != "text"]
-    with cached(records):
-        writer = records.select("text", *partition_by).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
-        writer.partitionBy(list(partition_by)).text(path)
-        marks = F.left("text", F.length("text") - F.length(_unmarked())).alias("_marks")
-        records.select(_digest(), marks, *labels).write.parquet(f"{path}/{_LABELS}/index")
-
-
-def append_labelled(records: DataFrame, path: str, extension: str = ".txt") -> None:
-    """Add records to a labelled folder. Readers see all of them or none, and never a partial file."""
-    spark = records.sparkSession
-    with Folder(spark, path).publishing(f"load-{uuid.uuid4().hex}") as pending:
-        write_labelled(records, pending)
-        if extension != ".txt":
-            written = Folder(spark, pending)
-            for name in written.names():
-                if name.endswith(".txt"):
-                    written.rename(name, name.removesuffix(".txt") + extension)
-
-
-def read_labelled(spark: SparkSession, path: str, labels: str, opener: str = "") -> DataFrame:
-    """Read a labelled folder back: the label columns in the schema ``labels``, and ``text``.
-
-    A record is a line or, if it spans lines, all from one line that starts with ``opener`` to the next.
-    The text must hold exactly the records that were written, or the read fails.
-    """
-    loads = [f"{path}/{name}" for name in Folder(spark, path).names() if not name.startswith(("_", "."))]
-    if not loads:
-        return empty_table(spark, f"{labels}, text STRING")
-    text = F.col("value")
-    if opener:
-        text = F.concat(F.lit(opener), F.btrim(text, F.lit(f"{opener}\n")))
-    texts = spark.read.text(loads, lineSep=f"\n{opener}", recursiveFileLookup=True).select(text.alias("text"))
-    reader = spark.read.schema(f"_digest BINARY, _marks STRING, {labels}")
-    index = reader.parquet(*[f"{load}/{_LABELS}/index" for load in loads])
-    if _tally(texts.select(_digest())) != _tally(index):
-        raise OSError(f"the text in {path} is not what was written: records are lost, repeated or changed")
-    # Equal records share a digest; the index says how many of them each host wrote.
-    stored = texts.select(_unmarked().alias("text")).distinct().select(_digest(), "text")
-    labelled = salted_join(index, stored, ["_digest"])
-    return labelled.withColumn("text", F.concat_ws("", "_marks", "text")).drop("_digest", "_marks")
+def _split_lines(texts: DataFrame, column: str) -> DataFrame:
+    return texts.select("file_path", "host", F.explode(F.split(column, r"\r?\n")).alias("line")).where("line != ''")
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.columns import named
 from fleetgauge.functions.logblocks import block_fields, format_block, split_blocks
 from fleetgauge.schemas import METRICS, STDOUT
-from fleetgauge.sources.textfiles import append_labelled, read_labelled
+from fleetgauge.sources.labelled import append_labelled, read_labelled
+
+BLOCK_OPENER = "["
 
 
 def to_blocks(samples: DataFrame, *labels: str) -> DataFrame:
@@ -24,12 +26,12 @@ def append_log(samples: DataFrame, output: str) -> None:
         for block in to_blocks(samples).toLocalIterator():
             print(block.text)
     else:
-        append_labelled(to_blocks(samples, "host", "ts"), output)
+        append_labelled(to_blocks(samples, "host", "ts"), output, opener=BLOCK_OPENER)
 
 
 def read_log(spark: SparkSession, folder: str, labels: str = "host STRING, ts TIMESTAMP_NTZ") -> DataFrame:
     """The blocks in a log folder that this library wrote: their labels and ``log_block``."""
-    return read_labelled(spark, folder, labels, opener="[").withColumnRenamed("text", "log_block")
+    return read_labelled(spark, folder, labels).withColumnRenamed("text", "log_block")
 
 
 def parse_logs(files: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from fleetgauge.functions.delimited import as_field, join_fields, number_field,
 from fleetgauge.functions.times import parse_time, time_text
 from fleetgauge.operators.samples import with_time
 from fleetgauge.schemas import METRICS
+from fleetgauge.sources.labelled import append_labelled, read_labelled
 from fleetgauge.sources.tables import append_table
-from fleetgauge.sources.textfiles import TextFiles, append_labelled, read_labelled
+from fleetgauge.sources.textfiles import TextFiles
 
 # Characters that would spoil a host name in a line. They are percent-encoded, the percent sign first.
 _HOST_ESCAPES = "%+\\\x01\r\n"

@@ -11,8 +11,8 @@ from fleetgauge.operators.shaping import as_sent, chosen_metrics, decode, mask_g
 from fleetgauge.schemas import DEFAULT_TOPIC, METRICS, STDOUT
 from fleetgauge.sources.broker import Broker, FolderBroker, to_records
 from fleetgauge.sources.commits import BatchFolders, BatchTable
-from fleetgauge.sources.textfiles import write_labelled
-from fleetgauge.sources.textlog import read_log, to_blocks
+from fleetgauge.sources.labelled import write_labelled
+from fleetgauge.sources.textlog import BLOCK_OPENER, read_log, to_blocks
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.workspace import cached
 
@@ -67,7 +67,7 @@ class FanOut(StreamJob):
         with cached(mask_groups(configured)) as samples:
             routed = samples.withColumn("destination", F.coalesce("log_output", F.lit(STDOUT)))
             blocks = to_blocks(routed.withColumn("log", subfolder), "log", "destination", "host")
-            self._logs.write_once(batch_id, lambda path: write_labelled(blocks, path, partition_by=["log"]))
+            self._logs.write_once(batch_id, lambda path: write_labelled(blocks, path, ["log"], BLOCK_OPENER))
             topic = F.coalesce("kafka_topic", F.lit(DEFAULT_TOPIC))
             self._broker.publish(to_records(samples.where("kafka_enabled"), topic), batch_id)
 

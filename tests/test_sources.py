@@ -7,12 +7,14 @@ from types import SimpleNamespace
 from urllib.parse import quote
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.joins import BROADCAST_SETTING
 from fleetgauge.operators.shaping import shape
 from fleetgauge.plans.formats import hive_text_export
 from fleetgauge.schemas import METRIC_FIELDS, METRICS
-from fleetgauge.sources import staging, textlog, warehouse
+from fleetgauge.sources import labelled, staging, textlog, warehouse
 from fleetgauge.sources.broker import FolderBroker, KafkaBroker, Subscription, from_kafka, to_records
 from fleetgauge.sources.commits import BatchTable, KeyedTable
 from fleetgauge.sources.textfiles import TextFiles
@@ -135,6 +137,46 @@ def test_exported_messages_are_finished_staging_files(spark, tmp_path):
     assert tuples(staging.finished_files(str(tmp_path)).lines(spark), "line") == [(message,)]
 
 
+def test_a_replayed_export_keeps_its_hosts_beside_other_files(spark, tmp_path):
+    folder = tmp_path / "sent 100%"
+    staging.export_messages(frame(spark, "raw_metrics", [sample(0, host=host) for host in ("a", "b", None)]), str(folder))
+    (folder / "host=c").mkdir()
+    (folder / "host=c" / "own.json").write_text("{}")
+    assert tuples(staging.finished_files(str(folder)).lines(spark), "host") == [(None,), ("a",), ("b",), ("c",)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_labels_follow_their_records_over_tasks_files_and_subfolders(
+    spark, tmp_path, configure, monkeypatch, broadcast_bytes
+):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    monkeypatch.setattr(labelled, "_RECORDS_PER_FILE", 7)
+    columns = ["id", "concat('log', id % 2) AS log", "concat('[', id * 7 % 11, '\\n  more') AS text"]
+    records = spark.range(0, 100, numPartitions=3).selectExpr(*columns)
+    labelled.write_labelled(records, f"{tmp_path}/batch_id=0", ["log"], opener="[")
+    found = labelled.read_labelled(spark, str(tmp_path), "id BIGINT, log STRING")
+    assert tuples(found) == tuples(records)
+    assert ("hashpartitioning" in found._jdf.queryExecution().executedPlan().toString()) == (broadcast_bytes == 0)
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda file, lines: file.write_text("".join(lines[1:])),
+        lambda file, lines: file.write_text("".join(reversed(lines))),
+        lambda file, lines: file.write_text(""),
+        lambda file, lines: file.with_name("extra.txt").write_text(lines[0]),
+    ],
+    ids=["lost line", "swapped lines", "emptied file", "extra file"],
+)
+def test_a_damaged_export_fails_to_read(spark, tmp_path, damage):
+    warehouse.export_samples(frame(spark, "raw_metrics", [sample(0), sample(1, host="b")]).coalesce(1), str(tmp_path))
+    (file,) = tmp_path.glob("load-*/part-*.txt")
+    damage(file, file.read_text().splitlines(keepends=True))
+    with pytest.raises((OSError, SparkRuntimeException), match="not what was written"):
+        warehouse.read_exported_samples(spark, str(tmp_path)).count()
+
+
 def test_the_log_keeps_earlier_blocks_and_tells_equal_ones_apart(spark, tmp_path):
     textlog.append_log(cpu_samples(spark, "a", None), str(tmp_path))
     textlog.append_log(cpu_samples(spark, "a"), str(tmp_path))
