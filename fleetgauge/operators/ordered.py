@@ -4,6 +4,9 @@ A window partitioned by host alone would sort a busy host's entire history in on
 series is cut into short slices of time that are processed in parallel, and only a row or two per
 slice goes through a window over the whole series. Inputs have one row per instant, so a slice is
 bounded by its width and the second step by the span of time, however many rows a host sends.
+
+A burst can still crowd one slice. Where rows are counted first, such a slice is cut into single
+seconds, which hold a million instants at most.
 """
 
 from collections.abc import Sequence
@@ -12,11 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import SECOND, floor_to
+from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.measures import Measures, aggregated, merged, merged_over, tally, values
 from fleetgauge.workspace import materialise
 
 SLICE_SETTING = "spark.fleetgauge.sliceSeconds"
+BURST_SETTING = "spark.fleetgauge.splitHostBursts"
+
 _SLICE_SECONDS = (600, 300, 120, 60)
+_NEVER_CROWDED_ROWS = 5_000
+_ALWAYS_CROWDED_ROWS = 2_000_000
 
 
 def slice_width(spark: SparkSession) -> int:
@@ -30,6 +38,37 @@ def slice_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_SETTING, str(fitting))) * SECOND
 
 
+def crowded_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys, ``_slice`` and ``row_count`` of the slices with more than one task's share of the rows, if any.
+
+    Counting takes a pass over the rows. It is always made without ``keys``, where a whole fleet's
+    samples share the slices, and with them if ``spark.fleetgauge.splitHostBursts`` is true.
+    """
+    settings = sliced.sparkSession.conf
+    if keys and settings.get(BURST_SETTING, "false").lower() != "true":
+        return None
+    counts = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("row_count"))
+    share = counts.agg(F.sum("row_count")).scalar() / int(settings.get("spark.sql.shuffle.partitions"))
+    limit = F.least(F.greatest(share, F.lit(_NEVER_CROWDED_ROWS)), F.lit(_ALWAYS_CROWDED_ROWS))
+    crowded = materialise(counts.where(F.col("row_count") > limit))
+    return None if crowded.isEmpty() else crowded
+
+
+def with_crowding(sliced: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_crowded``: whether the row lies in one of the :func:`crowded_slices`."""
+    marks = crowded.select(*keys, "_slice", F.lit(True).alias("_crowded"))
+    return lookup(sliced, marks, [*keys, "_slice"], "left", counts=crowded).fillna(False, "_crowded")
+
+
+def _with_slices(series: DataFrame, keys: Sequence[str], order: str, width: int | None = None) -> DataFrame:
+    sliced = series.withColumn("_slice", floor_to(order, width or slice_width(series.sparkSession)))
+    crowded = None if width else crowded_slices(sliced, keys)
+    if crowded is None:
+        return sliced
+    start = F.when(F.col("_crowded"), floor_to(order, SECOND)).otherwise(F.col("_slice"))
+    return with_crowding(sliced, crowded, keys).withColumn("_slice", start).drop("_crowded")
+
+
 def with_previous(
     series: DataFrame,
     keys: Sequence[str],
@@ -41,7 +80,7 @@ def with_previous(
 
     ``order`` is a number that is unique within the series that ``keys`` identify.
     """
-    sliced = series.withColumn("_slice", floor_to(order, width or slice_width(series.sparkSession)))
+    sliced = _with_slices(series, keys, order, width)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
     in_series = Window.partitionBy(*keys).orderBy(order)
     lags = {f"prev_{name}": F.lag(name) for name in (order, *columns)}
@@ -69,8 +108,7 @@ def with_running(
 
     ``series`` is read twice, so materialise it if it is costly.
     """
-    sliced = series.withColumn("_slice", floor_to(order, slice_width(series.sparkSession)))
-    return _running(sliced, keys, measures, order, include_current)
+    return _running(_with_slices(series, keys, order), keys, measures, order, include_current)
 
 
 def runs(
@@ -84,7 +122,7 @@ def runs(
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("us")
     neighbours = {f"prev_{name}": F.lag(name).over(in_slice) for name in columns}
     pieces = materialise(
-        series.withColumn("_slice", floor_to("us", slice_width(series.sparkSession)))
+        _with_slices(series, keys, "us")
         .withColumns({**neighbours, "next_us": F.lead("us").over(in_slice)})
         .withColumn("_piece", F.count_if(breaks).over(in_slice))
         .groupBy(*keys, "_slice", "_piece")

@@ -9,6 +9,8 @@ dense series. Here a window is put together from three parts, each a running agg
 
 For the tail, every instant is echoed one window length later, at the moment when it leaves the
 window. Nothing is ever subtracted, so one huge value cannot blur the windows that follow it.
+
+A slice that a burst crowds is cut into seconds, each of which is handed the head before it and the tail after it.
 """
 
 import math
@@ -19,7 +21,19 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import SECOND, floor_to
 from fleetgauge.operators.measures import Measures, merged, merged_over, values
-from fleetgauge.operators.ordered import slice_width
+from fleetgauge.operators.ordered import crowded_slices, slice_width, with_crowding
+
+
+def _cut_into_seconds(timeline: DataFrame, crowded: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Add ``_second``, null outside ``crowded`` slices, and two rows without a time for each: its head and its tail."""
+    cut = with_crowding(timeline, crowded, keys).withColumn("_second", F.when(F.col("_crowded"), floor_to("us", SECOND)))
+    sides = cut.where("_crowded").withColumn("_side", F.expr("explode(array(false, true))"))
+    own = {name: F.when(F.col("_echo") == F.col("_side"), F.col(name)) for name in measures}
+    totals = sides.withColumns(own).groupBy(*keys, "_slice", "_second", F.col("_side").alias("_echo"))
+    outwards = Window.partitionBy(*keys, "_slice", "_echo").orderBy(F.expr("if(_echo, -_second, _second)"))
+    beyond = merged_over(measures, outwards.rowsBetween(Window.unboundedPreceding, -1))
+    carried = totals.agg(*merged(measures)).withColumns(beyond)
+    return cut.drop("_crowded").unionByName(carried, allowMissingColumns=True)
 
 
 def with_trailing(
@@ -27,8 +41,8 @@ def with_trailing(
 ) -> DataFrame:
     """Add each measure over ``(us - length, us]``, or over ``[us - length, us)`` without the current row.
 
-    ``series`` has one row per keys and ``us``, and is read twice. ``length`` is a whole number of
-    seconds, given in microseconds. A measure over no values is null.
+    ``series`` has one row per keys and ``us``, and is read more than once. ``length`` is a whole
+    number of seconds, given in microseconds. A measure over no values is null.
     """
     if length <= 0 or length % SECOND:
         raise ValueError("a sliding window must last a whole, positive number of seconds")
@@ -40,18 +54,24 @@ def with_trailing(
         .withColumn("us", F.expr(f"if(_echo, us + {length}, us)"))
         .withColumn("_slice", floor_to("us", width))
     )
+    crowded = crowded_slices(timeline, keys)
     if width < length:
         whole_slices = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(width - length, -1)
         slice_totals = rows.groupBy(*keys, floor_to("us", width).alias("_slice")).agg(*merged(measures))
         middles = slice_totals.withColumns({**merged_over(measures, whole_slices), "_echo": F.lit(False)})
         timeline = middles.unionByName(timeline, allowMissingColumns=True).select(*timeline.columns)
 
-    # A middle row has no time and sorts first. The tie order decides which bound is the closed one.
+    piece = [*keys, "_slice"]
+    if crowded is not None:
+        timeline = _cut_into_seconds(timeline, crowded, keys, measures)
+        piece.append("_second")
+
+    # Rows without a time sort first. The tie order decides which bound is the closed one.
     echo = F.col("_echo")
     tie = ~echo if include_current else echo
-    in_slice = Window.partitionBy(*keys, "_slice")
+    in_slice = Window.partitionBy(*piece)
     head = in_slice.orderBy("us", tie).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    tail = in_slice.orderBy(F.desc("us"), tie.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    tail = in_slice.orderBy(F.desc_nulls_first("us"), tie.desc()).rowsBetween(Window.unboundedPreceding, 0)
     parts, windows = {}, {}
     for name, measure in measures.items():
         parts[f"_head_{name}"] = measure.combine(F.when(~echo, F.col(name))).over(head)
@@ -61,5 +81,5 @@ def with_trailing(
         timeline.withColumns(parts)
         .where("NOT _echo AND us IS NOT NULL")
         .withColumns(windows)
-        .drop("_slice", "_echo", *parts)
+        .drop("_slice", "_second", "_echo", *parts)
     )

@@ -9,8 +9,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import MINUTE, SECOND
-from fleetgauge.operators import joins
+from fleetgauge.analytics.ratio import ratio_history
+from fleetgauge.functions.times import MINUTE, SECOND, from_micros
+from fleetgauge.operators import joins, ordered
 from fleetgauge.operators.components import connected_components
 from fleetgauge.operators.intervals import BLOCK, blocks_holding, blocks_tiling, over_intervals
 from fleetgauge.operators.measures import highest, lowest, tally, total
@@ -23,9 +24,14 @@ SERIES = "host STRING, us BIGINT, value BIGINT"
 HOSTS = (None, "", "a")
 
 
-@pytest.fixture(params=[1, 45, 600])
-def any_slices(request, configure):
-    configure(SLICE_SETTING, request.param)
+@pytest.fixture(params=[1, 45, 600, "some crowded"])
+def any_slices(request, configure, monkeypatch):
+    if request.param == "some crowded":
+        configure(SLICE_SETTING, 60)
+        configure(ordered.BURST_SETTING, True)
+        monkeypatch.setattr(ordered, "_ALWAYS_CROWDED_ROWS", 3)
+    else:
+        configure(SLICE_SETTING, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -198,3 +204,18 @@ def test_one_series_is_spread_over_all_tasks(spark, configure, operator):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     series = spark.range(86_400).selectExpr("if(id = 0, 'idle', 'busy') AS host", f"id * {SECOND} AS us")
     assert largest_task_share(operator(series)) < 0.25
+
+
+def test_a_burst_of_one_minute_is_spread_over_all_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counters = [F.lit(6.0).alias("net_in_total_mb"), F.lit(3.0).alias("net_out_total_mb")]
+    history = ratio_history(spark.range(60_000).select(from_micros(F.col("id") * 1000).alias("ts"), *counters))
+    assert largest_task_share(history) < 0.3
+    assert tuples(history, "points_count", "avg_ratio_in_out") == [(n + 1, 2.0) for n in range(60_000)]
+
+
+def test_the_burst_of_one_host_is_spread_on_request(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure(ordered.BURST_SETTING, True)
+    series = spark.range(60_000).selectExpr("if(id = 0, 'idle', 'busy') AS host", "id * 1000 AS us")
+    assert largest_task_share(with_previous(series, ["host"])) < 0.3
