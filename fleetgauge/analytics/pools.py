@@ -18,6 +18,8 @@ from fleetgauge.workspace import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_CELLS_PER_STEP = 2**20
+
 
 def _load_matrix(hosts: pd.DataFrame) -> np.ndarray:
     """The loads as hosts by slots, NaN where a host has none."""
@@ -28,26 +30,39 @@ def _load_matrix(hosts: pd.DataFrame) -> np.ndarray:
     return matrix
 
 
-def _exact_correlation(pair: np.ndarray) -> float:
-    shared = pair[:, ~np.isnan(pair).any(axis=0)]
-    return np.corrcoef(shared)[0, 1] if np.ptp(shared, axis=1).min() >= FLAT_SPAN else np.nan
+def _paired_correlations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The correlation of each row of ``left`` with the same row of ``right``, centred on their shared slots."""
+    sides = np.where(np.isnan(left + right), np.nan, [left, right])
+    varies = (np.nanmax(sides, axis=2) - np.nanmin(sides, axis=2) >= FLAT_SPAN).all(axis=0)
+    a, b = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
+    spread = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+    return (a * b).sum(axis=1) / np.where(varies, spread, np.nan)
 
 
-def _correlations(matrix: np.ndarray) -> np.ndarray:
-    """The correlation of every two rows over their shared slots; NaN if these are too few or flat."""
+def _centred(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row less its mean, and ones where it has a load. A flat row counts as having none."""
     varies = np.nanmax(matrix, axis=1) - np.nanmin(matrix, axis=1) >= FLAT_SPAN
-    present = (~np.isnan(matrix) & varies[:, None]).astype(float)
-    centred = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
-    shared, sums, squares = present @ present.T, centred @ present.T, centred**2 @ present.T
+    present = ~np.isnan(matrix) & varies[:, None]
+    return np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True)), present.astype(float)
+
+
+def _correlations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each row of ``left`` correlated with each of ``right`` over their shared slots; NaN if too few or flat."""
+    (a, in_a), (b, in_b) = _centred(left), _centred(right)
+    shared = in_a @ in_b.T
+    sums, squares = np.array([a @ in_b.T, in_a @ b.T]), np.array([a**2 @ in_b.T, in_a @ (b**2).T])
     with np.errstate(divide="ignore", invalid="ignore"):
         scatter = squares - sums**2 / shared
-        result = (centred @ centred.T - sums * sums.T / shared) / np.sqrt(scatter * scatter.T)
+        result = (a @ b.T - sums.prod(axis=0) / shared) / np.sqrt(scatter.prod(axis=0))
 
     # Where a series is almost flat over the shared slots, the sums above cancel and cannot be trusted.
-    cancelled = scatter <= 1e-6 * squares + shared * FLAT_SPAN**2
+    cancelled = (scatter <= 1e-6 * squares + shared * FLAT_SPAN**2).any(axis=0)
     enough = shared >= MIN_SHARED_SLOTS
-    for a, b in np.argwhere(np.triu(enough & (cancelled | cancelled.T), 1)):
-        result[a, b] = result[b, a] = _exact_correlation(matrix[[a, b]])
+    doubtful = np.argwhere(enough & cancelled)
+    step = max(_CELLS_PER_STEP // left.shape[1], 1)
+    for start in range(0, len(doubtful), step):
+        rows, columns = doubtful[start : start + step].T
+        result[rows, columns] = _paired_correlations(left[rows], right[columns])
     return np.where(enough, result, np.nan)
 
 
@@ -69,9 +84,12 @@ def load_sharing_groups(
 
     def spanning_edges(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("host")
-        hosts = tile["host"].to_numpy()
-        linked = np.round(_correlations(_load_matrix(tile)), 6) >= min_correlation
-        return pd.DataFrame({"host": hosts, "linked_to": hosts[_first_reachable(linked)]})
+        hosts, block, loads = tile["host"].to_numpy(), tile["own"].to_numpy(), _load_matrix(tile)
+        # Pairs within a block belong to the tile that holds only this block.
+        left, right = block == block.min(), block == block.max()
+        linked = np.zeros((len(hosts), len(hosts)), bool)
+        linked[np.ix_(left, right)] = np.round(_correlations(loads[left], loads[right]), 6) >= min_correlation
+        return pd.DataFrame({"host": hosts, "linked_to": hosts[_first_reachable(linked | linked.T)]})
 
     series = materialise(
         service_loads(samples, samplers, 5 * MINUTE)
