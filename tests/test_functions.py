@@ -99,6 +99,8 @@ def test_only_strict_json_objects_are_well_formed(spark):
         b'{"timestamp": {}}',
         b"\xef\xbb\xbf{}",
         b"{}]}",
+        b"{} , {}",
+        b"{},null",
         b'{},{"cpu_load_percent":0}]}',
         b"\x0c",
         b'],"items":[{"timestamp":"2030-01-01T00:00:00","net_in_total_mb":9.0}',
@@ -125,9 +127,10 @@ def python_verdict(message):
     return None if sound else "malformed"
 
 
-def test_damaged_messages_are_judged_as_pythons_parser_judges_them(spark):
+@pytest.mark.parametrize("nested", ['[true, {"y": null}]', '{"z": true, "y": {}}'], ids=["a list", "no list"])
+def test_damaged_messages_are_judged_as_pythons_parser_judges_them(spark, nested):
     rng = random.Random(8)
-    intact = '{"timestamp": "é\\n", "cpu_load_percent": -1.5e2, "x": [true, {"y": null}], "ram_used_gb": 10}'.encode()
+    intact = f'{{"timestamp": "é\\n", "cpu_load_percent": -1.5e2, "x": {nested}, "ram_used_gb": 10}}'.encode()
     splinters = [b"", b"null", b"\xe2", b"\xed\xa0\x80", *[bytes([b]) for b in b' \t\n\x00"\',:{}[]\\/#.-+0e']]
     messages = []
     for _ in range(10_000):
