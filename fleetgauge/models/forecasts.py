@@ -1,5 +1,6 @@
 """Per-host forecasts, fitted with aggregates: tomorrow's CPU load, and when a disk will be full."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,8 @@ from fleetgauge.sources.tables import create_table
 from fleetgauge.workspace import materialise
 
 _DAILY_CYCLE = "sine_weight * sine + cosine_weight * cosine"
+_RIDGES = (1.0, 3.0, 10.0)
+_LEVEL_HOURS = (4, 8, 16, 24)
 
 
 def disk_trends(
@@ -48,15 +51,18 @@ def _with_time_of_day(hours: DataFrame) -> DataFrame:
     return hours.selectExpr("*", f"sin({angle}) AS sine", f"cos({angle}) AS cosine")
 
 
-def fit_load_models(loads: DataFrame, ridge: float = 3.0, level_hours: int = 8) -> DataFrame:
-    """Fit each host's log load as a level plus a daily sine wave.
+def fit_load_models(loads: DataFrame, ridges: Sequence[float], level_hours: Sequence[int]) -> DataFrame:
+    """Fit each host's log load as a level plus a daily sine wave, once for each combination of settings.
 
     The wave is a ridge regression over all hours, which flattens it for hosts seen only briefly.
     The level is the median of the latest hours, so it follows a deployment but not one bad hour.
     """
-    host = Window.partitionBy("host")
+    settings = {"ridge": F.explode(F.lit(list(ridges))), "level_hours": F.explode(F.lit(list(level_hours)))}
+    for name, choices in settings.items():
+        loads = loads.withColumn(name, choices)
+    host = Window.partitionBy("host", *settings)
     scatter = {
-        f"{a}_{b}": F.covar_pop(a, b).over(host) * F.count("*").over(host) + (ridge if a == b else 0)
+        f"{a}_{b}": F.covar_pop(a, b).over(host) * F.count("*").over(host) + (F.col("ridge") if a == b else 0)
         for a, b in (("sine", "sine"), ("cosine", "cosine"), ("sine", "cosine"), ("sine", "y"), ("cosine", "y"))
     }
     determinant = "(sine_sine * cosine_cosine - sine_cosine * sine_cosine)"
@@ -68,9 +74,9 @@ def fit_load_models(loads: DataFrame, ridge: float = 3.0, level_hours: int = 8)
             f"(sine_y * cosine_cosine - cosine_y * sine_cosine) / {determinant} AS sine_weight",
             f"(cosine_y * sine_sine - sine_y * sine_cosine) / {determinant} AS cosine_weight",
         )
-        .groupBy("host", "sine_weight", "cosine_weight")
+        .groupBy("host", *settings, "sine_weight", "cosine_weight")
         .agg(
-            F.expr(f"median(if(recency <= {level_hours}, y - ({_DAILY_CYCLE}), NULL)) AS level"),
+            F.expr(f"median(if(recency <= level_hours, y - ({_DAILY_CYCLE}), NULL)) AS level"),
             F.avg("mean").alias("baseline_cpu"),
         )
     )
@@ -82,12 +88,29 @@ def predict_loads(hours: DataFrame, models: DataFrame) -> DataFrame:
     return join_on(_with_time_of_day(hours), models, ["host"]).withColumn("forecast_cpu", forecast)
 
 
+def _split_off_last_day(loads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    newest = F.col("slot") > loads.agg(F.max("slot")).scalar() - DAY
+    return loads.where(~newest), loads.where(newest)
+
+
+def fit_tuned_models(loads: DataFrame) -> DataFrame:
+    """One model per host, with the settings that best forecast the last 24 hours of ``loads`` from those before.
+
+    A tie, or a history too short to tell, goes to the smoothest settings.
+    """
+    earlier, last_day = _split_off_last_day(loads)
+    trials = predict_loads(last_day, fit_load_models(earlier, _RIDGES, _LEVEL_HOURS))
+    errors = trials.groupBy("ridge", "level_hours").agg(F.expr("round(avg(abs(forecast_cpu - mean)), 9) AS error"))
+    best = errors.orderBy("error", F.desc("ridge"), F.desc("level_hours")).drop("error").first()
+    ridge, level_hours = best or (max(_RIDGES), max(_LEVEL_HOURS))
+    return fit_load_models(loads, [ridge], [level_hours])
+
+
 def backtest_load_forecast(samples: DataFrame, model_table: str) -> DataFrame:
-    """Fit on all but the newest 24 hours, store the models in a new table, and forecast those hours."""
-    loads = materialise(hourly_loads(samples))
-    held_out = F.col("slot") > loads.agg(F.max("slot")).scalar() - DAY
-    models = create_table(fit_load_models(loads.where(~held_out)), model_table)
-    tested = predict_loads(loads.where(held_out), models).withColumnRenamed("mean", "actual_cpu")
+    """Tune and fit on all but the newest 24 hours, store the models in a new table, and forecast those hours."""
+    history, held_out = _split_off_last_day(materialise(hourly_loads(samples)))
+    models = create_table(fit_tuned_models(history), model_table)
+    tested = predict_loads(held_out, models).withColumnRenamed("mean", "actual_cpu")
 
     errors = tested.selectExpr("avg(abs(forecast_cpu - actual_cpu))", "avg(abs(baseline_cpu - actual_cpu))").first()
     print(f"Mean absolute error: model {errors[0]}, baseline {errors[1]}")
