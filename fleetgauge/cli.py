@@ -9,10 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs import net_ratio
-from fleetgauge.operators.samples import standardise
-from fleetgauge.operators.trailing import newest_window
 from fleetgauge.plans import diagnosis, formats, ratio, reports, steps, streams, upkeep
-from fleetgauge.schemas import COUNTERS, DEFAULT_INTERVAL_S, DEFAULT_TOPIC, TABLES
+from fleetgauge.schemas import DEFAULT_INTERVAL_S, DEFAULT_TOPIC, TABLES
 from fleetgauge.session import build_session
 from fleetgauge.sources.broker import FolderBroker, KafkaBroker, Subscription
 from fleetgauge.sources.commits import empty_table
@@ -40,11 +38,7 @@ def available_plans() -> dict[str, Plan]:
 
 def _ratio(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the traffic summary of a sample table, taken as one series."""
-    if args.preview:
-        samples = standardise(read_table(spark, args.source), COUNTERS)
-        net_ratio.preview(samples, 5)
-        net_ratio.preview(newest_window(samples, length=args.length), 20)
-    net_ratio.summarise_table(spark, args.source, args.result, args.length)
+    net_ratio.summarise_table(spark, args.source, args.result, args.length, args.preview)
 
 
 def _ratio_by(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,7 +50,7 @@ def _ratio_jdbc(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert the traffic summary of a database table into another."""
     options = json.load(args.options) if args.options else {}
     database = Database(args.url, args.driver, options, args.connections)
-    net_ratio.summarise_database(spark, database, args.source, args.result, args.length, args.split_by)
+    net_ratio.summarise_database(spark, database, args.source, args.result, args.length, args.split_by, args.preview)
 
 
 def _ratio_text(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,13 +97,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         job = TopicSummary(spark, args.result, may_repeat=is_dump, length=args.length)
     else:
         job = TopicIngest(spark, args.result, may_repeat=is_dump)
-    _follow(job, broker.subscribe(spark, Subscription(args.topic, args.start, args.batch_limit)), args)
+    records = broker.subscribe(spark, Subscription(args.topic, args.start, args.batch_limit))
+    _follow(job.named(args.table), records, args)
 
 
 def _ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the finished JSON files of a staging folder."""
     lines = finished_files(args.source, args.packed).stream_lines(spark, args.batch_limit)
-    _follow(FileIngest(spark, args.result), lines, args)
+    _follow(FileIngest(spark, args.result, may_hold_exports=not args.packed).named(args.table), lines, args)
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,8 +144,9 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     packed = {"action": "store_true", "help": "the source is a Parquet table with one row per file"}
-    command = add("ratio", _ratio, window=True)
-    command.add_argument("--preview", action="store_true", help="first print the oldest samples of table and window")
+    preview = {"action": "store_true", "help": "also print the oldest samples of the table and of the window"}
+    table = {"help": "a name in the catalog under which the landed samples can be read"}
+    add("ratio", _ratio, window=True).add_argument("--preview", **preview)
 
     command = add("ratio-by", _ratio_by, window=True)
     command.add_argument("--keys", nargs="+", default=["host"], help="the columns that identify a series")
@@ -160,7 +156,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--url", required=True, help="the JDBC address")
     command.add_argument("--driver", required=True, help="the JDBC class")
     command.add_argument("--options", type=argparse.FileType(), help="a JSON file of options, such as credentials")
-    command.add_argument("--split-by", help="a numeric or time column by which to read in parallel")
+    command.add_argument("--split-by", help="a numeric or time column by which to read in parallel (the first)")
+    command.add_argument("--preview", **preview)
     command.add_argument("--connections", type=int, default=Database.connections, help="how many to use at once")
 
     add("ratio-text", _ratio_text, window=True).add_argument("--packed", **packed)
@@ -176,12 +173,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("ingest", _ingest, window=True, stream=True)
     command.add_argument("--topic", default=DEFAULT_TOPIC)
+    command.add_argument("--table", **table)
     command.add_argument("--start", type=_start_position, default="earliest", help='earliest, latest or {"0": 42}')
     command.add_argument("--batch-limit", type=int, help="most records, or files, per batch")
     command.add_argument("--summarise", action="store_true", help="also append a traffic summary after each batch")
 
     command = add("ingest-files", _ingest_files, stream=True)
     command.add_argument("--packed", **packed)
+    command.add_argument("--table", **table)
     command.add_argument("--batch-limit", type=int, help="most files per batch")
 
     listing = "\n".join(f"  {name:32}{plan.__doc__}" for name, plan in available_plans().items())

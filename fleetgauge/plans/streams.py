@@ -41,7 +41,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample table after the finished staged files have been landed."""
     lines = finished_files(stream_path(data_dir, "staged_files"), packed=True).stream_lines(spark)
-    job = ingest.FileIngest(spark, scratch_folder(spark, "file-ingest"))
+    job = ingest.FileIngest(spark, scratch_folder(spark, "file-ingest"), may_hold_exports=False)
     return job.catch_up(lines).samples.read().drop("ts", "sample_date", "batch_id")
 
 

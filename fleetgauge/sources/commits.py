@@ -28,14 +28,14 @@ class BatchFolders:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        found = (re.fullmatch(r"batch_id=(\d+)", name) for name in self._folder.names())
+        self.folder = Folder(spark, path)
+        found = (re.fullmatch(r"batch_id=(\d+)", name) for name in self.folder.names())
         self.batch_ids = {int(match[1]) for match in found if match}
 
     def write_once(self, batch_id: int, write: Callable[[str], None]) -> None:
         """Have ``write`` fill the batch's folder, unless the batch is already there."""
         if batch_id not in self.batch_ids:
-            with self._folder.publishing(f"batch_id={batch_id}") as pending:
+            with self.folder.publishing(f"batch_id={batch_id}") as pending:
                 write(pending)
             self.batch_ids.add(batch_id)
 
@@ -45,13 +45,13 @@ class BatchTable(BatchFolders):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path)
-        self._partition_by = list(partition_by)
+        self.partition_by = list(partition_by)
         self.columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, batch_id BIGINT"
+        self.schema = f"{schema}, batch_id BIGINT"
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the table's columns of ``rows`` as one batch."""
-        self.write_once(batch_id, rows.select(*self.columns).write.partitionBy(self._partition_by).parquet)
+        self.write_once(batch_id, rows.select(*self.columns).write.partitionBy(self.partition_by).parquet)
 
     def absorb(self, source: "BatchTable") -> None:
         """Copy the batches that ``source`` has gained into one batch of few large files, numbered as the last.
@@ -61,7 +61,7 @@ class BatchTable(BatchFolders):
         taken = max(self.batch_ids, default=-1)
         new = [n for n in sorted(source.batch_ids) if n > taken]
         if new:
-            self.append(max(new), in_few_files(source.read_batches(new), self._partition_by))
+            self.append(max(new), in_few_files(source.read_batches(new), self.partition_by))
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, with ``batch_id``."""
@@ -69,11 +69,11 @@ class BatchTable(BatchFolders):
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of the given batches, with ``batch_id``. No other batch's files are listed."""
-        root = self._folder.path
+        root = self.folder.path
         paths = [f"{root}/batch_id={n}" for n in sorted(batch_ids)]
         if not paths:
-            return empty_table(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).option("basePath", root).parquet(*paths)
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
 
 
 class KeyedTable:
@@ -110,16 +110,20 @@ class KeyedTable:
         """The number for a write that has no number of its own."""
         return max(self._kinds, default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the version ``before``."""
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The current rows, or the rows as they were before the version ``before``.
+
+        ``where``, a condition on the keys alone, reaches the scan of every version.
+        """
         live = self._live(before)
-        if len(live) < 2:
-            return self._scan(live).select(*self.columns)
-        return self._overlay(self._scan(live[:1]), self._scan(live[1:]))
+        base = self._scan(live[:1]).where(where)
+        return base.select(*self.columns) if len(live) < 2 else self._overlay(base, self._scan(live[1:]).where(where))
 
-    def matching(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    def matching(
+        self, rows: DataFrame, keys: Sequence[str], before: int | None = None, where: Column | str = "true"
+    ) -> DataFrame:
         """The part of :meth:`read` that shares ``keys`` with any of ``rows``."""
-        return join_on(self.read(before), rows.select(*keys).distinct(), keys, "left_semi")
+        return join_on(self.read(before, where), rows.select(*keys).distinct(), keys, "left_semi")
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -18,9 +18,14 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names in the folder; none if it does not exist yet."""
-        root = self._hadoop_path(self.path)
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The names in the folder, or in a subfolder; none if it does not exist yet."""
+        root = self._hadoop_path(f"{self.path}/{subfolder}")
         if not self._files.exists(root):
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(root)]

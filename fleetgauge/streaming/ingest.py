@@ -1,6 +1,7 @@
 """Landing messages in the sample table, from the topic or from the staging folder."""
 
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from fleetgauge.operators.samples import with_date
 from fleetgauge.operators.shaping import accepted, decode, rejected
 from fleetgauge.operators.trailing import TEN_MINUTES, newest_window
 from fleetgauge.schemas import METRIC_FIELDS, SUMMARY_FIELDS, TABLES
+from fleetgauge.sources.catalog import CatalogName
 from fleetgauge.sources.commits import BatchTable
 from fleetgauge.sources.tables import in_few_files
+from fleetgauge.sources.textfiles import with_exported_hosts
 from fleetgauge.streaming.archive import Archive
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.workspace import cached
@@ -43,6 +46,12 @@ class _Ingest(StreamJob):
         self.samples = BatchTable(spark, f"{folder}/samples", sample, partition_by=["sample_date"])
         self.rejects = BatchTable(spark, f"{folder}/rejects", f"{record}, reason STRING")
         self.compacted = BatchTable(spark, f"{folder}/compacted", sample, partition_by=["sample_date"])
+        self._name: CatalogName | None = None
+
+    def named(self, table: str | None) -> Self:
+        """Keep ``samples``, earlier ones too, readable as the catalog table ``table``, if one is given."""
+        self._name = CatalogName(self.samples, table) if table else None
+        return self
 
     def compact(self) -> None:
         """Bring ``compacted``, the samples in few large files, up to date. It may run beside the stream."""
@@ -54,6 +63,8 @@ class _Ingest(StreamJob):
         with cached(with_date(decode(batch, self._message)).withColumn(self._message, kept_bytes)) as decoded:
             self.samples.append(batch_id, in_few_files(accepted(decoded), ["sample_date"]))
             self.rejects.append(batch_id, rejected(decoded))
+        if self._name is not None:
+            self._name.announce(batch_id)
 
 
 class TopicIngest(_Ingest):
@@ -78,13 +89,19 @@ class TopicIngest(_Ingest):
 
 
 class FileIngest(_Ingest):
-    """Land the lines of the staging folder's ``stream_lines``, taking each file once."""
+    """Land the lines of the staging folder's ``stream_lines``, taking each file once.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Replayed exports land with their hosts. A packed table holds none, so for it ``may_hold_exports=False``
+    saves looking for them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, may_hold_exports: bool = True):
         super().__init__(spark, folder, "line", "file_path STRING", "file_path STRING, host STRING, line STRING")
+        self._may_hold_exports = may_hold_exports
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(~is_blank("line"))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        lines = with_exported_hosts(batch) if self._may_hold_exports else batch
+        super().store(lines.where(~is_blank("line")), batch_id)
 
 
 class TopicSummary(TopicIngest):

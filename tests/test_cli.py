@@ -6,6 +6,7 @@ import pytest
 
 from fleetgauge.cli import main
 from fleetgauge.sources.jdbc import Database
+from fleetgauge.sources.staging import export_messages
 from fleetgauge.sources.tables import append_table
 from tests.support import Inbox, at, frame, record, sample, tuples
 
@@ -112,3 +113,33 @@ def test_fan_out_with_one_set_of_settings(run, tmp_path):
     value = b'{"timestamp": "2024-03-31T02:00:00", "cpu_load_percent": 1.5}'
     assert tuples(sent, "topic", "value") == [("trial", value)]
     assert len(list(tmp_path.glob("out/logs/*/log=all-*"))) == 1
+
+
+def test_ratio_jdbc_splits_the_read_unasked_and_prints_previews(spark, samples, capsys):
+    database = Database("jdbc:derby:memory:previews;create=true", "org.apache.derby.jdbc.EmbeddedDriver")
+    database.append(samples, "samples")
+    assert database.read(spark, "samples").selectExpr("spark_partition_id()").distinct().count() == 3
+    main(["ratio-jdbc", "samples", "ratios", "--url", database.url, "--driver", database.driver, "--preview"])
+    assert capsys.readouterr().out.count("|row_no|") == 2
+
+
+def test_ingest_keeps_a_named_table_that_the_main_job_reads(spark, run, tmp_path):
+    topic = Inbox(tmp_path, "metric_messages")
+    ingest = ["ingest", str(topic.path), f"{tmp_path}/landed here", "--once"]
+    topic.drop([record(0, MESSAGE)])
+    main(ingest)
+    topic.drop([record(0, MESSAGE), record(1, MESSAGE), record(2, "{}")])
+    for _ in range(2):
+        main([*ingest, "--table", "landed_samples"])
+        assert tuples(spark.table("landed_samples"), "msg_offset", "ts") == [(0, at(0)), (1, at(0)), (2, None)]
+    assert tuples(run("ratio", "landed_samples")) == [(at(0), at(0), 2, 2.0)]
+    with pytest.raises(ValueError, match="already names"):
+        main(["ingest", str(topic.path), f"{tmp_path}/elsewhere", "--once", "--table", "landed_samples"])
+
+
+def test_ingest_files_lands_a_replayed_export_with_its_hosts(spark, tmp_path):
+    rows = frame(spark, "raw_metrics", [sample(0, host=host) for host in ("a", "b", None)])
+    export_messages(rows.coalesce(2), f"{tmp_path}/to replay")
+    options = ["--once", "--batch-limit", "1", "--table", "replayed"]
+    main(["ingest-files", f"{tmp_path}/to replay", f"{tmp_path}/out", *options])
+    assert tuples(spark.table("replayed"), "host", "ts") == [(host, at(0)) for host in (None, "a", "b")]
