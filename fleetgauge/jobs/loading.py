@@ -89,7 +89,8 @@ class HourlyRatios:
         hours = materialise(dated.groupBy("host", "sample_date", hour_start, load).agg(*aggregated(measures)))
         for load_date, dates in sorted(hours.groupBy(load).agg(F.collect_set("sample_date")).collect()):
             fresh = hours.where(load == load_date)
-            touched = fresh.unionByName(self._table.matching(fresh, self._KEYS).where(F.col("sample_date").isin(dates)))
+            stored = self._table.matching(fresh, self._KEYS, where=F.col("sample_date").isin(dates))
+            touched = fresh.unionByName(stored)
             revised = touched.groupBy(*self._KEYS).agg(*merged(measures), F.max(load).alias("last_load"))
             self._table.upsert(load_date.toordinal(), revised)
 

@@ -26,7 +26,8 @@ from fleetgauge.operators.ordered import crowded_slices, slice_width, with_crowd
 
 def _cut_into_seconds(timeline: DataFrame, crowded: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     """Add ``_second``, null outside ``crowded`` slices, and two rows without a time for each: its head and its tail."""
-    cut = with_crowding(timeline, crowded, keys).withColumn("_second", F.when(F.col("_crowded"), floor_to("us", SECOND)))
+    second = F.when(F.col("_crowded"), floor_to("us", SECOND))
+    cut = with_crowding(timeline, crowded, keys).withColumn("_second", second)
     sides = cut.where("_crowded").withColumn("_side", F.expr("explode(array(false, true))"))
     own = {name: F.when(F.col("_echo") == F.col("_side"), F.col(name)) for name in measures}
     totals = sides.withColumns(own).groupBy(*keys, "_slice", "_second", F.col("_side").alias("_echo"))

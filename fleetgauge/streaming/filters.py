@@ -13,7 +13,7 @@ from fleetgauge.operators.trailing import TEN_MINUTES
 from fleetgauge.schemas import METRIC_FIELDS, METRICS, TABLES
 from fleetgauge.sources.commits import BatchTable, KeyedTable
 from fleetgauge.streaming.job import StreamJob
-from fleetgauge.workspace import materialise
+from fleetgauge.workspace import cached
 
 
 class FirstCopies(StreamJob):
@@ -67,8 +67,10 @@ class LateRows(StreamJob):
         past = earlier.selectExpr(
             "host", "stack(2, landed_us - 1, anchor_us, landed_us, newest_us) AS (landed_us, us)"
         )
-        arrivals = materialise(arrival_anchors(batch.select(*past.columns).unionByName(past)))
+        with cached(arrival_anchors(batch.select(*past.columns).unionByName(past))) as arrivals:
+            self._divide(batch, batch_id, arrivals)
 
+    def _divide(self, batch: DataFrame, batch_id: int, arrivals: DataFrame) -> None:
         # Few arrivals hold a late row, so the batch itself seldom has to move.
         trailing = arrivals.where(F.col("anchor_us") - F.col("oldest_us") >= self._length)
         judged = lookup(batch, trailing, ARRIVAL, "left", counts=arrivals).withColumns(

@@ -11,6 +11,7 @@ from fleetgauge.streaming.archive import Archive
 from fleetgauge.streaming.job import StreamJob
 
 _COUNTERS = ("bytes_recv", "bytes_sent")
+_DAY = ["host", "sample_date"]
 _TOTALS = "recv_bytes BIGINT, sent_bytes BIGINT, reboot_count BIGINT"
 
 
@@ -25,22 +26,31 @@ def _step() -> dict[str, Column]:
     return {name: F.coalesce(amount, F.lit(0)) for name, amount in step.items()}
 
 
+def _with_steps(periods: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add to each period's totals the step from the last point of the period before to its own first."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    linked = periods.withColumns({f"prev_{name}": F.lag(f"last_{name}").over(in_order) for name in _COUNTERS})
+    return linked.withColumns({name: F.col(name) + amount for name, amount in _step().items()})
+
+
 class DailyTraffic(StreamJob):
     """Keep ``days`` current with each host's bytes and reboots per date.
 
     A late reading can reveal a reboot between two known ones, so totals cannot just be added to.
-    The hours that a batch touches are worked out again from their points; a day is then its hours
-    plus the steps from one hour's last point to the next hour's first.
+    The hours that a batch touches are worked out again from their points, and its dates from their
+    hours. Of other dates it reads one row per host, for the step from one date to the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         counters = "bytes_recv BIGINT, bytes_sent BIGINT"
         self._points = Archive(spark, f"{folder}/points", f"host STRING, hour BIGINT, us BIGINT, {counters}", "hour")
-        hour = f"host STRING, hour BIGINT, {_TOTALS}, {counters}, last_bytes_recv BIGINT, last_bytes_sent BIGINT"
-        self._hours = KeyedTable(spark, f"{folder}/hours", f"{hour}, revised_in BIGINT", ["host", "hour"])
         day = f"host STRING, sample_date DATE, {_TOTALS}"
-        self.days = KeyedTable(spark, f"{folder}/days", day, ["host", "sample_date"])
+        period = f"{day}, {counters}, last_bytes_recv BIGINT, last_bytes_sent BIGINT"
+        hour = f"{period}, hour BIGINT"
+        self._hours = KeyedTable(spark, f"{folder}/hours", hour, [*_DAY, "hour"], sort_by="sample_date")
+        self._within_days = KeyedTable(spark, f"{folder}/within_days", f"{period}, revised_in BIGINT", _DAY)
+        self.days = KeyedTable(spark, f"{folder}/days", day, _DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = stream.dropna(subset=_COUNTERS).select("host", to_micros("ts").alias("us"), *_COUNTERS)
@@ -48,8 +58,12 @@ class DailyTraffic(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         known = self._points.add_and_gather(batch_id, _points(batch), ["host", "hour"])
-        self._hours.upsert(batch_id, self._total_hours(known).withColumn("revised_in", F.expr(f"{batch_id}L")))
-        self.days.upsert(batch_id, self._revised_days(self._hours.matching(batch, ["host"]), batch_id))
+        self._hours.upsert(batch_id, self._total_hours(known).withColumn("sample_date", date_of("hour")))
+        touched = batch.withColumn("sample_date", date_of("hour"))
+        ((dates,),) = touched.select(F.collect_set("sample_date")).collect()
+        hours = self._hours.matching(touched, _DAY, where=F.col("sample_date").isin(dates))
+        self._within_days.upsert(batch_id, self._total_days(hours).withColumn("revised_in", F.expr(f"{batch_id}L")))
+        self.days.upsert(batch_id, self._revised_days(self._within_days.matching(batch, ["host"]), batch_id))
 
     @staticmethod
     def _total_hours(points: DataFrame) -> DataFrame:
@@ -65,16 +79,21 @@ class DailyTraffic(StreamJob):
         )
 
     @staticmethod
-    def _revised_days(hours: DataFrame, batch_id: int) -> DataFrame:
-        """The totals of the days with an hour that was revised in this batch, or that follows one."""
-        in_order = Window.partitionBy("host").orderBy("hour")
-        previous = {f"prev_{name}": F.lag(f"last_{name}").over(in_order) for name in _COUNTERS}
+    def _total_days(hours: DataFrame) -> DataFrame:
+        """The same for each date, from its hours."""
         return (
-            hours.withColumns({**previous, "revised_in": F.greatest("revised_in", F.lag("revised_in").over(in_order))})
-            .groupBy("host", date_of("hour").alias("sample_date"))
+            _with_steps(hours, _DAY, "hour")
+            .groupBy(*_DAY)
             .agg(
-                *[F.sum(F.col(name) + amount).alias(name) for name, amount in _step().items()],
-                F.max("revised_in").alias("revised_in"),
+                *[F.sum(name).alias(name) for name in _step()],
+                *[F.min_by(name, "hour").alias(name) for name in _COUNTERS],
+                *[F.max_by(f"last_{name}", "hour").alias(f"last_{name}") for name in _COUNTERS],
             )
-            .where(F.col("revised_in") == batch_id)
         )
+
+    @staticmethod
+    def _revised_days(days: DataFrame, batch_id: int) -> DataFrame:
+        """The full totals of the days that were revised in this batch, or that follow one."""
+        revised_before = F.lag("revised_in").over(Window.partitionBy("host").orderBy("sample_date"))
+        linked = _with_steps(days, ["host"], "sample_date").withColumn("revised_before", revised_before)
+        return linked.where(F.greatest("revised_in", "revised_before") == batch_id)

@@ -80,6 +80,16 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     assert tuples(table.read().where("host = '7'")) == [("7", -3)]
 
 
+def test_a_condition_on_the_keys_reaches_the_scan_of_every_version(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["host"])
+    for version in range(2):
+        table.upsert(version, frame(spark, PAIRS, [("a", version), ("b", version)]))
+    wanted = table.read(where="host = 'a'")
+    scans = re.findall(r"PushedFilters: \[.*?\]", wanted._jdf.queryExecution().executedPlan().toString())
+    assert len(scans) == 3 and all("EqualTo(host,a)" in scan for scan in scans)
+    assert tuples(wanted) == [("a", 1)]
+
+
 def test_a_failed_or_backdated_version_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["host"])
     table.replace(5, frame(spark, PAIRS, [("a", 1)]))
@@ -139,7 +149,8 @@ def test_exported_messages_are_finished_staging_files(spark, tmp_path):
 
 def test_a_replayed_export_keeps_its_hosts_beside_other_files(spark, tmp_path):
     folder = tmp_path / "sent 100%"
-    staging.export_messages(frame(spark, "raw_metrics", [sample(0, host=host) for host in ("a", "b", None)]), str(folder))
+    samples = frame(spark, "raw_metrics", [sample(0, host=host) for host in ("a", "b", None)])
+    staging.export_messages(samples, str(folder))
     (folder / "host=c").mkdir()
     (folder / "host=c" / "own.json").write_text("{}")
     assert tuples(staging.finished_files(str(folder)).lines(spark), "host") == [(None,), ("a",), ("b",), ("c",)]
