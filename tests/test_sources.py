@@ -80,7 +80,8 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     assert tuples(table.read().where("host = '7'")) == [("7", -3)]
 
 
-def test_a_condition_on_the_keys_reaches_the_scan_of_every_version(spark, tmp_path):
+def test_a_condition_on_the_keys_reaches_the_scan_of_every_version(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["host"])
     for version in range(2):
         table.upsert(version, frame(spark, PAIRS, [("a", version), ("b", version)]))
