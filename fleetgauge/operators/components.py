@@ -7,13 +7,18 @@ grows with the logarithm of a component's size, and the number of edges never gr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.joins import salted_join
 from fleetgauge.workspace import materialise
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand every node's larger neighbours over to its smallest neighbour."""
+    """Hand every node's larger neighbours over to its smallest neighbour.
+
+    Nearly all edges of a component come to share one root, so a huge one is spread over tasks.
+    """
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("_smallest"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("_smallest", "root").alias("root"))
+    joined = salted_join(edges, smallest, ["root"], "left")
+    return joined.select("node", F.coalesce("_smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetgauge.analytics.ratio import ratio_history
 from fleetgauge.functions.times import MINUTE, SECOND, from_micros
 from fleetgauge.operators import joins, ordered
-from fleetgauge.operators.components import connected_components
+from fleetgauge.operators.components import _large_star, connected_components
 from fleetgauge.operators.intervals import BLOCK, blocks_holding, blocks_tiling, over_intervals
 from fleetgauge.operators.measures import highest, lowest, tally, total
 from fleetgauge.operators.ordered import SLICE_SETTING, runs, slice_width, with_position, with_previous, with_running
@@ -185,6 +185,15 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert tuples(found) == sorted(expected)
 
 
+def test_a_huge_component_is_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(joins.LANE_SETTING, 100)
+    moved = _large_star(spark.range(1, 6401, numPartitions=64).selectExpr("id AS node", "least(id - 1, 1) AS root"))
+    assert moved.where("root = 0").count() == 6400
+    assert largest_task_share(moved) < 0.25
+
+
 def test_slices_narrow_as_the_cluster_grows(spark, configure):
     assert slice_width(spark) == 10 * MINUTE
     configure("spark.sql.shuffle.partitions", 20_000)
