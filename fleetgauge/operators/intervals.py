@@ -6,7 +6,7 @@ A position lies in one block per level and any range is tiled by at most two blo
 the two sides meet in an equi-join whose size is logarithmic per row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +45,18 @@ def blocks_tiling(rows: DataFrame, first: str, end: str) -> DataFrame:
 
 
 def over_intervals(
-    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], measures: Measures, order: str = "us"
+    rows: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    measures: Measures,
+    order: str = "us",
+    keep: Callable[[DataFrame], DataFrame] = materialise,
 ) -> DataFrame:
     """Add to each interval the measures over the rows of its series with ``from_us <= order < to_us``.
 
     ``intervals`` has distinct rows. They may overlap and be of any length; the measures of one
-    without rows are null.
+    without rows are null. ``keep`` holds a result that is read several times; a stream passes a
+    cache, so that it leaves no checkpoint behind for each batch.
     """
     bounds = intervals.select(*keys, F.explode(F.array("from_us", "to_us")).alias(order), F.lit(1).alias("_bound"))
     instants = (
@@ -62,7 +68,7 @@ def over_intervals(
     )
 
     # A segment reaches from one bound to the next, so there are at most two for each interval.
-    segments = materialise(
+    segments = keep(
         with_running(instants, keys, {"_segment": total("_bound")}, order)
         .where("_segment IS NOT NULL")
         .groupBy(*keys, "_segment")

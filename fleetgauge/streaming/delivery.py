@@ -1,5 +1,6 @@
 """Watching the topic and the landed table together, to tell which messages arrived in time."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +55,15 @@ class DeliveryMatch(StreamJob):
         records = known.where("msg_offset IS NOT NULL").selectExpr(*_POSITION, *_SAMPLE, *in_time).distinct()
         landings = join_on(known.where("msg_offset IS NULL"), records.select(*_SAMPLE).distinct(), _SAMPLE, "left_semi")
         measures = {"match_count": total("copies"), "first_us": lowest("seen_us")}
-        verdicts = (
-            over_intervals(landings, records, _SAMPLE, measures, "seen_us")
-            .withColumns({"ts": from_micros("us"), "first_landed_at": from_micros("first_us")})
-            .fillna(0, "match_count")
-        )
-        with cached(verdicts):
+        with ExitStack() as caches:
+
+            def keep(rows: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(rows))
+
+            verdicts = keep(
+                over_intervals(landings, records, _SAMPLE, measures, "seen_us", keep)
+                .withColumns({"ts": from_micros("us"), "first_landed_at": from_micros("first_us")})
+                .fillna(0, "match_count")
+            )
             self.matches.upsert(batch_id, verdicts)
             self.undelivered.upsert(batch_id, verdicts, remove=F.col("match_count") > 0)
