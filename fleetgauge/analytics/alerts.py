@@ -15,6 +15,8 @@ from fleetgauge.operators.sliding import with_trailing
 from fleetgauge.schemas import CPU, METRICS
 from fleetgauge.workspace import materialise
 
+_HAS_LASTED = f"us - first_us >= hold_s * {SECOND}L"
+
 
 def unknown_rules(rules: DataFrame) -> DataFrame:
     """The rules that can never fire, as they name no known metric."""
@@ -44,20 +46,30 @@ def _breaching_points(samples: DataFrame, samplers: DataFrame, rules: DataFrame)
     )
 
 
+def _points_in_runs(samples: DataFrame, samplers: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each breaching point with ``first_us``, the start of the unbroken run that it belongs to."""
+    linked = with_previous(materialise(_breaching_points(samples, samplers, rules)), ["rule_id", "host"], ["position"])
+    run_start = F.expr(f"if(position = prev_position + 1 AND us - prev_us <= {OUTAGE}, NULL, us)")
+    marked = materialise(linked.withColumn("first_us", run_start).drop("position", "prev_position", "prev_us"))
+    return with_running(marked, ["rule_id", "host"], {"first_us": highest("first_us")})
+
+
+def alerting_points(samples: DataFrame, samplers: DataFrame, rules: DataFrame) -> DataFrame:
+    """The points at which a rule is firing. Those of one alert share ``rule_id``, ``host`` and ``first_us``."""
+    return _points_in_runs(samples, samplers, rules).where(_HAS_LASTED).select("rule_id", "host", "first_us", "us")
+
+
 def sustained_breaches(samples: DataFrame, samplers: DataFrame, rules: DataFrame) -> DataFrame:
     """Each unbroken run of points beyond a rule's threshold that lasted the rule's holding time.
 
     A run ends at a point within the threshold or at an outage. A rule without a role covers all hosts.
     """
-    linked = with_previous(materialise(_breaching_points(samples, samplers, rules)), ["rule_id", "host"], ["position"])
-    run_start = F.expr(f"if(position = prev_position + 1 AND us - prev_us <= {OUTAGE}, NULL, us)")
-    marked = materialise(linked.withColumn("first_us", run_start).drop("position", "prev_position", "prev_us"))
     return (
-        with_running(marked, ["rule_id", "host"], {"first_us": highest("first_us")})
+        _points_in_runs(samples, samplers, rules)
         .groupBy("rule_id", "host", from_micros("first_us").alias("first_ts"))
         .agg(
             from_micros(F.max("us")).alias("last_ts"),
-            from_micros(F.expr(f"min(us) FILTER (WHERE us - first_us >= hold_s * {SECOND}L)")).alias("fired_at"),
+            from_micros(F.expr(f"min(us) FILTER (WHERE {_HAS_LASTED})")).alias("fired_at"),
             F.count("*").alias("point_count"),
             F.expr("if(bool_and(fires_above), max(value), min(value)) AS worst_value"),
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.analytics import alerts, incidents, peers, pools, segments, traffic
+from fleetgauge.analytics import alerts, backtest, incidents, peers, pools, segments, traffic
 from fleetgauge.models import anomaly, clusters, detector, forecasts, roles
 from fleetgauge.sources.tables import create_table, load
 from fleetgauge.workspace import materialise, scratch_folder
@@ -16,6 +16,12 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.sustained_breaches(load(spark, data_dir, "raw_metrics"), load(spark, data_dir, "samplers"), rules)
 
 
+def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert rule's false alarms, the recorded incidents that it caught, and how soon."""
+    tables = ("raw_metrics", "samplers", "alert_rules", "incidents")
+    return backtest.backtest_rules(*[load(spark, data_dir, name) for name in tables])
+
+
 def traffic_ratio_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots in which a host's mix of traffic was far from its usual one."""
     return traffic.ratio_shifts(load(spark, data_dir, "raw_metrics"))

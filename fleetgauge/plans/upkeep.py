@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.analytics import audits
-from fleetgauge.jobs import history, loading, quality
+from fleetgauge.jobs import clocks, history, loading, quality
 from fleetgauge.jobs.retention import RetainedSamples
+from fleetgauge.schemas import METRICS
 from fleetgauge.sources.staging import finished_files
 from fleetgauge.sources.tables import load, table_path
 from fleetgauge.sources.textfiles import TextFiles
@@ -41,6 +42,11 @@ def raw_metrics_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.deduplicate(load(spark, data_dir, "raw_metrics"), scratch_folder(spark, "deduplicated"))
 
 
+def clock_skew_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's time on the server's clock, from the sample table rewritten with it."""
+    return clocks.repair_clocks(load(spark, data_dir, "raw_metrics"), scratch_folder(spark, "corrected")).drop(*METRICS)
+
+
 def message_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample history after the topic has been merged into it."""
     target = history.SampleHistory(spark, scratch_folder(spark, "repaired"))

@@ -4,7 +4,9 @@ import pytest
 
 from fleetgauge.analytics.ratio import trailing_ratio
 from fleetgauge.cli import available_plans
+from fleetgauge.jobs.clocks import repair_clocks
 from fleetgauge.jobs.loading import append_load
+from fleetgauge.operators.joins import BROADCAST_SETTING
 from fleetgauge.sources import warehouse
 from tests.support import at, frame, record, sample, tuples, write_tables
 
@@ -26,6 +28,32 @@ def test_an_alert_fires_once_a_strict_breach_has_lasted(run):
     ]
 
 
+def test_a_rule_catches_the_incidents_that_hold_a_point_of_its_alerts(run):
+    rules = [(1, None, "cpu_load_percent", True, 90.0, 60), (2, "db", "cpu_load_percent", True, 0.0, 0)]
+    rules += [(3, "web", "fan_speed", True, 0.0, 0)]
+    rows = loads((0, 95.0), (60, 95.0), (120, 95.0), (180, 5.0), (240, 95.0), (300, 95.0))
+    caught = [(at(60), at(61)), (at(90), at(130)), (at(90), at(130))]
+    missed = [(at(0), at(60)), (at(70), at(80)), (at(301), None)]
+    recorded = [(n, "a", *span, None) for n, span in enumerate([*caught, *missed, (at(300), at(300))])]
+    tables = {"alert_rules": rules, "incidents": recorded, "samplers": [{"host": "a", "host_role": "web"}]}
+    assert tuples(run("alert_rule_backtest", raw_metrics=rows, **tables)) == [
+        (1, 2, 1, 6, 3, 20.0),
+        (2, 0, 0, 0, 0, None),
+        (3, 0, 0, 6, 0, None),
+    ]
+
+
+@pytest.mark.parametrize(("ahead", "broadcast_bytes"), [(0, 2**20), (7200, 0)])
+def test_corrected_times_do_not_depend_on_the_hosts_clock(spark, configure, tmp_path, ahead, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    taken_and_landed = [(0, 2), (0, 900), (10, 13), (1000, 402), (2000, 1401), (20, 86_422), (30, 86_433), (30, 90_000)]
+    rows = [sample(taken + ahead, float(n), landed=landed) for n, (taken, landed) in enumerate(taken_and_landed)]
+    samples = frame(spark, "raw_metrics", [*rows, sample(50, 8.0, ts_text="soon")])
+    found = tuples(repair_clocks(samples, f"{tmp_path}/out"), "net_in_total_mb", "corrected_ts", "repair_kind")
+    assert [row[1] for row in found] == [at(s) for s in (2, 2, 12, 1002, 1401, 22, 86_433, 86_433, 50)]
+    assert [row[2] for row in found] == [*["shifted"] * 4, "implausible", "shifted", *["implausible"] * 2, "no_time"]
+
+
 def test_traffic_is_spread_over_hours_and_a_reboot_counts_from_zero(run):
     rows = [sample(3300, 100.0, 10.0), sample(3900, 700.0, 70.0), sample(4200, 30.0, 90.0)]
     expected = [("a", at(0), 300.0, 300.0, 30.0), ("a", at(3600), 600.0, 330.0, 120.0)]
