@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs import net_ratio
 from fleetgauge.plans import diagnosis, formats, ratio, reports, steps, streams, upkeep
-from fleetgauge.schemas import DEFAULT_INTERVAL_S, DEFAULT_TOPIC, TABLES
+from fleetgauge.schemas import DEFAULT_INTERVAL_S, DEFAULT_TOPIC, STDOUT, TABLES
 from fleetgauge.session import build_session
 from fleetgauge.sources.broker import FolderBroker, KafkaBroker, Subscription
-from fleetgauge.sources.commits import empty_table
 from fleetgauge.sources.jdbc import Database
 from fleetgauge.sources.staging import finished_files
 from fleetgauge.sources.tables import append_table, bounded_reader, read_table
 from fleetgauge.sources.textfiles import TextFiles
+from fleetgauge.streaming.deployment import RESULT_TABLE, SAMPLE_TABLE, Deployment, SamplerSettings
 from fleetgauge.streaming.ingest import FileIngest, TopicIngest, TopicSummary
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.streaming.sampler import FanOut, ShapeSamples
@@ -79,7 +79,7 @@ def _shape(spark: SparkSession, args: argparse.Namespace) -> None:
 def _fan_out(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a folder of readings, logging and publishing each by its host's settings."""
     broker = KafkaBroker(args.kafka) if args.kafka else None
-    samplers = read_table(spark, args.samplers) if args.samplers else empty_table(spark, TABLES["samplers"])
+    samplers = read_table(spark, args.samplers) if args.samplers else None
     defaults = {
         "metric_groups": args.metrics,
         "log_output": args.output,
@@ -107,6 +107,13 @@ def _ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
     _follow(FileIngest(spark, args.result, may_hold_exports=not args.packed).named(args.table), lines, args)
 
 
+def _system(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Log and publish the new readings of a folder, land them in a named table, and summarise that."""
+    settings = SamplerSettings(args.metrics, args.output, args.publish, args.topic)
+    kafka = KafkaBroker(args.kafka) if args.kafka else None
+    Deployment(spark, args.result, settings, args.table, args.summaries, kafka, args.length).run(_readings(spark, args))
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a folder of input tables."""
     rows = available_plans()[args.name](spark, args.data_dir)
@@ -183,6 +190,15 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--table", **table)
     command.add_argument("--batch-limit", type=int, help="most files per batch")
 
+    command = add("system", _system, window=True)
+    command.add_argument("--metrics", help="a comma list of cpu, ram, disk and net (all)")
+    command.add_argument("--output", default=STDOUT, help="the name of the log (%(default)s)")
+    command.add_argument("--publish", action="store_true", help="without it samples are only logged")
+    command.add_argument("--topic", default=DEFAULT_TOPIC)
+    command.add_argument("--kafka", help="bootstrap servers; without them messages go through a folder")
+    command.add_argument("--table", default=SAMPLE_TABLE, help="the catalog table of the samples (%(default)s)")
+    command.add_argument("--summaries", default=RESULT_TABLE, help="the table of the summaries (%(default)s)")
+
     listing = "\n".join(f"  {name:32}{plan.__doc__}" for name, plan in available_plans().items())
     command = commands.add_parser(
         "plan", help=_plan.__doc__, epilog=f"plans:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter

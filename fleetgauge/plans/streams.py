@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.schemas import COUNTERS
 from fleetgauge.sources.broker import FolderBroker
+from fleetgauge.sources.catalog import new_database
 from fleetgauge.sources.staging import finished_files
 from fleetgauge.sources.tables import load, load_stream, stream_path
 from fleetgauge.streaming import backfill, delivery, filters, hosts, ingest, ratio, sampler, senders, traffic
+from fleetgauge.streaming.deployment import RESULT_TABLE, SAMPLE_TABLE, Deployment, SamplerSettings
 from fleetgauge.workspace import scratch_folder
 
 
@@ -51,6 +53,15 @@ def stream_topic_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_topic(spark, data_dir)).current()
 
 
+def sampler_to_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole system run once per date of readings: what its log and table then hold, and its summary."""
+    folder = scratch_folder(spark, "deployment")
+    database = new_database(spark, f"{folder}/warehouse")
+    settings = SamplerSettings("cpu,net", "metrics.log", kafka_enabled=True)
+    system = Deployment(spark, folder, settings, f"{database}.{SAMPLE_TABLE}", f"{database}.{RESULT_TABLE}")
+    return system.replay(load(spark, data_dir, "readings"))
+
+
 def stream_trailing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's last summary."""
     job = ratio.HostRatios(spark, scratch_folder(spark, "live-ratios"))

@@ -119,6 +119,13 @@ class FolderBroker:
         outbox.append(batch_id, records)
         return batch_id
 
+    def follow_published(self, spark: SparkSession, topic: str = DEFAULT_TOPIC) -> DataFrame:
+        """A stream with each record published here to ``topic`` once. A folder gives them no partition or offset."""
+        records = bounded_reader(spark).schema(OUTGOING).parquet(f"{self.path}/batch_id=*")
+        unknown = F.lit(None).cast("long")
+        stamps = {"partition": unknown, "offset": unknown, "timestamp": F.col("_metadata.file_modification_time")}
+        return from_kafka(records.withColumns(stamps).where(F.col("topic") == topic))
+
     def published(self, spark: SparkSession, first_batch: int = 0) -> DataFrame:
         """``topic``, ``msg_key``, ``host`` and ``msg_value`` of the stored records, as text."""
         return (

@@ -1,8 +1,12 @@
 """Giving a table of batches a name in the session's catalog, so that SQL users and other jobs can read it."""
 
+import uuid
+
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from fleetgauge.sources.commits import BatchTable
+from fleetgauge.sources.filesystem import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -11,6 +15,13 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def new_database(spark: SparkSession, path: str) -> str:
+    """Create an empty database at ``path``, for a run that must not touch the tables in use, and return its name."""
+    name = f"fleetgauge_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {_quoted(Folder(spark, path).uri)}")
+    return name
+
+
 class CatalogName:
     """An external table over the files of a :class:`BatchTable` that is partitioned by one date.
 

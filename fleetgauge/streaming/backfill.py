@@ -1,6 +1,8 @@
 """Running a streaming job over stored history, in the order in which that history landed."""
 
 import uuid
+from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,23 +11,43 @@ from fleetgauge.sources.filesystem import Folder
 from fleetgauge.streaming.job import StreamJob
 
 
+class DailyInbox:
+    """A folder in which stored ``rows`` appear to a stream, one date of the column ``time`` after another."""
+
+    def __init__(self, rows: DataFrame, path: str, time: str = "landed_at"):
+        self._rows, self._time = rows, time
+        self._folder = Folder(rows.sparkSession, path)
+
+    def stream(self) -> DataFrame:
+        """The rows of the dates released, now or later."""
+        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(f"{self._folder.path}/day-*")
+
+    def released(self) -> list[date]:
+        """The dates that the stream can see, oldest first."""
+        return self._dates("", "day-")
+
+    def release(self) -> Iterator[date]:
+        """Divide the remaining rows in one pass, and at each step move the oldest date to where the stream looks."""
+        waiting = f"_waiting-{uuid.uuid4().hex}"
+        dated = self._rows.withColumn("day", F.col(self._time).cast("date").cast("string"))
+        remaining = dated.where(~F.col("day").isin([day.isoformat() for day in self.released()]))
+        remaining.write.partitionBy("day").parquet(f"{self._folder.path}/{waiting}")
+        for day in self._dates(waiting, "day="):
+            self._folder.rename(f"{waiting}/day={day}", f"day-{day}")
+            yield day
+
+    def _dates(self, subfolder: str, prefix: str) -> list[date]:
+        names = (name for name in self._folder.names(subfolder) if name.startswith(prefix))
+        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names)
+
+
 def feed_by_day(job: StreamJob, samples: DataFrame) -> None:
-    """Give ``job`` one batch per date of ``landed_at``. Dates that it was fed before are skipped.
-
-    The samples are divided in one pass, and each day's folder is then moved to where the stream looks.
-    """
-    spark = samples.sparkSession
-    inbox, waiting = Folder(spark, f"{job.folder}/inbox"), f"_waiting-{uuid.uuid4().hex}"
-    fed = [name.removeprefix("day-") for name in inbox.names()]
-    unfed = samples.withColumn("day", F.col("landed_at").cast("date").cast("string")).where(~F.col("day").isin(fed))
-    unfed.write.partitionBy("day").parquet(f"{inbox.path}/{waiting}")
-    folders = Folder(spark, f"{inbox.path}/{waiting}").names()
-
-    query = job.start(spark.readStream.schema(samples.schema).parquet(f"{inbox.path}/day-*"), interval_s=0)
+    """Give ``job`` one batch per date of ``landed_at``. Dates that it was fed before are skipped."""
+    inbox = DailyInbox(samples, f"{job.folder}/inbox")
+    query = job.start(inbox.stream(), interval_s=0)
     try:
         query.processAllAvailable()
-        for day in sorted(name.removeprefix("day=") for name in folders if name.startswith("day=")):
-            inbox.rename(f"{waiting}/day={day}", f"day-{day}")
+        for _ in inbox.release():
             query.processAllAvailable()
     finally:
         query.stop()

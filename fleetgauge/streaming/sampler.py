@@ -16,6 +16,8 @@ from fleetgauge.sources.textlog import BLOCK_OPENER, read_log, to_blocks
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.workspace import cached
 
+_SETTINGS = {"metric_groups": "string", "log_output": "string", "kafka_enabled": "boolean", "kafka_topic": "string"}
+
 
 class ShapeSamples(StreamJob):
     """Append to ``samples`` each reading, with the metric groups of one comma list (default all)."""
@@ -38,23 +40,24 @@ class FanOut(StreamJob):
 
     Every log, 'stdout' included, is a subfolder of ``logs``. Without a ``broker``, messages go to
     the folder ``outbox``. Folders get each reading exactly once, and Kafka at least once.
-    ``defaults`` gives values, by column of ``samplers``, for the settings that a host leaves open.
+    ``defaults`` gives values, by column of ``samplers``, for the settings that a host leaves open;
+    without ``samplers`` they hold for every host.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        samplers: DataFrame,
+        samplers: DataFrame | None = None,
         broker: Broker | None = None,
         defaults: dict | None = None,
     ):
         super().__init__(spark, folder)
         self._defaults = {name: F.coalesce(name, F.lit(value)) for name, value in (defaults or {}).items()}
         self._logs = BatchFolders(spark, f"{folder}/logs")
-        self._outbox = FolderBroker(f"{folder}/outbox")
-        self._broker = broker or self._outbox
-        self._settings = samplers.select("host", "metric_groups", "log_output", "kafka_enabled", "kafka_topic")
+        self.outbox = FolderBroker(f"{folder}/outbox")
+        self._broker = broker or self.outbox
+        self._samplers = samplers
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return shape(stream)
@@ -63,7 +66,7 @@ class FanOut(StreamJob):
         # A destination is free text. It only lends its name to a subfolder, and is never used as a path.
         legible = "right(regexp_replace(destination, '[^A-Za-z0-9.]', '_'), 64)"
         subfolder = F.expr(f"concat({legible}, '-', crc32(destination))")
-        configured = lookup(batch, self._settings, ["host"], "left").withColumns(self._defaults)
+        configured = self._with_own_settings(batch).withColumns(self._defaults)
         with cached(mask_groups(configured)) as samples:
             routed = samples.withColumn("destination", F.coalesce("log_output", F.lit(STDOUT)))
             blocks = to_blocks(routed.withColumn("log", subfolder), "log", "destination", "host")
@@ -71,9 +74,19 @@ class FanOut(StreamJob):
             topic = F.coalesce("kafka_topic", F.lit(DEFAULT_TOPIC))
             self._broker.publish(to_records(samples.where("kafka_enabled"), topic), batch_id)
 
+    def blocks_logged(self) -> int:
+        """How many blocks the logs hold, counted by their header lines."""
+        lines = self.spark.read.text(f"{self.folder}/logs", recursiveFileLookup=True)
+        return lines.where(F.col("value").startswith("[")).count()
+
     def deliveries(self) -> DataFrame:
         """The samples that the logs and the outbox hold, parsed back from their text."""
         blocks = read_log(self.spark, f"{self.folder}/logs", "destination STRING, host STRING")
         logged = blocks.select(F.lit("log").alias("sink"), "destination", "host", *named(block_fields("log_block")))
-        sent = with_time(decode(self._outbox.published(self.spark), "msg_value"))
+        sent = with_time(decode(self.outbox.published(self.spark), "msg_value"))
         return logged.unionByName(sent.selectExpr("'topic' AS sink", "topic AS destination", "host", "ts", *METRICS))
+
+    def _with_own_settings(self, samples: DataFrame) -> DataFrame:
+        if self._samplers is None:
+            return samples.withColumns({name: F.lit(None).cast(kind) for name, kind in _SETTINGS.items()})
+        return lookup(samples, self._samplers.select("host", *_SETTINGS), ["host"], "left")

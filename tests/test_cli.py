@@ -143,3 +143,15 @@ def test_ingest_files_lands_a_replayed_export_with_its_hosts(spark, tmp_path):
     options = ["--once", "--batch-limit", "1", "--table", "replayed"]
     main(["ingest-files", f"{tmp_path}/to replay", f"{tmp_path}/out", *options])
     assert tuples(spark.table("replayed"), "host", "ts") == [(host, at(0)) for host in (None, "a", "b")]
+
+
+def test_system_only_logs_unless_told_to_publish(spark, tmp_path):
+    readings = Inbox(tmp_path, "readings")
+    command = ["system", str(readings.path), f"{tmp_path}/out", "--table", "sent", "--summaries", "sent_ratios"]
+    readings.drop([READING])
+    main(command)
+    assert spark.table("sent").isEmpty() and len(list(tmp_path.glob("out/sampler/logs/*/log=stdout-*"))) == 1
+    readings.drop([READING])
+    main([*command, "--publish", "--metrics", "net"])
+    assert tuples(spark.table("sent"), "cpu_load_percent", "net_in_total_mb") == [(None, 2.0)]
+    assert tuples(spark.table("sent_ratios")) == [(at(0), at(0), 1, 2.0)]

@@ -11,12 +11,14 @@ from fleetgauge.jobs.loading import daily_loads
 from fleetgauge.operators.joins import BROADCAST_SETTING
 from fleetgauge.operators.samples import timed
 from fleetgauge.sources.broker import FolderBroker, Subscription
+from fleetgauge.sources.catalog import CatalogName
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.staging import finished_files
 from fleetgauge.sources.tables import load
 from fleetgauge.streaming.archive import Archive
 from fleetgauge.streaming.backfill import feed_by_day
 from fleetgauge.streaming.delivery import DeliveryMatch, sightings
+from fleetgauge.streaming.deployment import Deployment, SamplerSettings
 from fleetgauge.streaming.filters import FirstCopies, LateRows
 from fleetgauge.streaming.hosts import LatestValues, PressureAlerts, SamplerSessions
 from fleetgauge.streaming.ingest import FileIngest, TopicCopy, TopicIngest, TopicSummary
@@ -306,3 +308,22 @@ def test_a_batch_out_of_landing_order_fails(spark, tmp_path):
     batches = [[sample(700, landed=5)], [sample(0, landed=4)]]
     with pytest.raises(StreamingQueryException, match="out of order"):
         run_batches(spark, tmp_path, LateRows(spark, f"{tmp_path}/job"), "raw_metrics", batches)
+
+
+def test_a_stopped_deployment_finishes_its_load_before_the_next(spark, tmp_path, capsys):
+    def replay():
+        settings = SamplerSettings("net", kafka_enabled=True)
+        return Deployment(spark, str(tmp_path), settings, "resumed", "resumed_ratios").replay(readings)
+
+    def die(*_):
+        raise InterruptedError("lost power")
+
+    times = [at(0), at(0), at(86_400)]
+    readings = frame(spark, "readings", [{"ts": ts, "bytes_recv": 2**21, "bytes_sent": 2**20} for ts in times])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost power"):
+        patch.setattr(CatalogName, "announce", die)
+        replay()
+    expected = [(at(0).date(), 2, 2, 4, at(0), at(0), 2, 2.0), (times[2].date(), 3, 3, 6, times[2], times[2], 1, 2.0)]
+    assert tuples(replay()) == tuples(replay()) == expected
+    assert tuples(spark.table("resumed_ratios")) == [row[4:] for row in expected]
+    assert capsys.readouterr().out.count("|row_no|") == 4
