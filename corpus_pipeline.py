@@ -2,9 +2,13 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before kept. All
 but the last return whole, unchanged rows of ``docs``. ``sf_dir`` holds the tables ``documents``,
-``labels`` and ``benchmark``.
+``labels`` and ``benchmark``. As a command: ``python corpus_pipeline.py <sf_dir> <folder>``.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.llm.decontamination import drop_contaminated
@@ -12,6 +16,8 @@ from fleetgauge.llm.exact_dedup import drop_exact_duplicates
 from fleetgauge.llm.plans import quality_model, read, tokenised
 from fleetgauge.llm.quality import drop_low_quality
 from fleetgauge.llm.simhash import drop_near_duplicates
+from fleetgauge.session import build_session
+from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.tables import create_table
 from fleetgauge.workspace import releasing_shuffles, scratch_folder
 
@@ -50,12 +56,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder for the next to read."""
-    docs = read(spark, sf_dir, "documents")
-    folder = scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
+def finished_stages(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where each stage that has finished in ``folder`` left its result, in the order of the stages."""
+    stored = Folder(spark, folder)
+    return {
+        name: f"{stored.path}/{name}/{attempt}"
+        for name, _ in STAGES
+        for attempt in stored.names(name)
+        if "_SUCCESS" in stored.names(f"{name}/{attempt}")
+    }
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    Results go to ``folder``, by default a new one in the shared folder. Given the folder of a run over
+    the same tables that stopped, it goes on after the last finished stage. Every attempt at a stage
+    writes a subfolder of its own, so nothing is overwritten and half a result is never read.
+    """
+    folder = folder or scratch_folder(spark, "corpus")
+    docs, remaining = read(spark, sf_dir, "documents"), STAGES
+    if finished := finished_stages(spark, folder):
+        last, path = finished.popitem()
+        docs, remaining = spark.read.parquet(path), STAGES[[name for name, _ in STAGES].index(last) + 1 :]
+    for name, stage in remaining:
         result = stage(spark, docs, sf_dir)
         with releasing_shuffles(spark):
-            docs = create_table(result, f"{folder}/{name}")
+            docs = create_table(result, f"{folder}/{name}/attempt-{uuid.uuid4().hex}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept, and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("sf_dir", help="the folder that holds <table>.parquet")
+    parser.add_argument("folder", help="where the stages store their results")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    run(spark, args.sf_dir, args.folder)
+    for name, path in finished_stages(spark, args.folder).items():
+        print(f"{name}: {spark.read.parquet(path).count()} documents in {path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fleetgauge.llm import plans
 from fleetgauge.sources.tables import create_table
@@ -40,3 +43,22 @@ def test_stages_pass_odd_rows_on_whole(spark, odd_corpus_dir, tmp_path):
 
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, monkeypatch, tmp_path, capsys):
+    def use_stages(**stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+
+    def keeping(condition):
+        return lambda _, docs, __: docs.where(condition)
+
+    command = [write_corpus(tmp_path, documents=[(n, "text", "aa") for n in range(9)]), f"{tmp_path}/out"]
+    use_stages(first=keeping("doc_id > 1"), second=keeping(F.raise_error("lost power").isNull()))
+    with pytest.raises(Exception, match="lost power"):
+        corpus_pipeline.main(command)
+    use_stages(first=None, second=keeping("doc_id < 5"))
+    corpus_pipeline.main(command)
+    use_stages(first=None, second=None)
+    assert tuples(corpus_pipeline.run(spark, *command), "doc_id") == [(2,), (3,), (4,)]
+    report = [line.partition(" in ")[0] for line in capsys.readouterr().out.splitlines()]
+    assert report == ["first: 7 documents", "second: 3 documents"]
