@@ -13,6 +13,7 @@ from fleetgauge.operators.measures import lowest, total
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.shaping import accepted, decode
 from fleetgauge.schemas import DEFAULT_TOPIC
+from fleetgauge.sizing import small_tasks
 from fleetgauge.sources.commits import KeyedTable
 from fleetgauge.streaming.archive import Archive
 from fleetgauge.streaming.job import StreamJob
@@ -49,13 +50,15 @@ class DeliveryMatch(StreamJob):
         self.undelivered = KeyedTable(spark, f"{folder}/undelivered", f"{_RECORD}, ts TIMESTAMP_NTZ", _POSITION)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        folded = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        known = self._sightings.add_and_gather(batch_id, folded.withColumn("hour", floor_to("us", HOUR)), _SAMPLE)
+        # The source decides how large a batch's tasks are, so copies are folded only once the batch is stored.
+        single = batch.withColumns({"copies": F.lit(1).cast("long"), "hour": floor_to("us", HOUR)})
+        known = self._sightings.add_and_gather(batch_id, single, _SAMPLE)
         in_time = (f"seen_us - {self._tolerance} AS from_us", f"seen_us + {self._tolerance} + 1 AS to_us")
         records = known.where("msg_offset IS NOT NULL").selectExpr(*_POSITION, *_SAMPLE, *in_time).distinct()
-        landings = join_on(known.where("msg_offset IS NULL"), records.select(*_SAMPLE).distinct(), _SAMPLE, "left_semi")
+        folded = known.where("msg_offset IS NULL").groupBy(*_SAMPLE, "seen_us").agg(F.sum("copies").alias("copies"))
+        landings = join_on(folded, records.select(*_SAMPLE).distinct(), _SAMPLE, "left_semi")
         measures = {"match_count": total("copies"), "first_us": lowest("seen_us")}
-        with ExitStack() as caches:
+        with small_tasks(known), ExitStack() as caches:
 
             def keep(rows: DataFrame) -> DataFrame:
                 return caches.enter_context(cached(rows))
