@@ -1,15 +1,17 @@
 """Samples in the order in which they landed, as opposed to the order in which they were taken."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import to_micros
+from fleetgauge.functions.times import MINUTE, floor_to, to_micros
 from fleetgauge.operators.measures import highest
 from fleetgauge.operators.ordered import with_running
 from fleetgauge.operators.samples import timed
 
 ARRIVAL = ("host", "landed_us")
 
+_SLOT = 10 * MINUTE
+
 
 def landed(samples: DataFrame) -> DataFrame:
     """The samples that have a valid time, with ``ts``, ``us`` and ``landed_us``."""
@@ -26,3 +28,36 @@ def arrival_anchors(rows: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.min("us").alias("oldest_us"), F.max("us").alias("newest_us")
     )
     return with_running(arrivals, ["host"], {"anchor_us": highest("newest_us")}, "landed_us", include_current=False)
+
+
+def slot_key(landed_us: str = "landed_us") -> Column:
+    """A hash of the host and the ten-minute slot in which a row landed. Different slots may share one."""
+    return F.xxhash64("host", floor_to(landed_us, _SLOT))
+
+
+def landing_slots(rows: DataFrame) -> DataFrame:
+    """Per host and slot, the first landing as ``first_us``. ``oldest_us`` and ``newest_us`` span its sample times."""
+    extremes = F.min("landed_us").alias("first_us"), F.min("us").alias("oldest_us"), F.max("us").alias("newest_us")
+    return rows.groupBy("host", floor_to("landed_us", _SLOT).alias("slot")).agg(*extremes).drop("slot")
+
+
+def doubtful_slots(slots: DataFrame, earlier: DataFrame, length: int) -> DataFrame:
+    """Each host's last of the :func:`landing_slots`, and all in which a row may trail its anchor by ``length``.
+
+    ``earlier`` has the hosts' ``newest_us`` before these slots. A slot comes as the ``host``, ``landed_us``
+    and ``us`` of a row that stands for all slots before it, with its ``slot_key``.
+    """
+    in_order = Window.partitionBy("host").orderBy(F.asc_nulls_first("first_us"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = {
+        "us": F.max("newest_us").over(before),
+        "past_us": F.max("past_us").over(before),
+        "next_us": F.lead("first_us").over(in_order),
+    }
+    return (
+        slots.unionByName(earlier.selectExpr("host", "newest_us AS past_us"), allowMissingColumns=True)
+        .withColumns(so_far)
+        .where("first_us IS NOT NULL")
+        .where(f"next_us IS NULL OR greatest(past_us, us, newest_us) - oldest_us >= {length}")
+        .select("host", F.expr("first_us - 1 AS landed_us"), "us", slot_key("first_us").alias("slot_key"))
+    )

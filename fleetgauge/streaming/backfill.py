@@ -29,8 +29,8 @@ class DailyInbox:
     def release(self) -> Iterator[date]:
         """Divide the remaining rows in one pass, and at each step move the oldest date to where the stream looks."""
         waiting = f"_waiting-{uuid.uuid4().hex}"
-        dated = self._rows.withColumn("day", F.col(self._time).cast("date").cast("string"))
-        remaining = dated.where(~F.col("day").isin([day.isoformat() for day in self.released()]))
+        dated = self._rows.withColumn("day", F.col(self._time).cast("date"))
+        remaining = dated.where(~F.col("day").isin(self.released()))
         remaining.write.partitionBy("day").parquet(f"{self._folder.path}/{waiting}")
         for day in self._dates(waiting, "day="):
             self._folder.rename(f"{waiting}/day={day}", f"day-{day}")

@@ -1,13 +1,15 @@
 """Cleaning a stream of landed samples of redeliveries and of rows that came too late."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import from_micros, micros
-from fleetgauge.operators.arrivals import ARRIVAL, arrival_anchors, landed
-from fleetgauge.operators.joins import join_on, lookup
+from fleetgauge.operators.arrivals import ARRIVAL, arrival_anchors, doubtful_slots, landed, landing_slots, slot_key
+from fleetgauge.operators.joins import broadcast_if_small, join_on, lookup
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.trailing import TEN_MINUTES
 from fleetgauge.schemas import METRIC_FIELDS, METRICS, TABLES
@@ -58,8 +60,13 @@ class LateRows(StreamJob):
         return landed(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._last_arrivals.matching(batch, ["host"], before=batch_id)
-        firsts = batch.groupBy("host").agg(F.min("landed_us").alias("first_us"))
+        with ExitStack() as caches:
+            self._divide(batch, batch_id, lambda rows: caches.enter_context(cached(rows)))
+
+    def _divide(self, batch: DataFrame, batch_id: int, keep: Callable[[DataFrame], DataFrame]) -> None:
+        slots = keep(landing_slots(batch))
+        earlier = self._last_arrivals.matching(slots, ["host"], before=batch_id)
+        firsts = slots.groupBy("host").agg(F.min("first_us").alias("first_us"))
         if not join_on(earlier, firsts, ["host"]).where("first_us < landed_us").isEmpty():
             raise ValueError(f"batch {batch_id} is out of order: it holds rows that landed before those of another")
 
@@ -67,17 +74,19 @@ class LateRows(StreamJob):
         past = earlier.selectExpr(
             "host", "stack(2, landed_us - 1, anchor_us, landed_us, newest_us) AS (landed_us, us)"
         )
-        with cached(arrival_anchors(batch.select(*past.columns).unionByName(past))) as arrivals:
-            self._divide(batch, batch_id, arrivals)
 
-    def _divide(self, batch: DataFrame, batch_id: int, arrivals: DataFrame) -> None:
-        # Few arrivals hold a late row, so the batch itself seldom has to move.
+        # Most slots show by their extremes that all their rows are on time. Only the others are put in order.
+        doubtful = keep(doubtful_slots(slots, earlier, self._length))
+        keys, in_doubt = broadcast_if_small(doubtful.select("slot_key")), slot_key() == F.col("slot_key")
+        suspects, cleared = keep(batch.join(keys, in_doubt, "left_semi")), batch.join(keys, in_doubt, "left_anti")
+        times = suspects.select(*past.columns).unionByName(doubtful.drop("slot_key")).unionByName(past)
+        arrivals = keep(arrival_anchors(times))
         trailing = arrivals.where(F.col("anchor_us") - F.col("oldest_us") >= self._length)
-        judged = lookup(batch, trailing, ARRIVAL, "left", counts=arrivals).withColumns(
+        judged = lookup(suspects, trailing, ARRIVAL, "left", counts=arrivals).withColumns(
             {"anchor_ts": from_micros("anchor_us"), "behind_us": F.expr("coalesce(anchor_us - us, 0)")}
         )
         is_late = F.col("behind_us") >= self._length
         self.late.append(batch_id, judged.where(is_late))
-        self.on_time.append(batch_id, judged.where(~is_late))
+        self.on_time.append(batch_id, cleared.unionByName(judged.where(~is_late).select(*batch.columns)))
         last = [F.max(name).alias(name) for name in ("landed_us", "anchor_us", "newest_us")]
         self._last_arrivals.upsert(batch_id, arrivals.groupBy("host").agg(*last))
