@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.analytics.signals import plausible_percents
 from fleetgauge.functions.times import DAY, HOUR, MINUTE, SECOND, ceil_to, date_of, floor_to, from_micros, micros
 from fleetgauge.operators.intervals import split_at_periods
-from fleetgauge.operators.measures import total
+from fleetgauge.operators.measures import aggregated, highest, lowest, merged, tally, total
 from fleetgauge.operators.ordered import with_previous, with_running
 from fleetgauge.operators.quantiles import nearest_rank, ranked_values
 from fleetgauge.operators.samples import points, timed
@@ -25,33 +25,38 @@ OUTAGE = 10 * MINUTE
 def rollups(samples: DataFrame) -> DataFrame:
     """Count, extremes and mean of each dashboard gauge per host and ten minutes, hour and day.
 
-    The samples are aggregated once; the coarser grains are merged from the finest.
+    The samples are aggregated once; the coarser grains are merged from the finest. The gauges share one
+    row until the end, and the finest grain, which has most of the rows, is not grouped a second time.
     """
+    parts = {"n": tally, "low": lowest, "high": highest, "total": total}
+    measures = {f"{metric}_{part}": measure(metric) for metric in ROLLUP_METRICS for part, measure in parts.items()}
+    finest_grain = min(ROLLUP_GRAINS, key=ROLLUP_GRAINS.get)
     finest = (
         timed(samples)
-        .groupBy("host", floor_to("us", min(ROLLUP_GRAINS.values())).alias("slot"))
-        .agg(
-            *[
-                F.expr(f"struct(count({m}) AS n, min({m}) AS low, max({m}) AS high, sum({m}) AS total) AS {m}")
-                for m in ROLLUP_METRICS
-            ]
-        )
-        .unpivot(["host", "slot"], list(ROLLUP_METRICS), "metric_name", "part")
-        .where("part.n > 0")
+        .groupBy("host", floor_to("us", ROLLUP_GRAINS[finest_grain]).alias("slot"))
+        .agg(*aggregated(measures))
     )
     periods = [
-        F.struct(F.lit(grain).alias("grain"), from_micros(floor_to("slot", width)).alias("period_start"))
+        F.struct(F.lit(grain).alias("grain"), floor_to("slot", width).alias("slot"))
         for grain, width in ROLLUP_GRAINS.items()
+        if grain != finest_grain
+    ]
+    coarser = (
+        finest.select("host", *measures, F.inline(F.array(*periods)))
+        .groupBy("grain", "host", "slot")
+        .agg(*merged(measures))
+    )
+    gauges = [
+        F.struct(F.lit(metric).alias("metric_name"), *[F.col(f"{metric}_{part}").alias(part) for part in parts])
+        for metric in ROLLUP_METRICS
     ]
     return (
-        finest.select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "host", "period_start", "metric_name")
-        .agg(
-            F.expr("sum(part.n) AS value_count"),
-            F.expr("min(part.low) AS min_value"),
-            F.expr("max(part.high) AS max_value"),
-            F.expr("sum(part.total) / sum(part.n) AS avg_value"),
-        )
+        coarser.unionByName(finest.withColumn("grain", F.lit(finest_grain)))
+        .select("grain", "host", from_micros("slot").alias("period_start"), F.inline(F.array(*gauges)))
+        .where("n > 0")
+        .withColumn("avg_value", F.expr("total / n"))
+        .withColumnsRenamed({"n": "value_count", "low": "min_value", "high": "max_value"})
+        .drop("total")
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.analytics import gauges, inventory, segments, sketches, traffic
+from fleetgauge.sizing import small_tasks
 from fleetgauge.sources.tables import append_table, load
 from fleetgauge.workspace import scratch_folder
 
@@ -34,7 +35,9 @@ def bandwidth_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gauge_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of dashboard rollups."""
-    return append_table(gauges.rollups(load(spark, data_dir, "raw_metrics")), scratch_folder(spark, "rollups"))
+    samples = load(spark, data_dir, "raw_metrics")
+    with small_tasks(samples):
+        return append_table(gauges.rollups(samples), scratch_folder(spark, "rollups"))
 
 
 def time_weighted_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
