Match deliveries in one pass over the stored sightings

Symptom: stream_delivery_match scanned each stored batch five times and needed 4.61 times its input in disk, against a limit of 4.
Evidence: On 0.12 GB it read 11.36 M rows. Three scans rebuilt the same records, and all 379,966 records went through the interval joins, though few have a landing outside their interval.
Fix: Fold records and landings in one scan, and settle them by their extremes per sample and clock period. Only the records that this leaves in doubt go through over_intervals.
Effect: at 1 GB of input CPU 1556 -> 988 s, shuffle 5.76 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 5.35 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 5585 -> 3832 s, shuffle 36.47 -> 16.69 GB, spill 0.00 -> 0.00 GB, read 23.12 -> 32.68 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 1570 -> 1149 s, shuffle 5.46 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 5.07 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -3,13 +3,12 @@
 from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR, floor_to, from_micros, micros, to_micros
 from fleetgauge.operators.intervals import over_intervals
-from fleetgauge.operators.joins import join_on
-from fleetgauge.operators.measures import lowest, total
+from fleetgauge.operators.measures import lowest, merged, total
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.shaping import accepted, decode
 from fleetgauge.schemas import DEFAULT_TOPIC
@@ -22,6 +21,10 @@ from fleetgauge.workspace import cached
 _POSITION = ("msg_partition", "msg_offset")
 _RECORD = "msg_partition BIGINT, msg_offset BIGINT, host STRING"
 _SAMPLE = ("host", "us")
+_SENDING = (*_POSITION, *_SAMPLE, "sent_us")
+
+# Longer periods repeat fewer records, and shorter ones spread a sample that keeps landing over more tasks.
+_TOLERANCES_PER_PERIOD = 6
 
 
 def sightings(messages: DataFrame, samples: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -32,6 +35,41 @@ def sightings(messages: DataFrame, samples: DataFrame, topic: str = DEFAULT_TOPI
     return at_broker.unionByName(landing, allowMissingColumns=True)
 
 
+def _folded(known: DataFrame) -> DataFrame:
+    """Each distinct sighting once: a record with its ``sent_us``, or a landing with ``landed_us`` and ``copies``."""
+    distinct = known.groupBy(*_POSITION, *_SAMPLE, "seen_us").agg(F.sum("copies").alias("copies"))
+    return distinct.selectExpr(
+        *_POSITION,
+        *_SAMPLE,
+        "if(msg_offset IS NULL, NULL, seen_us) AS sent_us",
+        "if(msg_offset IS NULL, seen_us, NULL) AS landed_us",
+        "if(landed_us IS NULL, NULL, copies) AS copies",
+    )
+
+
+def _match_by_period(seen: DataFrame, tolerance: int) -> DataFrame:
+    """Each record's interval cut at clock periods, with ``match_count`` and ``first_us`` of the landings there.
+
+    Those figures hold if all of a sample's landings in a period are in time for all of its records.
+    Otherwise the records are marked ``in_doubt`` for that period, and its landings come along.
+    """
+    width = _TOLERANCES_PER_PERIOD * tolerance
+    sent, landed, period = F.col("sent_us"), F.col("landed_us"), F.col("period")
+    first, last = F.coalesce(landed, sent - tolerance), F.coalesce(landed, sent + tolerance)
+    touched = F.explode_outer(F.sequence(floor_to(first, width), last, F.lit(width).cast("long")))
+    group = Window.partitionBy(*_SAMPLE, "period")
+    too_early = F.max(sent).over(group) - F.min(landed).over(group) > tolerance
+    too_late = F.max(landed).over(group) - F.min(sent).over(group) > tolerance
+    figures = {
+        "from_us": F.greatest(first, period),
+        "to_us": F.least(last + 1, period + width),
+        "match_count": F.sum("copies").over(group),
+        "first_us": F.min(landed).over(group),
+        "in_doubt": (too_early | too_late).eqNullSafe(True),
+    }
+    return seen.withColumn("period", touched).withColumns(figures).where("msg_offset IS NOT NULL OR in_doubt")
+
+
 class DeliveryMatch(StreamJob):
     """Keep ``matches`` and ``undelivered`` current from a stream of :func:`sightings`.
 
@@ -53,18 +91,22 @@ class DeliveryMatch(StreamJob):
         # The source decides how large a batch's tasks are, so copies are folded only once the batch is stored.
         single = batch.withColumns({"copies": F.lit(1).cast("long"), "hour": floor_to("us", HOUR)})
         known = self._sightings.add_and_gather(batch_id, single, _SAMPLE)
-        in_time = (f"seen_us - {self._tolerance} AS from_us", f"seen_us + {self._tolerance} + 1 AS to_us")
-        records = known.where("msg_offset IS NOT NULL").selectExpr(*_POSITION, *_SAMPLE, *in_time).distinct()
-        folded = known.where("msg_offset IS NULL").groupBy(*_SAMPLE, "seen_us").agg(F.sum("copies").alias("copies"))
-        landings = join_on(folded, records.select(*_SAMPLE).distinct(), _SAMPLE, "left_semi")
-        measures = {"match_count": total("copies"), "first_us": lowest("seen_us")}
+        measures = {"match_count": total("copies"), "first_us": lowest("landed_us")}
         with small_tasks(known), ExitStack() as caches:
 
             def keep(rows: DataFrame) -> DataFrame:
                 return caches.enter_context(cached(rows))
 
+            pieces = keep(_match_by_period(_folded(known), self._tolerance))
+            # Readers that start together would each compute a cache that is not yet filled.
+            pieces.count()
+            landings = pieces.where("in_doubt AND msg_offset IS NULL")
+            records = pieces.where("in_doubt AND msg_offset IS NOT NULL").select(*_SENDING, "from_us", "to_us")
+            resolved = over_intervals(landings, records, _SAMPLE, measures, "landed_us", keep)
             verdicts = keep(
-                over_intervals(landings, records, _SAMPLE, measures, "seen_us", keep)
+                resolved.unionByName(pieces.where("NOT in_doubt").select(*resolved.columns))
+                .groupBy(*_SENDING)
+                .agg(*merged(measures))
                 .withColumns({"ts": from_micros("us"), "first_landed_at": from_micros("first_us")})
                 .fillna(0, "match_count")
             )
