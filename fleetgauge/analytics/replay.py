Replay only the runs that may have missed a late row

Symptom: late_data_revisions shuffled more than five times as much as it read.
Evidence: On 0.10 GB, all 3.0 M samples went through the server timeline (278 MB) and its joins (150 MB), though only those near a run that missed a row can reach the result.
Fix: Order each host's day once with the runs anchored in it, and drop the runs that missed nothing and the samples that no other run needs. Crowded days are spread over all tasks and kept whole. The remaining arrivals grow with the input, so they are never broadcast.
Effect: at 1 GB of input CPU 1467 -> 1284 s, shuffle 6.99 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 7052 -> 4708 s, shuffle 44.48 -> 21.59 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 6.99 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 570 -> 575 MB; with hot keys, at 1 GB of input CPU 1536 -> 1238 s, shuffle 6.36 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -11,22 +11,30 @@ windows of one unbroken range of turns:
 The sample counted from ``seen`` to ``passed``, and was missed from ``reached`` to ``seen``.
 """
 
+import math
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.analytics.ratio import ratio_measures, summary_columns
-from fleetgauge.functions.times import floor_to, from_micros, micros, to_micros
+from fleetgauge.functions.times import DAY, floor_to, from_micros, micros, to_micros
 from fleetgauge.operators.intervals import BLOCK, blocks_holding, blocks_tiling
-from fleetgauge.operators.joins import join_on, lookup
+from fleetgauge.operators.joins import join_on, lookup, salted_join
 from fleetgauge.operators.measures import aggregated, highest, merged, total
-from fleetgauge.operators.ordered import with_running
+from fleetgauge.operators.ordered import with_crowding, with_running
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.trailing import TEN_MINUTES
+from fleetgauge.schemas import COUNTERS
 from fleetgauge.workspace import materialise
 
 _MOMENT = ("host", "server_us")
+_HOST_DAY = ("host", "_slice")
+_BEFORE_ALL_RUNS = -(2**61)
+
+# The most rows that are ordered as one group, and a task's usual share. A day of a sample a second fits.
+_ORDERED_ROWS = 100_000
 
 
 def _server_timeline(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -56,11 +64,11 @@ def _first_seen(timeline: DataFrame, turns: DataFrame, length: int) -> DataFrame
     return materialise(relevant.selectExpr(*_MOMENT, "turn + 1 - is_run AS seen"))
 
 
-def _turn_ranges(rows: DataFrame, timeline: DataFrame, turns: DataFrame, length: int) -> DataFrame:
+def _turn_ranges(rows: DataFrame, timeline: DataFrame, turns: DataFrame, length: int, join: Callable) -> DataFrame:
     """The ratio measures of the rows that share a host and the turns ``reached``, ``seen`` and ``passed``."""
     measures = ratio_measures()
     instants = (
-        lookup(rows, _first_seen(timeline, turns, length), _MOMENT, counts=timeline)
+        join(rows, _first_seen(timeline, turns, length), _MOMENT, counts=timeline)
         .groupBy("host", "us", "seen")
         .agg(*aggregated(measures))
     )
@@ -81,13 +89,16 @@ def _turn_ranges(rows: DataFrame, timeline: DataFrame, turns: DataFrame, length:
     )
 
 
-def _window_parts(samples: DataFrame, runs: DataFrame, length: timedelta) -> DataFrame:
-    """A few rows of ratio measures per run that add up to its window, marked ``late`` if it missed them."""
+def _window_parts(samples: DataFrame, runs: DataFrame, length: timedelta, join: Callable = lookup) -> DataFrame:
+    """A few rows of ratio measures per run that add up to its window, marked ``late`` if it missed them.
+
+    ``join`` brings the samples and their arrivals together.
+    """
     rows = timed(samples).withColumn("server_us", to_micros("landed_at"))
     runs = runs.withColumn("server_us", to_micros("run_at"))
     timeline = _server_timeline(rows, runs)
     turns = materialise(timeline.where("is_run = 1 AND anchor_us IS NOT NULL"))
-    ranges = _turn_ranges(rows, timeline, turns, micros(length)).selectExpr(
+    ranges = _turn_ranges(rows, timeline, turns, micros(length), join).selectExpr(
         "*", "stack(2, false, seen, passed, true, reached, least(seen, passed)) AS (late, first_turn, end_turn)"
     )
     tiles = blocks_tiling(ranges, "first_turn", "end_turn")
@@ -95,6 +106,61 @@ def _window_parts(samples: DataFrame, runs: DataFrame, length: timedelta) -> Dat
     return join_on(blocks_holding(join_on(runs, turns, _MOMENT), "turn"), blocks, ["host", *BLOCK])
 
 
+def _with_anchor_day(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """The runs that have an anchor, with its day as ``_slice``: the newest day of which a sample had landed."""
+    # On a doubled time axis a landing comes before a run of the same moment.
+    begun = days.select("host", F.col("_slice").alias("day"), (2 * F.col("server_us")).alias("position"))
+    starts = runs.select("host", "run_id", "run_at", (2 * to_micros("run_at") + 1).alias("position"))
+    axis = begun.unionByName(starts, allowMissingColumns=True)
+    return (
+        with_running(axis, ["host"], {"day": highest("day")}, "position")
+        .where("run_at IS NOT NULL AND day IS NOT NULL")
+        .selectExpr("host", "day AS _slice", "run_at AS server_ts", "run_id")
+    )
+
+
+def _revisable(samples: DataFrame, runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """``samples`` and ``runs``, less the runs that plainly missed nothing and the samples that no other run needs.
+
+    Each day of a host's samples is put in the server's order with the runs that are anchored in it.
+    A day with too many rows for that is spread over all tasks and kept whole.
+    """
+    day, is_run, us = F.col("_slice"), F.isnull("us"), F.col("us")
+    rows = timed(samples).select(
+        "host", floor_to("us", DAY).alias("_slice"), F.col("landed_at").alias("server_ts"), "us", *COUNTERS
+    )
+    first_landing = F.min(F.coalesce(to_micros("server_ts"), F.lit(_BEFORE_ALL_RUNS))).alias("server_us")
+    days = materialise(rows.groupBy(*_HOST_DAY).agg(first_landing, F.count("*").alias("row_count")))
+    anchored = materialise(_with_anchor_day(runs, days))
+    counts = days.drop("server_us").unionByName(anchored.select(*_HOST_DAY, F.lit(1).alias("row_count")))
+    sizes = materialise(counts.groupBy(*_HOST_DAY).agg(F.sum("row_count").alias("row_count")))
+    ((row_count,),) = sizes.select(F.coalesce(F.sum("row_count"), F.lit(0))).collect()
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(row_count / _ORDERED_ROWS))
+
+    crowded = sizes.where(F.col("row_count") > _ORDERED_ROWS)
+    in_day = Window.partitionBy(*_HOST_DAY, "lane").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_day.orderBy("server_ts", F.asc_nulls_last("us"))
+    later = in_day.orderBy(F.desc("server_ts"), F.desc_nulls_first("us"))
+    may_have_missed = (F.min("us").over(later) <= F.col("anchor_us")) | (F.col("anchor_us") - length < day)
+    # A sample may lie in the window of an earlier run, of a later one, or of one anchored in a later day.
+    needed = (us <= F.col("anchor_us")) | (us > F.col("next_anchor_us") - length) | (us > day + DAY - length)
+    kept = materialise(
+        with_crowding(rows.unionByName(anchored, allowMissingColumns=True), crowded, ["host"])
+        .withColumn("lane", F.when(F.col("_crowded"), F.hash("server_ts", "us", F.spark_partition_id())))
+        .drop("_crowded")
+        .repartition(tasks, *_HOST_DAY, "lane")
+        .withColumn("anchor_us", F.max("us").over(earlier))
+        .withColumn("in_doubt", is_run & may_have_missed)
+        .withColumn("next_anchor_us", F.min(F.when(F.col("in_doubt"), F.col("anchor_us"))).over(later))
+        .where(F.isnotnull("lane") | F.col("in_doubt") | needed)
+        .select("host", "run_id", "server_ts", from_micros("us").alias("ts"), *COUNTERS)
+    )
+    return (
+        kept.where("ts IS NOT NULL").selectExpr("host", "ts", *COUNTERS, "server_ts AS landed_at"),
+        kept.where("ts IS NULL").selectExpr("run_id", "host", "server_ts AS run_at"),
+    )
+
+
 def replay_runs(samples: DataFrame, runs: DataFrame, length: timedelta = TEN_MINUTES) -> DataFrame:
     """The summary of each recorded run, from the rows of its host that had landed by then."""
     return (
@@ -108,8 +174,10 @@ def replay_runs(samples: DataFrame, runs: DataFrame, length: timedelta = TEN_MIN
 
 def revised_runs(samples: DataFrame, runs: DataFrame, length: timedelta = TEN_MINUTES) -> DataFrame:
     """The runs whose window later gained rows, with the figures they saw and the corrected ones."""
+    samples, runs = _revisable(samples, runs, micros(length))
+    # Nearly every sample that is left has an arrival of its own, so the arrivals are no table to broadcast.
     return (
-        _window_parts(samples, runs, length)
+        _window_parts(samples, runs, length, salted_join)
         .groupBy("run_id", "host", from_micros("anchor_us").alias("window_end_ts"))
         .agg(
             F.expr("sum(points_count) FILTER (WHERE NOT late) AS seen_count"),
