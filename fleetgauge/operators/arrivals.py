@@ -44,20 +44,32 @@ def landing_slots(rows: DataFrame) -> DataFrame:
 def doubtful_slots(slots: DataFrame, earlier: DataFrame, length: int) -> DataFrame:
     """Each host's last of the :func:`landing_slots`, and all in which a row may trail its anchor by ``length``.
 
-    ``earlier`` has the hosts' ``newest_us`` before these slots. A slot comes as the ``host``, ``landed_us``
-    and ``us`` of a row that stands for all slots before it, with its ``slot_key``.
+    A slot comes as the ``host``, ``landed_us`` and ``us`` of a row that stands for all slots before it, with
+    its ``slot_key``. ``earlier`` has each host's last arrival before these slots, which comes as such rows
+    too, without a key. Any slot that begins before that arrival is included, and marked ``out_of_order``.
     """
+    # Two rows stand for a host's past: its last arrival, which may yet grow, and all before that.
+    past = earlier.selectExpr(
+        "host", "stack(2, landed_us - 1, anchor_us, landed_us, newest_us) AS (landed_us, past_us)"
+    )
     in_order = Window.partitionBy("host").orderBy(F.asc_nulls_first("first_us"))
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = {
         "us": F.max("newest_us").over(before),
-        "past_us": F.max("past_us").over(before),
+        "newest_past_us": F.max("past_us").over(before),
+        "out_of_order": F.col("first_us") < F.max("landed_us").over(before),
         "next_us": F.lead("first_us").over(in_order),
     }
+    in_doubt = f"out_of_order OR next_us IS NULL OR greatest(newest_past_us, us, newest_us) - oldest_us >= {length}"
     return (
-        slots.unionByName(earlier.selectExpr("host", "newest_us AS past_us"), allowMissingColumns=True)
+        slots.unionByName(past, allowMissingColumns=True)
         .withColumns(so_far)
-        .where("first_us IS NOT NULL")
-        .where(f"next_us IS NULL OR greatest(past_us, us, newest_us) - oldest_us >= {length}")
-        .select("host", F.expr("first_us - 1 AS landed_us"), "us", slot_key("first_us").alias("slot_key"))
+        .where(f"landed_us IS NOT NULL OR (first_us IS NOT NULL AND ({in_doubt}))")
+        .select(
+            "host",
+            F.expr("coalesce(first_us - 1, landed_us) AS landed_us"),
+            F.expr("if(first_us IS NULL, past_us, us) AS us"),
+            F.when(F.isnotnull("first_us"), slot_key("first_us")).alias("slot_key"),
+            "out_of_order",
+        )
     )

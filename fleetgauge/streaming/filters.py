@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import from_micros, micros
 from fleetgauge.operators.arrivals import ARRIVAL, arrival_anchors, doubtful_slots, landed, landing_slots, slot_key
-from fleetgauge.operators.joins import broadcast_if_small, join_on, lookup
+from fleetgauge.operators.joins import broadcast_if_small, lookup
 from fleetgauge.operators.samples import timed
 from fleetgauge.operators.trailing import TEN_MINUTES
 from fleetgauge.schemas import METRIC_FIELDS, METRICS, TABLES
@@ -66,20 +66,17 @@ class LateRows(StreamJob):
     def _divide(self, batch: DataFrame, batch_id: int, keep: Callable[[DataFrame], DataFrame]) -> None:
         slots = keep(landing_slots(batch))
         earlier = self._last_arrivals.matching(slots, ["host"], before=batch_id)
-        firsts = slots.groupBy("host").agg(F.min("first_us").alias("first_us"))
-        if not join_on(earlier, firsts, ["host"]).where("first_us < landed_us").isEmpty():
-            raise ValueError(f"batch {batch_id} is out of order: it holds rows that landed before those of another")
-
-        # Two rows stand for a host's past: its last arrival, which may yet grow, and all before that.
-        past = earlier.selectExpr(
-            "host", "stack(2, landed_us - 1, anchor_us, landed_us, newest_us) AS (landed_us, us)"
-        )
 
         # Most slots show by their extremes that all their rows are on time. Only the others are put in order.
         doubtful = keep(doubtful_slots(slots, earlier, self._length))
-        keys, in_doubt = broadcast_if_small(doubtful.select("slot_key")), slot_key() == F.col("slot_key")
+        if doubtful.where("out_of_order").count():
+            raise ValueError(f"batch {batch_id} is out of order: it holds rows that landed before those of another")
+
+        keys, in_doubt = broadcast_if_small(doubtful.select("slot_key").dropna()), slot_key() == F.col("slot_key")
         suspects, cleared = keep(batch.join(keys, in_doubt, "left_semi")), batch.join(keys, in_doubt, "left_anti")
-        times = suspects.select(*past.columns).unionByName(doubtful.drop("slot_key")).unionByName(past)
+        # The anchors have two readers that start together. With an unfilled cache, each would scan the batch.
+        suspects.count()
+        times = suspects.select(*ARRIVAL, "us").unionByName(doubtful.select(*ARRIVAL, "us"))
         arrivals = keep(arrival_anchors(times))
         trailing = arrivals.where(F.col("anchor_us") - F.col("oldest_us") >= self._length)
         judged = lookup(suspects, trailing, ARRIVAL, "left", counts=arrivals).withColumns(

@@ -2,7 +2,11 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from fleetgauge.operators.arrivals import arrival_anchors
+from fleetgauge.sources.commits import KeyedTable
 from fleetgauge.streaming import filters
 from tests.support import Inbox, at, frame, sample, tuples
 
@@ -47,3 +51,33 @@ def test_verdicts_match_brute_force_across_slots_and_batches(spark, tmp_path):
     columns = ("host", "ts", "landed_at")
     assert sorted(tuples(job.late.read(), *columns, "anchor_ts"), key=repr) == sorted(late, key=repr)
     assert sorted(tuples(job.on_time.read(), *columns), key=repr) == sorted(on_time, key=repr)
+
+
+def test_the_past_is_looked_up_once_and_suspects_are_cached_before_they_are_ordered(spark, tmp_path, monkeypatch):
+    job = filters.LateRows(spark, str(tmp_path))
+    job.store(job.prepare(frame(spark, "raw_metrics", [sample(700)])), 0)
+    past_reads, batch_reads, reads_by_then = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), []
+
+    def counted(rows, reads):
+        return rows.where(F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()())
+
+    def ordering(rows):
+        reads_by_then.append(batch_reads.value)
+        return arrival_anchors(rows)
+
+    matching = KeyedTable.matching
+    monkeypatch.setattr(KeyedTable, "matching", lambda *args, **named: counted(matching(*args, **named), past_reads))
+    monkeypatch.setattr(filters, "arrival_anchors", ordering)
+    job.store(job.prepare(counted(frame(spark, "raw_metrics", [sample(0, landed=800)]), batch_reads)), 1)
+    assert tuples(job.late.read(), "ts", "anchor_ts") == [(at(0), at(700))]
+    assert (past_reads.value, reads_by_then, batch_reads.value) == (1, [2], 3)
+
+
+def test_odd_rows_pass_and_a_batch_with_any_slot_out_of_order_stores_nothing(spark, tmp_path):
+    job = filters.LateRows(spark, str(tmp_path))
+    odd = [sample(700, host=None)] * 2 + [sample(5, host=None, landed_at=None), sample(6, ts_text=None)]
+    job.store(job.prepare(frame(spark, "raw_metrics", odd).coalesce(1)), 0)
+    with pytest.raises(ValueError, match="out of order"):
+        job.store(job.prepare(frame(spark, "raw_metrics", [sample(699, host=None), sample(9000, host=None)])), 1)
+    assert tuples(job.on_time.read(), "ts", "batch_id") == [(at(5), 0), (at(700), 0), (at(700), 0)]
+    assert job.late.read().isEmpty()
